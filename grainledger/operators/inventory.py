@@ -153,3 +153,66 @@ def projected_stock_by_round(current: DataFrame, production: DataFrame, forecast
     rows = rows.withColumn("opening", F.coalesce(opening_r, F.col("_open")).cast("bigint"))
     shortfall = F.greatest(F.lit(0), F.col("demand") - F.col("opening") - F.col("receipts")).cast("bigint")
     return rows.select(*keys, "sim_round", "opening", "receipts", "demand", "closing", shortfall.alias("shortfall"))
+
+
+# Reference SQL (DuckDB) over the source tables registered as views under their names.
+
+CURRENT_INVENTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM inventory_snapshots),
+t AS (SELECT company_code, max((sim_round, sim_step)) AS latest FROM s GROUP BY company_code)
+SELECT s.* FROM s JOIN t ON s.company_code = t.company_code AND (s.sim_round, s.sim_step) = t.latest
+QUALIFY row_number() OVER (PARTITION BY s.row_id) = 1
+"""
+
+INVENTORY_AVAILABILITY_SQL = f"""
+SELECT row_id, company_code, material_number, storage_location,
+  CAST(coalesce(stock, 0) - coalesce(restricted, 0) AS BIGINT) AS available,
+  CAST(greatest(coalesce(stock, 0) - coalesce(restricted, 0), 0) AS BIGINT) AS available_clamped
+FROM ({CURRENT_INVENTORY_SQL})
+"""
+
+STOCK_BY_MATERIAL_SQL = f"""
+SELECT company_code, material_number, CAST(coalesce(sum(stock), 0) AS BIGINT) AS stock
+FROM ({CURRENT_INVENTORY_SQL}) GROUP BY ALL
+"""
+
+FINISHED_GOODS_TOTALS_SQL = f"""
+SELECT company_code,
+  CAST(coalesce(sum(CASE WHEN storage_location = '02' THEN coalesce(stock, 0) ELSE 0 END), 0) AS BIGINT) AS fg_stock,
+  CAST(count(*) FILTER (WHERE storage_location = '02') AS BIGINT) AS fg_rows
+FROM ({CURRENT_INVENTORY_SQL}) GROUP BY ALL
+"""
+
+STOCK_LEVEL_ALERT_SQL = f"""
+WITH c AS ({CURRENT_INVENTORY_SQL}),
+a AS (SELECT DISTINCT company_code, material_number FROM price_conditions WHERE material_number IS NOT NULL),
+t AS (SELECT c.company_code, CAST(coalesce(sum(coalesce(c.stock, 0))
+        FILTER (WHERE a.material_number IS NOT NULL), 0) AS BIGINT) AS total_stock
+      FROM c LEFT JOIN a ON c.company_code = a.company_code AND c.material_number = a.material_number
+      GROUP BY c.company_code)
+SELECT company_code, total_stock,
+  CASE WHEN total_stock > 250000 THEN 'OVERSTOCK' WHEN total_stock < 50000 THEN 'SHORTAGE' ELSE 'HEALTHY' END AS alert
+FROM t
+"""
+
+STOCK_CARRYING_COST_SQL = f"""
+WITH u AS (SELECT company_code, CAST(coalesce(sum(stock), 0) AS BIGINT) AS units
+           FROM ({CURRENT_INVENTORY_SQL}) GROUP BY ALL)
+SELECT company_code, units, units * 1.38 AS cash_tied_up, units > 250000 AS critical,
+  CAST(CASE WHEN units > 250000 THEN (floor((units - 250000) / 50000) + 1) * 500 ELSE 0 END AS BIGINT) AS daily_fee
+FROM u
+"""
+
+STOCKOUTS_SQL = f"""
+SELECT row_id, company_code, material_number, storage_location FROM ({CURRENT_INVENTORY_SQL}) WHERE stock = 0
+"""
+
+NET_REQUIREMENTS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM demand_forecasts),
+n AS (SELECT company_code, material_number, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS need FROM f GROUP BY ALL),
+s AS (SELECT company_code, material_number, stock FROM ({CURRENT_INVENTORY_SQL})
+      QUALIFY row_number() OVER (PARTITION BY company_code, material_number ORDER BY row_id) = 1),
+j AS (SELECT n.company_code, n.material_number, n.need, CAST(coalesce(s.stock, 0) AS BIGINT) AS stock
+      FROM n LEFT JOIN s USING (company_code, material_number))
+SELECT *, need - stock AS order_quantity FROM j WHERE need - stock > 0
+"""

@@ -203,3 +203,77 @@ SELECT game_id, material_number, distribution_channel, round_even(mean * 100, 0)
 FROM r QUALIFY row_number() OVER (PARTITION BY game_id, material_number, distribution_channel
                                   ORDER BY material_description DESC) = 1
 """
+
+_SALES_BY_PRODUCT_NET_SQL = """
+SELECT company_code, material_number, CAST(coalesce(sum(net_value), 0) AS DECIMAL(28,2)) AS own_value
+FROM lines WHERE material_number IS NOT NULL GROUP BY ALL
+"""
+
+
+def _with_lines(body: str) -> str:
+    from grainledger.operators.sales import CURRENT_SALES_LINES_SQL
+    return f"WITH lines AS ({CURRENT_SALES_LINES_SQL}), {body}"
+
+
+MARKET_SHARE_SQL = _with_lines(f"""
+r AS ({RESOLVE_MARKET_MATERIAL_SQL}),
+mv AS (SELECT game_id, material_number, CAST(coalesce(sum(net_value), 0) AS DECIMAL(28,2)) AS market_value
+       FROM r GROUP BY ALL),
+cg AS (SELECT DISTINCT company_code, game_id FROM lines),
+own AS ({_SALES_BY_PRODUCT_NET_SQL}),
+j AS (SELECT cg.company_code, mv.material_number, mv.market_value,
+        CAST(coalesce(own.own_value, 0) AS DECIMAL(28,2)) AS own_value
+      FROM cg JOIN mv USING (game_id) LEFT JOIN own USING (company_code, material_number))
+SELECT *, CASE WHEN market_value = 0 AND own_value = 0 THEN 0.0
+  ELSE round_even(CAST(own_value AS DOUBLE) / nullif(CAST(market_value AS DOUBLE), 0) * 100 * 10, 0) / 10 + 0.0
+  END AS share_pct
+FROM j
+""")
+
+OVERALL_MARKET_SHARE_SQL = f"""
+WITH s AS ({MARKET_SHARE_SQL}),
+t AS (SELECT company_code, CAST(sum(market_value) AS DECIMAL(28,2)) AS market_total,
+        CAST(sum(own_value) AS DECIMAL(28,2)) AS own_total FROM s GROUP BY ALL)
+SELECT *, CASE WHEN market_total > 0 THEN CAST(own_total AS DOUBLE) / CAST(market_total AS DOUBLE) * 100
+  ELSE 0.0 END AS share_pct FROM t
+"""
+
+MARKET_QUADRANTS_SQL = f"""
+WITH s AS (SELECT * FROM ({MARKET_SHARE_SQL}) WHERE share_pct IS NOT NULL),
+m AS (SELECT company_code, median(CAST(market_value AS DOUBLE)) AS mm, median(share_pct) AS ms
+      FROM s GROUP BY ALL)
+SELECT company_code, material_number, market_value, share_pct,
+  CASE WHEN CAST(market_value AS DOUBLE) >= mm AND share_pct >= ms THEN 'STAR'
+       WHEN CAST(market_value AS DOUBLE) >= mm THEN 'OPPORTUNITY' WHEN share_pct >= ms THEN 'NICHE'
+       ELSE 'WEAK' END AS quadrant
+FROM s JOIN m USING (company_code)
+"""
+
+_OWN_AND_MARKET_SQL = """
+own AS (SELECT company_code, game_id, material_number, {dim}, CAST(sum(quantity) AS BIGINT) AS own_qty,
+          CAST(coalesce(sum(net_value), 0) AS DECIMAL(28,2)) AS own_net FROM lines
+        WHERE material_number IS NOT NULL AND {dim} IN ({values}) GROUP BY ALL),
+mk AS (SELECT game_id, material_number, {dim}, CAST(sum(quantity) AS BIGINT) AS market_qty FROM r
+       WHERE {dim} IN ({values}) GROUP BY ALL),
+b AS (SELECT * FROM own JOIN mk USING (game_id, material_number, {dim}))
+"""
+
+CHANNEL_PRICE_ADVICE_SQL = _with_lines(f"""
+r AS ({RESOLVE_MARKET_MATERIAL_SQL}),
+{_OWN_AND_MARKET_SQL.format(dim='distribution_channel', values="'10', '12', '14'")},
+s AS (SELECT *, CASE WHEN own_qty > 0 THEN CAST(own_net AS DOUBLE) / own_qty ELSE 0.0 END AS own_avg,
+        CASE WHEN market_qty = 0 THEN (CASE WHEN own_qty > 0 THEN 1.0 ELSE 0.0 END)
+             ELSE CAST(own_qty AS DOUBLE) / market_qty END AS share FROM b)
+SELECT company_code, material_number, distribution_channel,
+  round_even(own_avg * (CASE WHEN share < 0.3 THEN 1.05 WHEN share > 0.5 THEN 0.98 ELSE 1.0 END)::DOUBLE * 100, 0)
+    / 100 + 0.0 AS advised_price
+FROM s
+""")
+
+ZONE_POTENTIAL_SQL = _with_lines(f"""
+r AS ({RESOLVE_MARKET_MATERIAL_SQL}),
+{_OWN_AND_MARKET_SQL.format(dim='area', values="'North', 'South', 'West'")},
+s AS (SELECT *, CASE WHEN market_qty > 0 THEN CAST(own_qty AS DOUBLE) / market_qty ELSE 0.0 END AS share FROM b)
+SELECT company_code, material_number, area, CAST(round_even((1.0 - share) * market_qty, 0) AS BIGINT) AS potential
+FROM s
+""")

@@ -101,3 +101,15 @@ def marketing_plan(active: DataFrame, lines: DataFrame, stock: DataFrame) -> Dat
     return (levels.join(choice, ["company_code", "material_number"], "left")
             .select("company_code", "material_number", "description", "stock",
                     F.coalesce(F.col("_north"), F.col("north")).alias("north"), "south", "west", "rival"))
+
+
+# Reference SQL (DuckDB) over the source tables registered as views under their names.
+
+MARKETING_SPEND_SQL = """
+WITH e AS (SELECT DISTINCT * FROM marketing_expenses WHERE material_description IS NOT NULL),
+p AS (SELECT *, CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+([.][0-9]+)?')
+                THEN TRY_CAST(trim(amount) AS DECIMAL(38,10)) END AS a FROM e)
+SELECT company_code, material_description, CAST(coalesce(sum(a), 0) AS DOUBLE) AS spend,
+       CAST(count(*) AS BIGINT) AS entries, CAST(count(*) FILTER (WHERE a IS NULL) AS BIGINT) AS bad_amounts
+FROM p GROUP BY ALL
+"""

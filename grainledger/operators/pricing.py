@@ -116,3 +116,28 @@ def fit_price_elasticity(points: DataFrame) -> DataFrame:
     slope = F.when(F.col("_lo") < F.col("_hi"), F.col("_cxy") / F.col("_vx"))
     return fit.select("company_code", "material_number", F.col("n_points").cast("bigint"),
                       slope.alias("elasticity"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"))
+
+
+# Reference SQL (DuckDB) over the source tables registered as views under their names.
+
+CURRENT_PRICE_CONDITIONS_SQL = """
+SELECT company_code, material_number, distribution_channel, game_id, material_description, price, sim_round,
+       sim_step, condition_id
+FROM (SELECT DISTINCT * FROM price_conditions WHERE material_number IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY company_code, material_number, distribution_channel
+                           ORDER BY sim_round DESC, sim_step DESC, condition_id DESC) = 1
+"""
+
+ACTIVE_PRODUCTS_SQL = """
+SELECT DISTINCT company_code, material_number FROM price_conditions WHERE material_number IS NOT NULL
+"""
+
+REVENUE_SCENARIOS_SQL = f"""
+WITH c AS ({CURRENT_PRICE_CONDITIONS_SQL}),
+s AS (SELECT c.*, d.change_pct FROM c, (SELECT unnest(range(-20, 21, 5)) AS change_pct) d WHERE price IS NOT NULL),
+q AS (SELECT *, CAST(price AS DOUBLE) * (100.0 + change_pct) / 100 AS new_price,
+        greatest(0.0, 1000.0 * (100.0 + (-2.5) * change_pct) / 100) AS q FROM s)
+SELECT company_code, material_number, distribution_channel, CAST(change_pct AS INTEGER) AS change_pct, new_price,
+       CAST(trunc(q) AS BIGINT) AS quantity, new_price * q AS revenue
+FROM q
+"""

@@ -19,8 +19,9 @@ def open_purchase_orders(orders: DataFrame) -> DataFrame:
 def current_purchase_orders(orders: DataFrame) -> DataFrame:
     """One row per purchase order: its delivered row (latest goods receipt) if any, else an open row."""
     delivered = F.col("status").eqNullSafe(DELIVERED)
+    tie_breakers = [F.col(c) for c in ("company_code", "game_id", "vendor", "material_number", "quantity", "status")]
     pick = F.max_by(F.struct(*orders.columns),
-                    F.struct(delivered, F.col("goods_receipt_round"), F.col("goods_receipt_step")))
+                    F.struct(delivered, F.col("goods_receipt_round"), F.col("goods_receipt_step"), *tie_breakers))
     chosen = orders.groupBy("purchasing_order").agg(pick.alias("_o")).select("_o.*")
     is_delivered = F.col("status").eqNullSafe(DELIVERED)
     return chosen.select(
@@ -44,3 +45,35 @@ def production_progress(orders: DataFrame) -> DataFrame:
     return production_orders(orders).select(
         "production_order", "company_code", "material_number", "target_quantity", confirmed.alias("confirmed"),
         progress.alias("progress_pct"), (confirmed >= F.col("target_quantity")).alias("is_complete"))
+
+
+# Reference SQL (DuckDB) over the source tables registered as views under their names.
+
+OPEN_PURCHASE_ORDERS_SQL = """
+SELECT DISTINCT * FROM purchase_orders WHERE status IS DISTINCT FROM 'Delivered'
+"""
+
+CURRENT_PURCHASE_ORDERS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchase_orders),
+c AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY purchasing_order ORDER BY
+        (status IS NOT DISTINCT FROM 'Delivered') DESC, goods_receipt_round DESC NULLS LAST,
+        goods_receipt_step DESC NULLS LAST, company_code DESC NULLS LAST, game_id DESC NULLS LAST,
+        vendor DESC NULLS LAST, material_number DESC NULLS LAST, quantity DESC NULLS LAST,
+        status DESC NULLS LAST) = 1)
+SELECT purchasing_order, company_code, game_id, vendor, material_number, quantity,
+  CASE WHEN status = 'Delivered' THEN status ELSE 'Open' END AS status,
+  CASE WHEN status = 'Delivered' THEN goods_receipt_round END AS goods_receipt_round,
+  CASE WHEN status = 'Delivered' THEN goods_receipt_step END AS goods_receipt_step,
+  status IS DISTINCT FROM 'Delivered' AS is_open
+FROM c
+"""
+
+PRODUCTION_PROGRESS_SQL = """
+SELECT production_order, company_code, material_number, target_quantity,
+  CAST(coalesce(confirmed_quantity, 0) AS BIGINT) AS confirmed,
+  CASE WHEN target_quantity = 0 THEN 0.0 ELSE
+    round_even(CAST(coalesce(confirmed_quantity, 0) AS DOUBLE) / target_quantity * 100 * 100, 0) / 100 + 0.0
+  END AS progress_pct,
+  coalesce(confirmed_quantity, 0) >= target_quantity AS is_complete
+FROM (SELECT DISTINCT * FROM production_orders)
+"""
