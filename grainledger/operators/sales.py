@@ -19,11 +19,12 @@ MONEY = "decimal(28,2)"
 def current_sales_lines(sales: DataFrame) -> DataFrame:
     """One row per line (company, order, line item): its posting with the latest posted_at, then greatest row_id.
 
-    A hash aggregate on the line key with ``max_by``: each map task keeps one candidate per line before the
-    shuffle, so repeated extracts and re-postings shrink before they move.
+    A line has only a few postings, so this is one shuffle on the line key and a first-row window; the line
+    key has no hot values even when one company or product dominates.
     """
-    latest = F.max_by(F.struct(*sales.columns), F.struct("posted_at", "row_id"))
-    return sales.groupBy(*LINE_KEY).agg(latest.alias("_line")).select("_line.*")
+    latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.col("posted_at").desc(), F.col("row_id").desc())
+    return (sales.withColumn("_posting", F.row_number().over(latest_first))
+            .where(F.col("_posting") == 1).drop("_posting"))
 
 
 def _money_sum(col: str) -> Column:
@@ -48,8 +49,17 @@ def _margin(places: int, zero_over_zero: bool = False) -> Column:
 
 
 def sales_by_product(lines: DataFrame) -> DataFrame:
-    """Per company and material: quantity, net value, cost, profit, unrounded average price, margin % (2 places)."""
-    sums = _sales_sums(lines, ["company_code", "material_number"],
+    """Per company and material: quantity, net value, cost, profit, unrounded average price, margin % (2 places).
+
+    Lines are summed per (company, material, description) first, a hash aggregate over the lines; only that
+    small result is reduced to one row per material with the smallest description seen.
+    """
+    by_description = (
+        lines.where(F.col("company_code").isNotNull() & F.col("material_number").isNotNull())
+        .groupBy("company_code", "material_number", "material_description")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("net_value").alias("net_value"),
+             F.sum("cost").alias("cost")))
+    sums = _sales_sums(by_description, ["company_code", "material_number"],
                        [F.min("material_description").alias("material_description")])
     return sums.select(
         "company_code", "material_number", "material_description", "quantity", "net_value", "cost", "profit",
