@@ -1,0 +1,115 @@
+"""A persistent keyed table that batches are merged into, safe to rerun and to restart.
+
+Each merge appends its batch as a new folder of Parquet files and then appends one row to the table's log;
+a batch folder without a log row was never committed and is ignored. Reading unions the committed batches
+(from the latest compaction on) and keeps, per key, the rows with the greatest ordering columns. Merging is
+therefore proportional to the batch, not to the table, and merging a batch again changes nothing: a batch
+id already in the log is skipped, and the same rows merged twice resolve to the same winners.
+
+Two ways of resolving a key:
+
+* ``"row"``: one row per key, the one with the greatest ordering values (remaining columns break ties).
+* ``"group"``: every distinct row carrying the key's greatest ordering values, for tables whose newest
+  batch replaces all rows of a key (such as a company's stock snapshot).
+
+The log is read on the driver; it holds one small row per committed batch.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version bigint, data_dir string, batch_id string, is_base boolean, committed_at timestamp"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str],
+                 resolve: str = "row", schema: str | None = None):
+        if resolve not in ("row", "group"):
+            raise ValueError("resolve must be 'row' or 'group'")
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.order = list(order)
+        self.resolve = resolve
+        self.schema = schema
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_log"
+
+    def log(self) -> list:
+        """Committed batches in version order."""
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: r.version)
+
+    def committed_batches(self) -> set[str]:
+        return {r.batch_id for r in self.log() if r.batch_id is not None}
+
+    def _live_dirs(self) -> list[str]:
+        entries = self.log()
+        bases = [i for i, r in enumerate(entries) if r.is_base]
+        start = bases[-1] if bases else 0
+        return [r.data_dir for r in entries[start:]]
+
+    def raw(self) -> DataFrame | None:
+        """All committed rows since the latest compaction, unresolved."""
+        dirs = self._live_dirs()
+        if not dirs:
+            return None
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*dirs)
+
+    def read(self) -> DataFrame:
+        """The table's current rows: each key resolved to its winning row(s)."""
+        rows = self.raw()
+        if rows is None:
+            if not self.schema:
+                raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
+            return self.spark.createDataFrame([], self.schema)
+        return self._resolve(rows)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self.resolve == "group":
+            latest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.order)).alias("_latest"))
+            cond = [F.col(f"_latest.{c}") for c in self.order]
+            winners = latest.select(*self.key, *[c.alias(n) for c, n in zip(cond, self.order)])
+            return rows.join(winners, self.key + self.order, "left_semi").distinct().select(*rows.columns)
+        others = [c for c in rows.columns if c not in self.key and c not in self.order]
+        order = [F.col(c).desc_nulls_last() for c in self.order + others]
+        first = Window.partitionBy(*self.key).orderBy(*order)
+        return rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
+
+    def _commit(self, data_dir: str, batch_id: str | None, is_base: bool) -> int:
+        version = max((r.version for r in self.log()), default=-1) + 1
+        entry = [(version, data_dir, batch_id, is_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
+
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:
+        """Merge one batch; returns False when ``batch_id`` was already committed (nothing is written)."""
+        if batch_id is not None and batch_id in self.committed_batches():
+            return False
+        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
+        columns = batch.columns if not self.schema else [f.name for f in
+                                                         self.spark.createDataFrame([], self.schema).schema]
+        batch.select(*columns).write.parquet(data_dir)
+        self._commit(data_dir, batch_id, is_base=False)
+        return True
+
+    def compact(self) -> None:
+        """Rewrite the resolved rows as one new base; later reads skip the batches before it."""
+        current = self.read()
+        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
+        current.write.parquet(data_dir)
+        self._commit(data_dir, None, is_base=True)
