@@ -107,6 +107,15 @@ class KeyedTable:
         self._commit(data_dir, batch_id, is_base=False)
         return True
 
+    def publish(self, table: DataFrame, batch_id: str | None = None) -> bool:
+        """Replace the whole table with ``table`` as a new base; skipped when ``batch_id`` was committed."""
+        if batch_id is not None and batch_id in self.committed_batches():
+            return False
+        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
+        table.write.parquet(data_dir)
+        self._commit(data_dir, batch_id, is_base=True)
+        return True
+
     def compact(self) -> None:
         """Rewrite the resolved rows as one new base; later reads skip the batches before it."""
         current = self.read()
