@@ -216,3 +216,58 @@ j AS (SELECT n.company_code, n.material_number, n.need, CAST(coalesce(s.stock, 0
       FROM n LEFT JOIN s USING (company_code, material_number))
 SELECT *, need - stock AS order_quantity FROM j WHERE need - stock > 0
 """
+
+
+def _reorder_alerts_sql() -> str:
+    from grainledger.operators.sales import DAILY_CONSUMPTION_SQL
+    return f"""
+WITH c AS ({CURRENT_INVENTORY_SQL}),
+l AS (SELECT company_code, material_number, stock, restricted FROM c
+      QUALIFY row_number() OVER (PARTITION BY company_code, material_number ORDER BY row_id DESC) = 1),
+j AS (SELECT l.company_code, l.material_number,
+        CAST(coalesce(l.stock, 0) - coalesce(l.restricted, 0) AS BIGINT) AS available, d.daily_use
+      FROM l JOIN ({DAILY_CONSUMPTION_SQL}) d USING (company_code, material_number)),
+k AS (SELECT *, CASE WHEN daily_use > 0 THEN available / daily_use ELSE 999.0 END AS days FROM j)
+SELECT company_code, material_number, available, round_even(daily_use * 10, 0) / 10 + 0.0 AS daily_use,
+  round_even(days * 10, 0) / 10 + 0.0 AS days_of_cover,
+  CASE WHEN days <= 3 THEN 'CRITICAL' WHEN days <= 7 THEN 'HIGH' WHEN days <= 14 THEN 'MEDIUM' ELSE 'LOW' END
+    AS urgency
+FROM k
+"""
+
+
+REORDER_ALERTS_SQL = _reorder_alerts_sql()
+
+PROJECTED_STOCK_BY_ROUND_SQL = f"""
+WITH RECURSIVE c AS ({CURRENT_INVENTORY_SQL}),
+cr AS (SELECT company_code, max(sim_round) AS c FROM c GROUP BY ALL),
+op AS (SELECT company_code, material_number, coalesce(sum(stock), 0) AS open FROM c WHERE storage_location = '02'
+       GROUP BY ALL),
+f AS (SELECT DISTINCT * FROM demand_forecasts),
+dm AS (SELECT company_code, material_number, sim_round, coalesce(sum(quantity), 0) AS demand FROM f GROUP BY ALL),
+po AS (SELECT DISTINCT * FROM production_orders),
+rc AS (SELECT company_code, material_number, end_round AS sim_round,
+         coalesce(sum(greatest(0, target_quantity - coalesce(confirmed_quantity, 0))), 0) AS receipts
+       FROM po GROUP BY ALL),
+pairs AS (SELECT DISTINCT company_code, material_number FROM f),
+grid AS (SELECT p.company_code, p.material_number, cr.c, r.sim_round FROM pairs p JOIN cr USING (company_code),
+         LATERAL (SELECT unnest(range(cr.c + 1, 9)) AS sim_round) r WHERE cr.c < 8),
+rows AS (SELECT g.*, coalesce(op.open, 0) AS open, coalesce(rc.receipts, 0) AS receipts,
+           coalesce(dm.demand, 0) AS demand
+         FROM grid g LEFT JOIN op USING (company_code, material_number)
+         LEFT JOIN rc USING (company_code, material_number, sim_round)
+         LEFT JOIN dm USING (company_code, material_number, sim_round)),
+proj AS (
+  SELECT company_code, material_number, sim_round, open AS opening, receipts, demand,
+         greatest(0, open + receipts - demand) AS closing
+  FROM rows WHERE sim_round = c + 1
+  UNION ALL
+  SELECT r.company_code, r.material_number, r.sim_round, p.closing, r.receipts, r.demand,
+         greatest(0, p.closing + r.receipts - r.demand)
+  FROM proj p JOIN rows r ON r.company_code = p.company_code AND r.material_number = p.material_number
+                         AND r.sim_round = p.sim_round + 1)
+SELECT company_code, material_number, CAST(sim_round AS BIGINT) AS sim_round, CAST(opening AS BIGINT) AS opening,
+  CAST(receipts AS BIGINT) AS receipts, CAST(demand AS BIGINT) AS demand, CAST(closing AS BIGINT) AS closing,
+  CAST(greatest(0, demand - opening - receipts) AS BIGINT) AS shortfall
+FROM proj
+"""

@@ -113,3 +113,56 @@ SELECT company_code, material_description, CAST(coalesce(sum(a), 0) AS DOUBLE) A
        CAST(count(*) AS BIGINT) AS entries, CAST(count(*) FILTER (WHERE a IS NULL) AS BIGINT) AS bad_amounts
 FROM p GROUP BY ALL
 """
+
+
+def _marketing_levels_sql() -> str:
+    from grainledger.operators.inventory import STOCK_BY_MATERIAL_SQL
+    from grainledger.operators.pricing import ACTIVE_PRODUCTS_SQL
+    from grainledger.operators.sales import CURRENT_SALES_LINES_SQL
+    return f"""
+WITH lines AS ({CURRENT_SALES_LINES_SQL}),
+ds AS (SELECT company_code, material_number, material_description, coalesce(sum(net_value), 0) AS net FROM lines
+       WHERE material_number IS NOT NULL AND material_description IS NOT NULL GROUP BY ALL),
+d AS (SELECT company_code, material_number, material_description AS description FROM ds
+      QUALIFY row_number() OVER (PARTITION BY company_code, material_number ORDER BY net, material_description) = 1),
+b AS (SELECT a.company_code, a.material_number, coalesce(d.description, '') AS description,
+        CAST(coalesce(s.stock, 0) AS BIGINT) AS stock
+      FROM ({ACTIVE_PRODUCTS_SQL}) a LEFT JOIN d USING (company_code, material_number)
+      LEFT JOIN ({STOCK_BY_MATERIAL_SQL}) s USING (company_code, material_number)),
+z AS (SELECT *, contains(description, '500g') OR material_number IN ('F04', 'F05') AS small,
+        contains(description, '1kg') OR material_number IN ('F11', 'F12', 'F13') AS large FROM b),
+r AS (SELECT *, CASE
+    WHEN contains(material_number, 'F04') OR (contains(description, 'Raisin') AND small) THEN 1
+    WHEN contains(material_number, 'F05') OR (contains(description, 'Original') AND small) THEN 2
+    WHEN contains(material_number, 'F11') OR ((contains(description, 'Nut') OR contains(description, 'Noix'))
+         AND large) THEN 3
+    WHEN contains(material_number, 'F12') OR ((contains(description, 'Blueberry')
+         OR contains(description, 'Bleuet')) AND large) THEN 4
+    WHEN contains(material_number, 'F13') OR ((contains(description, 'Strawberry')
+         OR contains(description, 'Fraise')) AND large) THEN 5 END AS rule FROM z)
+SELECT company_code, material_number, description, stock,
+  CASE WHEN stock = 0 THEN 'STOP' WHEN rule = 2 THEN 'PRIORITY' WHEN rule IN (3, 4) THEN 'ALTERNATE' END AS north,
+  CASE WHEN stock = 0 THEN 'STOP' WHEN rule = 1 THEN 'MEDIUM' WHEN rule IN (3, 4, 5) THEN 'SUSTAIN' END AS south,
+  CASE WHEN stock = 0 THEN 'STOP' WHEN rule = 1 THEN 'PRIORITY' WHEN rule = 5 THEN 'MEDIUM' END AS west,
+  coalesce(rule IN (3, 4), false) AS rival
+FROM r
+"""
+
+
+MARKETING_LEVELS_SQL = _marketing_levels_sql()
+
+MARKETING_CANNIBALIZATION_SQL = f"""
+WITH r AS (SELECT * FROM ({MARKETING_LEVELS_SQL}) WHERE rival),
+n AS (SELECT company_code, count(*) AS n FROM r GROUP BY ALL),
+f AS (SELECT company_code, material_number AS focus FROM r
+      QUALIFY row_number() OVER (PARTITION BY company_code ORDER BY stock DESC, material_number) = 1)
+SELECT r.company_code, r.material_number, r.stock,
+  CASE WHEN r.stock = 0 THEN 'STOP' WHEN r.material_number = f.focus THEN 'FOCUS' ELSE 'PAUSE' END AS north
+FROM r JOIN n USING (company_code) JOIN f USING (company_code) WHERE n.n >= 2
+"""
+
+MARKETING_PLAN_SQL = f"""
+SELECT l.company_code, l.material_number, l.description, l.stock, coalesce(c.north, l.north) AS north, l.south,
+       l.west, l.rival
+FROM ({MARKETING_LEVELS_SQL}) l LEFT JOIN ({MARKETING_CANNIBALIZATION_SQL}) c USING (company_code, material_number)
+"""

@@ -141,3 +141,89 @@ SELECT company_code, material_number, distribution_channel, CAST(change_pct AS I
        CAST(trunc(q) AS BIGINT) AS quantity, new_price * q AS revenue
 FROM q
 """
+
+
+def _price_adjustments_sql() -> str:
+    from grainledger.operators.inventory import STOCK_BY_MATERIAL_SQL
+    from grainledger.operators.market import MARKET_PRICE_BENCHMARKS_SQL
+    from grainledger.operators.sales import SALES_VELOCITY_SQL
+    return f"""
+WITH c AS ({CURRENT_PRICE_CONDITIONS_SQL}), b AS ({MARKET_PRICE_BENCHMARKS_SQL}),
+v AS ({SALES_VELOCITY_SQL}), s AS ({STOCK_BY_MATERIAL_SQL}),
+j AS (SELECT c.company_code, c.material_number, c.distribution_channel,
+        CAST(coalesce(c.price, 0) AS DOUBLE) AS own, b.benchmark_price AS market,
+        CAST(coalesce(v.velocity, 0) AS BIGINT) AS velocity, CAST(coalesce(s.stock, 0) AS BIGINT) AS stock
+      FROM c JOIN b USING (game_id, material_number, distribution_channel)
+      LEFT JOIN v USING (company_code, material_number, distribution_channel)
+      LEFT JOIN s USING (company_code, material_number)),
+g AS (SELECT *, (own - market) / nullif(market, 0) * 100 AS gap FROM j),
+r AS (SELECT *,
+  CASE WHEN gap < -1 AND (velocity > 50 OR stock < 100) THEN 'INCREASE' WHEN gap < -1 THEN 'MAINTAIN'
+       WHEN gap > 1 AND velocity > 50 THEN 'MAINTAIN' WHEN gap > 1 AND velocity < 10 THEN 'DECREASE'
+       WHEN gap > 1 THEN 'MONITOR' WHEN stock > 500 AND velocity < 50 THEN 'DECREASE' ELSE 'MAINTAIN' END AS action,
+  CASE WHEN gap < -1 AND (velocity > 50 OR stock < 100) THEN (own + market) / 2 WHEN gap < -1 THEN own
+       WHEN gap > 1 AND velocity > 50 THEN own WHEN gap > 1 AND velocity < 10 THEN market * 0.99
+       WHEN gap > 1 THEN own WHEN stock > 500 AND velocity < 50 THEN market * 0.95 ELSE own END AS advised,
+  CASE WHEN gap < -1 AND (velocity > 50 OR stock < 100) THEN 'UNDERPRICED' WHEN gap < -1 THEN 'GAIN_SHARE'
+       WHEN gap > 1 AND velocity > 50 THEN 'PREMIUM_ACCEPTED' WHEN gap > 1 AND velocity < 10 THEN 'OVERPRICED'
+       WHEN gap > 1 THEN 'PREMIUM_SLOW' WHEN stock > 500 AND velocity < 50 THEN 'CLEAR_STOCK'
+       ELSE 'ALIGNED' END AS reason
+  FROM g)
+SELECT company_code, material_number, distribution_channel, round_even(own * 100, 0) / 100 + 0.0 AS own_price,
+  market AS market_price, round_even(gap * 100, 0) / 100 + 0.0 AS gap_pct, velocity, stock, action,
+  round_even(advised * 100, 0) / 100 + 0.0 AS advised_price, reason
+FROM r
+"""
+
+
+PRICE_ADJUSTMENTS_SQL = _price_adjustments_sql()
+
+TOP_PRICE_ADJUSTMENTS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY company_code
+                                  ORDER BY velocity DESC, material_number, distribution_channel) AS INTEGER) AS rank
+FROM ({PRICE_ADJUSTMENTS_SQL}) WHERE velocity > 0
+QUALIFY rank <= 5
+"""
+
+
+def _sales_with_price_advice_sql() -> str:
+    from grainledger.operators.sales import SALES_BY_PRODUCT_SQL
+    return f"""
+WITH p AS ({SALES_BY_PRODUCT_SQL}), a AS ({ACTIVE_PRODUCTS_SQL}),
+t AS (SELECT company_code, material_number, arg_max(action, rank) AS action FROM ({TOP_PRICE_ADJUSTMENTS_SQL})
+      GROUP BY ALL)
+SELECT p.company_code, p.material_number, p.quantity, p.net_value, p.cost, p.profit, p.margin_pct,
+       coalesce(t.action, '-') AS action
+FROM p SEMI JOIN a USING (company_code, material_number) LEFT JOIN t USING (company_code, material_number)
+"""
+
+
+SALES_WITH_PRICE_ADVICE_SQL = _sales_with_price_advice_sql()
+
+
+def _fit_price_elasticity_sql() -> str:
+    from grainledger.operators.sales import PRICE_POINT_DEMAND_SQL
+    return f"""
+WITH p AS (SELECT company_code, material_number, ln(unit_price) AS x, ln(CAST(quantity AS DOUBLE)) AS y
+           FROM ({PRICE_POINT_DEMAND_SQL}) WHERE unit_price > 0 AND quantity > 0),
+f AS (SELECT company_code, material_number, count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx,
+        avg(x) AS mx, avg(y) AS my, min(x) < max(x) AS spread FROM p GROUP BY ALL)
+SELECT company_code, material_number, CAST(n AS BIGINT) AS n_points,
+  CASE WHEN spread THEN cxy / vx END AS elasticity, my - (CASE WHEN spread THEN cxy / vx END) * mx AS intercept
+FROM f
+"""
+
+
+FIT_PRICE_ELASTICITY_SQL = _fit_price_elasticity_sql()
+
+REVENUE_SCENARIOS_FITTED_SQL = f"""
+WITH c AS ({CURRENT_PRICE_CONDITIONS_SQL}), e AS ({FIT_PRICE_ELASTICITY_SQL}),
+s AS (SELECT c.*, coalesce(e.elasticity, -2.5) AS elasticity_used, d.change_pct
+      FROM c LEFT JOIN e USING (company_code, material_number), (SELECT unnest(range(-20, 21, 5)) AS change_pct) d
+      WHERE c.price IS NOT NULL),
+q AS (SELECT *, CAST(price AS DOUBLE) * (100.0 + change_pct) / 100 AS new_price,
+        greatest(0.0, 1000.0 * (100.0 + elasticity_used * change_pct) / 100) AS q FROM s)
+SELECT company_code, material_number, distribution_channel, CAST(change_pct AS INTEGER) AS change_pct,
+  elasticity_used, new_price, CAST(trunc(q) AS BIGINT) AS quantity, new_price * q AS revenue
+FROM q
+"""

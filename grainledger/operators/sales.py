@@ -433,3 +433,10 @@ CHANNEL_LABEL_SQL = f"""
 SELECT DISTINCT distribution_channel, {_LABEL_SQL} AS label FROM sales_records
 WHERE distribution_channel IS NOT NULL
 """
+
+DISTINCT_EXTRACT_ROWS_SQL = "SELECT DISTINCT * FROM sales_records"
+
+SALES_BY_PRODUCT_FIGURES_SQL = f"""
+SELECT company_code, material_number, quantity, net_value, cost, profit, average_price, margin_pct
+FROM ({SALES_BY_PRODUCT_SQL})
+"""
