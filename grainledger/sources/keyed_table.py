@@ -12,7 +12,8 @@ Two ways of resolving a key:
 * ``"group"``: every distinct row carrying the key's greatest ordering values, for tables whose newest
   batch replaces all rows of a key (such as a company's stock snapshot).
 
-The log is read on the driver; it holds one small row per committed batch.
+The log is read on the driver; it holds one small row per committed batch. An instance reads it once and
+then tracks its own commits, so one table should have one writer at a time.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class KeyedTable:
         self.order = list(order)
         self.resolve = resolve
         self.schema = schema
+        self._entries: list | None = None
 
     @property
     def log_path(self) -> str:
@@ -45,11 +47,13 @@ class KeyedTable:
 
     def log(self) -> list:
         """Committed batches in version order."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.version)
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted(rows, key=lambda r: r.version)
+        return list(self._entries)
 
     def committed_batches(self) -> set[str]:
         return {r.batch_id for r in self.log() if r.batch_id is not None}
@@ -93,7 +97,9 @@ class KeyedTable:
     def _commit(self, data_dir: str, batch_id: str | None, is_base: bool) -> int:
         version = max((r.version for r in self.log()), default=-1) + 1
         entry = [(version, data_dir, batch_id, is_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        logged = self.spark.createDataFrame(entry, LOG_SCHEMA)
+        logged.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entries = self.log() + logged.collect()
         return version
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:
