@@ -123,18 +123,18 @@ def projected_stock_by_round(current: DataFrame, production: DataFrame, forecast
     closed form S(r) − min(0, min over k ≤ r of S(k)) with S the running sum from the opening stock. It is a
     cumulative sum and a cumulative minimum over at most ``last_round`` rows per company and material.
     """
-    snapshot_round = current.groupBy("company_code").agg(F.max("sim_round").alias("_c"))
-    opening = (current.where(F.col("storage_location") == FINISHED_GOODS)
-               .groupBy("company_code", "material_number")
-               .agg(F.coalesce(F.sum("stock"), F.lit(0)).cast("bigint").alias("_open")))
-    fc = forecast_rows(forecasts)
-    demand = (fc.groupBy("company_code", "material_number", "sim_round")
+    at_fg = F.when(F.col("storage_location") == FINISHED_GOODS, F.coalesce(F.col("stock"), F.lit(0)))
+    per_material = current.groupBy("company_code", "material_number").agg(
+        F.max("sim_round").alias("_c"), F.coalesce(F.sum(at_fg), F.lit(0)).cast("bigint").alias("_open"))
+    snapshot_round = per_material.groupBy("company_code").agg(F.max("_c").alias("_c"))
+    opening = per_material.select("company_code", "material_number", "_open")
+    demand = (forecast_rows(forecasts).groupBy("company_code", "material_number", "sim_round")
               .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("demand")))
     open_qty = F.greatest(F.lit(0), F.col("target_quantity") - F.coalesce(F.col("confirmed_quantity"), F.lit(0)))
     receipts = (production.dropDuplicates(["production_order"])
                 .groupBy("company_code", "material_number", F.col("end_round").alias("sim_round"))
                 .agg(F.coalesce(F.sum(open_qty), F.lit(0)).cast("bigint").alias("receipts")))
-    grid = (fc.select("company_code", "material_number").distinct()
+    grid = (demand.select("company_code", "material_number").distinct()
             .join(snapshot_round.where(F.col("_c") < last_round), "company_code")
             .select("company_code", "material_number",
                     F.explode(F.sequence(F.col("_c") + 1, F.lit(last_round))).alias("sim_round")))

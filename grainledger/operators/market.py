@@ -8,11 +8,11 @@ maps to the greatest material number priced under exactly that description. The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainledger.functions import parse_plain_number, ratio, round_half_even
-from grainledger.operators.sales import MONEY, sales_by_product
+from grainledger.operators.sales import MONEY
 
 CHANNELS = ["10", "12", "14"]
 AREAS = ["North", "South", "West"]
@@ -91,8 +91,12 @@ def market_share(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> DataFr
     resolved = resolve_market_material(rows, prices)
     market = (resolved.groupBy("game_id", "material_number")
               .agg(F.coalesce(F.sum("net_value"), F.lit(0)).cast(MONEY).alias("market_value")))
-    own = sales_by_product(lines).select("company_code", "material_number", F.col("net_value").alias("own_value"))
-    joined = (company_games(lines).join(market, "game_id")
+    # One aggregate of the lines gives both each company's game and its revenue per material.
+    sold = (lines.groupBy("company_code", "game_id", "material_number")
+            .agg(F.coalesce(F.sum("net_value"), F.lit(0)).cast(MONEY).alias("own_value")))
+    games = sold.select("company_code", "game_id").distinct()
+    own = sold.where(F.col("material_number").isNotNull()).drop("game_id")
+    joined = (games.join(market, "game_id")
               .join(own, ["company_code", "material_number"], "left")
               .withColumn("own_value", F.coalesce(F.col("own_value"), F.lit(0)).cast(MONEY)))
     share = (F.when((F.col("market_value") == 0) & (F.col("own_value") == 0), F.lit(0.0))
@@ -118,18 +122,16 @@ def market_quadrants(shares: DataFrame, approximate: bool = False, accuracy: int
     """
     rows = shares.where(F.col("share_pct").isNotNull())
     value = F.col("market_value").cast("double")
+    company = Window.partitionBy("company_code")
     if approximate:
-        medians = [F.percentile_approx(value, 0.5, accuracy).alias("_m"),
-                   F.percentile_approx("share_pct", 0.5, accuracy).alias("_s")]
+        m, s = F.percentile_approx(value, 0.5, accuracy), F.percentile_approx("share_pct", 0.5, accuracy)
     else:
-        medians = [F.median(value).alias("_m"), F.median("share_pct").alias("_s")]
-    stats = rows.groupBy("company_code").agg(*medians)
-    high_market = value >= F.col("_m")
-    high_share = F.col("share_pct") >= F.col("_s")
+        m, s = F.median(value), F.median("share_pct")
+    high_market = value >= m.over(company)
+    high_share = F.col("share_pct") >= s.over(company)
     quadrant = (F.when(high_market & high_share, "STAR").when(high_market, "OPPORTUNITY")
                 .when(high_share, "NICHE").otherwise("WEAK"))
-    return rows.join(stats, "company_code").select("company_code", "material_number", "market_value",
-                                                   "share_pct", quadrant.alias("quadrant"))
+    return rows.select("company_code", "material_number", "market_value", "share_pct", quadrant.alias("quadrant"))
 
 
 def _own_and_market(rows: DataFrame, prices: DataFrame, lines: DataFrame, dim: str, values: list[str]):

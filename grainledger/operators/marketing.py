@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainledger.functions import parse_plain_number
@@ -80,27 +80,33 @@ def marketing_levels(active: DataFrame, lines: DataFrame, stock: DataFrame) -> D
         lv["rival"].alias("rival"))
 
 
+def with_rival_choice(levels: DataFrame) -> DataFrame:
+    """Adds ``rival_north``: among a company's two or more rival products, FOCUS for the one with most stock
+    (ties: smallest code), PAUSE for the others and STOP for those out of stock; NULL elsewhere.
+
+    A window over each company's priced products, a group bounded by the product catalogue.
+    """
+    company = Window.partitionBy("company_code")
+    rivals = F.sum(F.col("rival").cast("int")).over(company)
+    focus = F.min_by(F.when(F.col("rival"), F.col("material_number")),
+                     F.struct(~F.col("rival"), -F.col("stock"), F.col("material_number"))).over(company)
+    choice = (F.when(F.col("stock") == 0, F.lit(STOP))
+              .when(F.col("material_number") == focus, "FOCUS").otherwise("PAUSE"))
+    return levels.withColumn("rival_north", F.when(F.col("rival") & (rivals >= 2), choice))
+
+
 def marketing_cannibalization(levels: DataFrame) -> DataFrame:
     """Among two or more rival products of a company: FOCUS the one with most stock, PAUSE the others, STOP
     those out of stock."""
-    rivals = levels.where(F.col("rival"))
-    stats = rivals.groupBy("company_code").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by("material_number", F.struct(-F.col("stock"), F.col("material_number"))).alias("_focus"))
-    north = (F.when(F.col("stock") == 0, F.lit(STOP))
-             .when(F.col("material_number") == F.col("_focus"), "FOCUS").otherwise("PAUSE"))
-    return (rivals.join(stats.where(F.col("_n") >= 2), "company_code")
-            .select("company_code", "material_number", "stock", north.alias("north")))
+    return (with_rival_choice(levels).where(F.col("rival_north").isNotNull())
+            .select("company_code", "material_number", "stock", F.col("rival_north").alias("north")))
 
 
 def marketing_plan(active: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
     """Per priced product: area levels, with North set by the rival choice where it applies."""
-    levels = marketing_levels(active, lines, stock)
-    choice = marketing_cannibalization(levels).select("company_code", "material_number",
-                                                      F.col("north").alias("_north"))
-    return (levels.join(choice, ["company_code", "material_number"], "left")
-            .select("company_code", "material_number", "description", "stock",
-                    F.coalesce(F.col("_north"), F.col("north")).alias("north"), "south", "west", "rival"))
+    chosen = with_rival_choice(marketing_levels(active, lines, stock))
+    return chosen.select("company_code", "material_number", "description", "stock",
+                         F.coalesce(F.col("rival_north"), F.col("north")).alias("north"), "south", "west", "rival")
 
 
 # Reference SQL (DuckDB) over the source tables registered as views under their names.

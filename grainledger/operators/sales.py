@@ -27,6 +27,17 @@ def current_sales_lines(sales: DataFrame) -> DataFrame:
             .where(F.col("_posting") == 1).drop("_posting"))
 
 
+def line_sums(lines: DataFrame) -> DataFrame:
+    """Quantity, net value and cost summed per (company, game, material, description, area, channel).
+
+    Every sales table of this module rolls up from this grain exactly (decimal sums), so a job that needs
+    several of them can compute, or checkpoint, this small aggregate once and derive the rest from it.
+    """
+    keys = ["company_code", "game_id", "material_number", "material_description", "area", "distribution_channel"]
+    return lines.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum("net_value").alias("net_value"),
+                                    F.sum("cost").alias("cost"))
+
+
 def _money_sum(col: str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias(col)
 
@@ -156,13 +167,16 @@ def sales_velocity(lines: DataFrame) -> DataFrame:
 def daily_consumption(lines: DataFrame) -> DataFrame:
     """Per company and material: total quantity, the company's number of distinct game days and daily use.
 
-    Days are the distinct sim_step values of the company's lines (rounds ignored), at least 1.
+    Days are the distinct sim_step values of the company's lines (rounds ignored), at least 1. Both come from
+    one aggregate per (company, material, step), so the lines are read and shuffled once.
     """
-    sold = lines.where(F.col("material_number").isNotNull())
-    days = (sold.select("company_code", "sim_step").distinct()
+    per_step = (lines.where(F.col("material_number").isNotNull())
+                .groupBy("company_code", "material_number", "sim_step")
+                .agg(F.sum("quantity").alias("_qty")))
+    days = (per_step.groupBy("company_code", "sim_step").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("company_code").agg(F.greatest(F.count(F.lit(1)), F.lit(1)).cast("bigint").alias("days")))
-    totals = (sold.groupBy("company_code", "material_number")
-              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity")))
+    totals = (per_step.groupBy("company_code", "material_number")
+              .agg(F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("total_quantity")))
     return (totals.join(days, "company_code")
             .select("company_code", "material_number", "total_quantity", "days",
                     ratio(F.col("total_quantity"), F.col("days")).alias("daily_use")))
@@ -170,11 +184,10 @@ def daily_consumption(lines: DataFrame) -> DataFrame:
 
 def top_products(by_product: DataFrame, k: int = 5) -> DataFrame:
     """Per company, the k best products by net value and the k best by profit (ties: smaller material first)."""
-    measures = [
-        by_product.select("company_code", F.lit(m).alias("measure"), "material_number", F.col(m).alias("value"))
-        for m in ("net_value", "profit")
-    ]
-    stacked = measures[0].unionByName(measures[1])
+    measure = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
+                                  for m in ("net_value", "profit")]))
+    stacked = by_product.select("company_code", "material_number", measure.alias("_m")).select(
+        "company_code", "_m.measure", "material_number", "_m.value")
     w = Window.partitionBy("company_code", "measure").orderBy(F.col("value").desc(), F.col("material_number"))
     return (stacked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("company_code", "measure", F.col("rank").cast("int"), "material_number", "value"))

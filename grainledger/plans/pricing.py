@@ -20,22 +20,28 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
     return pricing.active_products(read_table(spark, root, "price_conditions"))
 
 
-def price_adjustments(spark: SparkSession, root: str) -> DataFrame:
+def _adjustments(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
     prices = read_table(spark, root, "price_conditions")
-    lines = sales_lines(spark, root)
     benchmarks = market.market_price_benchmarks(market.market_rows(read_table(spark, root, "market_figures")),
                                                 prices)
     return pricing.price_adjustments(pricing.current_price_conditions(prices), benchmarks,
                                      sales.sales_velocity(lines), stock_by_material(current_inventory_rows(spark, root)))
 
 
+def price_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return _adjustments(spark, root, sales_lines(spark, root))
+
+
 def top_price_adjustments(spark: SparkSession, root: str) -> DataFrame:
     return pricing.top_price_adjustments(price_adjustments(spark, root))
 
 
 def sales_with_price_advice(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.sales_with_price_advice(sales.sales_by_product(sales_lines(spark, root)),
-                                           active_products(spark, root), top_price_adjustments(spark, root))
+    """Product figures and velocities both roll up from one checkpointed aggregate of the sales lines."""
+    from grainledger.plans.reports import shared_line_sums
+    sums = shared_line_sums(spark, root)
+    top = pricing.top_price_adjustments(_adjustments(spark, root, sums))
+    return pricing.sales_with_price_advice(sales.sales_by_product(sums), active_products(spark, root), top)
 
 
 def revenue_scenarios(spark: SparkSession, root: str) -> DataFrame:

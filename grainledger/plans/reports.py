@@ -11,16 +11,22 @@ from grainledger.sources.report_sink import write_tables
 from grainledger.sources.tables import read_table
 
 
+def shared_line_sums(spark: SparkSession, root: str) -> DataFrame:
+    """The small per-(company, material, description, area, channel) sums of the current sales lines,
+    checkpointed once (a cut in lineage written to the shared checkpoint folder) so several sales tables
+    roll up from one read of the sales extract."""
+    return sales.line_sums(sales.current_sales_lines(read_table(spark, root, "sales_records"))).checkpoint()
+
+
 def performance_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The seven report tables over all companies. The current sales lines are checkpointed once (a cut in
-    lineage written to the shared checkpoint folder) and feed the three sales tables."""
-    lines = sales.current_sales_lines(read_table(spark, root, "sales_records")).checkpoint(eager=True)
+    """The seven report tables over all companies, each input read once."""
+    sums = shared_line_sums(spark, root)
     current = inventory.current_inventory(read_table(spark, root, "inventory_snapshots"))
     return {
         "valuation": finance.latest_valuation(read_table(spark, root, "company_valuations")),
-        "sales_by_product": sales.sales_by_product(lines),
-        "sales_by_area": sales.sales_by_area(lines),
-        "sales_by_channel": sales.sales_by_channel(lines),
+        "sales_by_product": sales.sales_by_product(sums),
+        "sales_by_area": sales.sales_by_area(sums),
+        "sales_by_channel": sales.sales_by_channel(sums),
         "inventory": inventory.inventory_availability(current),
         "production_orders": procurement.production_progress(read_table(spark, root, "production_orders")),
         "purchase_orders": read_table(spark, root, "purchase_orders").distinct(),
@@ -46,8 +52,7 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_findings(spark: SparkSession, root: str) -> DataFrame:
     """Build the findings, write them as a table and return the table as read back."""
-    lines = sales.current_sales_lines(read_table(spark, root, "sales_records"))
-    findings = reports.strategy_findings(lines)
+    findings = reports.strategy_findings(shared_line_sums(spark, root))
     path = f"{run_dir(spark, 'strategy_findings')}/findings"
     findings.write.parquet(path)
     return spark.read.parquet(path)
