@@ -155,7 +155,7 @@ def projected_stock_by_round(current: DataFrame, production: DataFrame, forecast
     return rows.select(*keys, "sim_round", "opening", "receipts", "demand", "closing", shortfall.alias("shortfall"))
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 CURRENT_INVENTORY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM inventory_snapshots),

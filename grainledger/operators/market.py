@@ -165,7 +165,7 @@ def zone_potential(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> Data
     return both.select("company_code", "material_number", "area", potential.alias("potential"))
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 MARKET_ROWS_SQL = "SELECT DISTINCT * FROM market_figures"
 

@@ -109,7 +109,7 @@ def marketing_plan(active: DataFrame, lines: DataFrame, stock: DataFrame) -> Dat
                          F.coalesce(F.col("rival_north"), F.col("north")).alias("north"), "south", "west", "rival")
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 MARKETING_SPEND_SQL = """
 WITH e AS (SELECT DISTINCT * FROM marketing_expenses WHERE material_description IS NOT NULL),

@@ -118,7 +118,7 @@ def fit_price_elasticity(points: DataFrame) -> DataFrame:
                       slope.alias("elasticity"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"))
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 CURRENT_PRICE_CONDITIONS_SQL = """
 SELECT company_code, material_number, distribution_channel, game_id, material_description, price, sim_round,

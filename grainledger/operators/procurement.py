@@ -47,7 +47,7 @@ def production_progress(orders: DataFrame) -> DataFrame:
         progress.alias("progress_pct"), (confirmed >= F.col("target_quantity")).alias("is_complete"))
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names.
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 OPEN_PURCHASE_ORDERS_SQL = """
 SELECT DISTINCT * FROM purchase_orders WHERE status IS DISTINCT FROM 'Delivered'

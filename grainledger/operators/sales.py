@@ -263,7 +263,7 @@ def channel_labels(sales: DataFrame) -> DataFrame:
     return codes.select("distribution_channel", channel_label(F.col("distribution_channel")).alias("label"))
 
 
-# Reference SQL (DuckDB) over the source tables registered as views under their names; each states what
+# Expected-result SQL (DuckDB) over the source tables registered as views under their names; each states what
 # the operator above returns and serves as its test.
 
 CURRENT_SALES_LINES_SQL = """

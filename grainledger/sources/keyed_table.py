@@ -12,7 +12,7 @@ Two ways of resolving a key:
 * ``"group"``: every distinct row carrying the key's greatest ordering values, for tables whose newest
   batch replaces all rows of a key (such as a company's stock snapshot).
 
-The log is read on the driver; it holds one small row per committed batch. An instance reads it once and
+The log is read by the Spark driver; it holds one small row per committed batch. An instance reads it once and
 then tracks its own commits, so one table should have one writer at a time.
 """
 
@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version bigint, data_dir string, batch_id string, is_base boolean, committed_at timestamp"
@@ -97,9 +97,9 @@ class KeyedTable:
     def _commit(self, data_dir: str, batch_id: str | None, is_base: bool) -> int:
         version = max((r.version for r in self.log()), default=-1) + 1
         entry = [(version, data_dir, batch_id, is_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        logged = self.spark.createDataFrame(entry, LOG_SCHEMA)
-        logged.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries = self.log() + logged.collect()
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        fields = ["version", "data_dir", "batch_id", "is_base", "committed_at"]
+        self._entries = self.log() + [Row(**dict(zip(fields, entry[0])))]
         return version
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:

@@ -131,7 +131,7 @@ def test_price_rules_aligned(spark):
     assert _adjust(spark, 101.0, 100, 49, 500)[0::2] == ("MAINTAIN", "ALIGNED")
 
 
-def test_reference_pricing_scenario(spark):
+def test_nine_product_pricing_scenario(spark):
     """Nine products priced at the market price of 100; six of them sold 60 down to 10 units."""
     products = [f"P{i}" for i in range(1, 10)]
     market_rows = table(spark, "market_figures", [
