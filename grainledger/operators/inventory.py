@@ -115,6 +115,27 @@ def net_requirements(forecasts: DataFrame, current: DataFrame) -> DataFrame:
             .select("company_code", "material_number", "need", "stock", "order_quantity"))
 
 
+def forecast_accuracy(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per company, finished good and played round: forecast against quantity sold.
+
+    Played rounds are those with any sales line of the company. error = sold − forecast; abs_pct_error =
+    |error| / forecast × 100 (2 places), NULL for a zero forecast.
+    """
+    keys = ["company_code", "material_number", "sim_round"]
+    forecast = (forecast_rows(forecasts).groupBy(*keys)
+                .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("forecast_quantity")))
+    sold_by_material = (lines.where(F.col("material_number").isNotNull()).groupBy(*keys)
+                        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("sold_quantity")))
+    played = lines.select("company_code", "sim_round").distinct()
+    rows = (forecast.join(played, ["company_code", "sim_round"], "left_semi")
+            .join(sold_by_material, keys, "left")
+            .withColumn("sold_quantity", F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")))
+    error = (F.col("sold_quantity") - F.col("forecast_quantity")).cast("bigint")
+    return rows.select(*keys, "forecast_quantity", "sold_quantity", error.alias("error"),
+                       round_half_even(ratio(F.abs(error), F.col("forecast_quantity")) * 100, 2)
+                       .alias("abs_pct_error"))
+
+
 def projected_stock_by_round(current: DataFrame, production: DataFrame, forecasts: DataFrame,
                              last_round: int = LAST_ROUND) -> DataFrame:
     """Roll finished-goods stock forward from the snapshot round to the last round.
@@ -271,3 +292,25 @@ SELECT company_code, material_number, CAST(sim_round AS BIGINT) AS sim_round, CA
   CAST(greatest(0, demand - opening - receipts) AS BIGINT) AS shortfall
 FROM proj
 """
+
+
+def _forecast_accuracy_sql() -> str:
+    from grainledger.operators.sales import CURRENT_SALES_LINES_SQL
+    return f"""
+WITH lines AS ({CURRENT_SALES_LINES_SQL}),
+f AS (SELECT company_code, material_number, sim_round, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS forecast_quantity
+      FROM (SELECT DISTINCT * FROM demand_forecasts) GROUP BY ALL),
+s AS (SELECT company_code, material_number, sim_round, CAST(sum(quantity) AS BIGINT) AS sold_quantity
+      FROM lines WHERE material_number IS NOT NULL GROUP BY ALL),
+p AS (SELECT DISTINCT company_code, sim_round FROM lines),
+j AS (SELECT f.*, CAST(coalesce(s.sold_quantity, 0) AS BIGINT) AS sold_quantity
+      FROM f SEMI JOIN p USING (company_code, sim_round)
+      LEFT JOIN s USING (company_code, material_number, sim_round))
+SELECT *, sold_quantity - forecast_quantity AS error,
+  round_even(abs(sold_quantity - forecast_quantity) / nullif(CAST(forecast_quantity AS DOUBLE), 0) * 100 * 100, 0)
+    / 100 + 0.0 AS abs_pct_error
+FROM j
+"""
+
+
+FORECAST_ACCURACY_SQL = _forecast_accuracy_sql()

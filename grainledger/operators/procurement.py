@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainledger.functions import ratio, round_half_even
@@ -32,6 +32,20 @@ def current_purchase_orders(orders: DataFrame) -> DataFrame:
         (~is_delivered).alias("is_open"))
 
 
+def vendor_concentration(orders: DataFrame) -> DataFrame:
+    """Per company and vendor, over the reconciled purchase orders: orders, quantity ordered, its share of
+    the company's purchased quantity (1 place) and the vendor's rank by quantity (ties: vendor code)."""
+    current = current_purchase_orders(orders)
+    per_vendor = current.groupBy("company_code", "vendor").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
+    company = Window.partitionBy("company_code")
+    share = round_half_even(ratio(F.col("quantity"), F.sum("quantity").over(company)) * 100, 1)
+    rank = F.row_number().over(company.orderBy(F.col("quantity").desc(), F.col("vendor")))
+    return per_vendor.select("company_code", "vendor", "orders", "quantity", share.alias("share_pct"),
+                             rank.cast("int").alias("rank"))
+
+
 def production_orders(orders: DataFrame) -> DataFrame:
     """Production orders with copies (equal production_order) once."""
     return orders.dropDuplicates(["production_order"])
@@ -77,3 +91,13 @@ SELECT production_order, company_code, material_number, target_quantity,
   coalesce(confirmed_quantity, 0) >= target_quantity AS is_complete
 FROM (SELECT DISTINCT * FROM production_orders)
 """
+
+VENDOR_CONCENTRATION_SQL = f"""
+WITH c AS ({CURRENT_PURCHASE_ORDERS_SQL}),
+v AS (SELECT company_code, vendor, CAST(count(*) AS BIGINT) AS orders,
+        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity FROM c GROUP BY ALL)
+SELECT *, round_even(quantity / nullif(CAST(sum(quantity) OVER (PARTITION BY company_code) AS DOUBLE), 0)
+                     * 100 * 10, 0) / 10 + 0.0 AS share_pct,
+  CAST(row_number() OVER (PARTITION BY company_code ORDER BY quantity DESC, vendor) AS INTEGER) AS rank
+FROM v
+"""

@@ -94,6 +94,13 @@ def sales_by_channel(lines: DataFrame) -> DataFrame:
                        "quantity", "net_value", "cost", "profit", _margin(2).alias("margin_pct"))
 
 
+def sales_by_round(lines: DataFrame) -> DataFrame:
+    """Per company and game round: sums, profit and margin % (2 places), to follow results through the game."""
+    sums = _sales_sums(lines, ["company_code", "sim_round"])
+    return sums.select("company_code", "sim_round", "quantity", "net_value", "cost", "profit",
+                       _margin(2).alias("margin_pct"))
+
+
 def sales_by_product_area(lines: DataFrame) -> DataFrame:
     """Per company, material and area: sums, profit, margin % (1 place), average price and cost (2 places).
 
@@ -449,6 +456,15 @@ WHERE distribution_channel IS NOT NULL
 
 DISTINCT_EXTRACT_ROWS_SQL = "SELECT DISTINCT * FROM sales_records"
 
+SALES_BY_ROUND_SQL = f"""
+WITH lines AS ({CURRENT_SALES_LINES_SQL}),
+s AS (SELECT company_code, sim_round, {_SUMS} FROM lines GROUP BY ALL)
+SELECT company_code, sim_round, quantity, net_value, cost, profit,
+       round_even(CAST(profit AS DOUBLE) / nullif(CAST(net_value AS DOUBLE), 0) * 100 * 100, 0) / 100 + 0.0
+         AS margin_pct
+FROM s
+"""
+
 SALES_BY_PRODUCT_FIGURES_SQL = f"""
 SELECT company_code, material_number, quantity, net_value, cost, profit, average_price, margin_pct
 FROM ({SALES_BY_PRODUCT_SQL})

@@ -64,3 +64,11 @@ def current_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def production_progress(spark: SparkSession, root: str) -> DataFrame:
     return procurement.production_progress(read_table(spark, root, "production_orders"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.forecast_accuracy(read_table(spark, root, "demand_forecasts"), sales_lines(spark, root))
+
+
+def vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.vendor_concentration(read_table(spark, root, "purchase_orders"))

@@ -24,6 +24,10 @@ def sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_by_channel(sales_lines(spark, root))
 
 
+def sales_by_round(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_by_round(sales_lines(spark, root))
+
+
 def sales_by_product_area(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_by_product_area(sales_lines(spark, root))
 
