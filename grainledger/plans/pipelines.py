@@ -17,13 +17,16 @@ from grainledger.sources import pages as page_decoding
 from grainledger.sources.keyed_table import KeyedTable
 from grainledger.sources.tables import TABLE_SCHEMAS, read_table
 
-PRICE_COLUMNS = ["company_code", "material_number", "distribution_channel", "game_id", "material_description",
-                 "price", "sim_round", "sim_step", "condition_id"]
+_PRICE_TYPES = [("company_code", "string"), ("material_number", "string"), ("distribution_channel", "string"),
+                ("game_id", "bigint"), ("material_description", "string"), ("price", "decimal(18,2)"),
+                ("sim_round", "bigint"), ("sim_step", "bigint"), ("condition_id", "bigint")]
+PRICE_COLUMNS = [c for c, _ in _PRICE_TYPES]
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current selling price per company, material and channel: the latest (round, step, condition id) wins."""
-    return KeyedTable(spark, path, PRICE_KEY, ["sim_round", "sim_step", "condition_id"])
+    return KeyedTable(spark, path, PRICE_KEY, ["sim_round", "sim_step", "condition_id"],
+                      schema=", ".join(f"{c} {t}" for c, t in _PRICE_TYPES))
 
 
 def current_price_conditions(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +54,10 @@ def current_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_line_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Current sales lines: the latest posting (posted_at, then row_id) of each line wins."""
-    return KeyedTable(spark, path, LINE_KEY, ["posted_at", "row_id"], schema=TABLE_SCHEMAS["sales_records"])
+    """Current sales lines: the latest posting (posted_at, then row_id) of each line wins. Files are
+    partitioned by game, so work on a batch's lines reads only the games in that batch."""
+    return KeyedTable(spark, path, LINE_KEY, ["posted_at", "row_id"], schema=TABLE_SCHEMAS["sales_records"],
+                      partition_by=["game_id"])
 
 
 def merge_sales_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """A persistent keyed table that batches are merged into, safe to rerun and to restart.
 
-Each merge appends its batch as a new folder of Parquet files and then appends one row to the table's log;
-a batch folder without a log row was never committed and is ignored. Reading unions the committed batches
-(from the latest compaction on) and keeps, per key, the rows with the greatest ordering columns. Merging is
+All rows live in one Parquet dataset partitioned by batch (``_batch``) and, optionally, by data columns such
+as ``game_id``; every row also carries the version of the batch that wrote it (``_version``). A merge
+appends its batch and then appends one row to the table's log; a batch without a log row was never
+committed and is ignored. Reading selects the committed batches since the latest compaction (partition
+pruning on ``_batch``) and keeps, per key, the rows with the greatest ordering columns. Merging is
 therefore proportional to the batch, not to the table, and merging a batch again changes nothing: a batch
-id already in the log is skipped, and the same rows merged twice resolve to the same winners.
+id already in the log is skipped, and the same rows merged twice resolve to the same winners. With
+``partition_by``, a read joined to a few values of those columns touches only their folders (dynamic
+partition pruning).
 
 Two ways of resolving a key:
 
@@ -12,8 +16,8 @@ Two ways of resolving a key:
 * ``"group"``: every distinct row carrying the key's greatest ordering values, for tables whose newest
   batch replaces all rows of a key (such as a company's stock snapshot).
 
-The log is read by the Spark driver; it holds one small row per committed batch. An instance reads it once and
-then tracks its own commits, so one table should have one writer at a time.
+The log is read by the Spark driver; it holds one small row per committed batch. An instance reads it once
+and then tracks its own commits, so one table should have one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,13 +28,17 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-LOG_SCHEMA = "version bigint, data_dir string, batch_id string, is_base boolean, committed_at timestamp"
+LOG_SCHEMA = ("version bigint, batch string, batch_id string, is_base boolean, columns string, "
+              "committed_at timestamp")
+BATCH, VERSION = "_batch", "_version"
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str],
-                 resolve: str = "row", schema: str | None = None):
+                 resolve: str = "row", schema: str | T.StructType | None = None,
+                 partition_by: list[str] | None = None):
         if resolve not in ("row", "group"):
             raise ValueError("resolve must be 'row' or 'group'")
         self.spark = spark
@@ -38,13 +46,18 @@ class KeyedTable:
         self.key = list(key)
         self.order = list(order)
         self.resolve = resolve
-        self.schema = schema
+        self.schema = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema)
+        self.partition_by = list(partition_by or [])
         self._entries: list | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
     def log(self) -> list:
         """Committed batches in version order."""
         if self._entries is None:
@@ -55,76 +68,110 @@ class KeyedTable:
             self._entries = sorted(rows, key=lambda r: r.version)
         return list(self._entries)
 
+    def version_of(self, batch_id: str) -> int | None:
+        """The version at which ``batch_id`` was committed, if it was."""
+        for r in self.log():
+            if r.batch_id == batch_id:
+                return r.version
+        return None
+
     def committed_batches(self) -> set[str]:
         return {r.batch_id for r in self.log() if r.batch_id is not None}
 
-    def _live_dirs(self) -> list[str]:
-        entries = self.log()
+    def _live(self, upto: int | None = None) -> list:
+        entries = [r for r in self.log() if upto is None or r.version <= upto]
         bases = [i for i, r in enumerate(entries) if r.is_base]
-        start = bases[-1] if bases else 0
-        return [r.data_dir for r in entries[start:]]
+        return entries[bases[-1] if bases else 0:]
 
-    def raw(self) -> DataFrame | None:
-        """All committed rows since the latest compaction, unresolved."""
-        dirs = self._live_dirs()
-        if not dirs:
+    def _columns(self) -> list[str]:
+        if self.schema is not None:
+            return self.schema.fieldNames()
+        entries = self.log()
+        if not entries:
+            raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
+        return entries[-1].columns.split(",")
+
+    def raw(self, upto: int | None = None, with_version: bool = False) -> DataFrame | None:
+        """Committed rows since the latest compaction (up to version ``upto``), unresolved."""
+        live = self._live(upto)
+        if not live:
             return None
         reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*dirs)
-
-    def read(self) -> DataFrame:
-        """The table's current rows: each key resolved to its winning row(s)."""
-        rows = self.raw()
+        if self.schema is not None:
+            fields = list(self.schema.fields) + [T.StructField(VERSION, T.LongType()),
+                                                  T.StructField(BATCH, T.StringType())]
+            data = [f for f in fields if f.name not in self.partition_by and f.name != BATCH]
+            parts = [f for f in fields if f.name in self.partition_by or f.name == BATCH]
+            reader = reader.schema(T.StructType(data + parts))
+        rows = reader.parquet(self.data_path).where(F.col(BATCH).isin([r.batch for r in live]))
+        cols = self._columns() + ([VERSION] if with_version else [])
+        return rows.select(*cols)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table's current rows (as of version ``upto``): each key resolved to its winning row(s)."""
+        rows = self.raw(upto)
         if rows is None:
-            if not self.schema:
+            if self.schema is None:
                 raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
             return self.spark.createDataFrame([], self.schema)
-        return self._resolve(rows)
+        return self.resolve_rows(rows)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def resolve_rows(self, rows: DataFrame) -> DataFrame:
+        """Resolve any rows of this table's shape to each key's winning row(s); a ``_version`` column, when
+        present, breaks ties between identical rows."""
         if self.resolve == "group":
             latest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.order)).alias("_latest"))
-            cond = [F.col(f"_latest.{c}") for c in self.order]
-            winners = latest.select(*self.key, *[c.alias(n) for c, n in zip(cond, self.order)])
+            winners = latest.select(*self.key, *[F.col(f"_latest.{c}").alias(c) for c in self.order])
             return rows.join(winners, self.key + self.order, "left_semi").distinct().select(*rows.columns)
         others = [c for c in rows.columns if c not in self.key and c not in self.order]
         order = [F.col(c).desc_nulls_last() for c in self.order + others]
         first = Window.partitionBy(*self.key).orderBy(*order)
         return rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
 
-    def _commit(self, data_dir: str, batch_id: str | None, is_base: bool) -> int:
+    def _write(self, rows: DataFrame, batch_id: str | None, is_base: bool) -> int:
         version = max((r.version for r in self.log()), default=-1) + 1
-        entry = [(version, data_dir, batch_id, is_base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        fields = ["version", "data_dir", "batch_id", "is_base", "committed_at"]
-        self._entries = self.log() + [Row(**dict(zip(fields, entry[0])))]
+        token = "b" + uuid.uuid4().hex
+        if self.schema is not None:
+            columns = self.schema.fieldNames()
+            values = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        else:
+            columns = [c for c in rows.columns if c not in (VERSION, BATCH)]
+            values = [F.col(c) for c in columns]
+        stamped = rows.select(*values, *([F.col(VERSION)] if is_base and VERSION in rows.columns
+                                          else [F.lit(version).cast("bigint").alias(VERSION)]),
+                              F.lit(token).alias(BATCH))
+        stamped.write.mode("append").partitionBy(BATCH, *self.partition_by).parquet(self.data_path)
+        entry = (version, token, batch_id, is_base, ",".join(columns),
+                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        names = ["version", "batch", "batch_id", "is_base", "columns", "committed_at"]
+        self._entries = self.log() + [Row(**dict(zip(names, entry)))]
         return version
 
-    def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:
-        """Merge one batch; returns False when ``batch_id`` was already committed (nothing is written)."""
-        if batch_id is not None and batch_id in self.committed_batches():
-            return False
-        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
-        columns = batch.columns if not self.schema else [f.name for f in
-                                                         self.spark.createDataFrame([], self.schema).schema]
-        batch.select(*columns).write.parquet(data_dir)
-        self._commit(data_dir, batch_id, is_base=False)
-        return True
-
-    def publish(self, table: DataFrame, batch_id: str | None = None) -> bool:
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> int:
+        """Merge one batch and return its version; a ``batch_id`` already committed returns its version and
+        writes nothing."""
+        if batch_id is not None:
+            done = self.version_of(batch_id)
+            if done is not None:
+                return done
+        return self._write(batch, batch_id, is_base=False)
+
+    def publish(self, table: DataFrame, batch_id: str | None = None) -> int:
         """Replace the whole table with ``table`` as a new base; skipped when ``batch_id`` was committed."""
-        if batch_id is not None and batch_id in self.committed_batches():
-            return False
-        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
-        table.write.parquet(data_dir)
-        self._commit(data_dir, batch_id, is_base=True)
-        return True
-
-    def compact(self) -> None:
-        """Rewrite the resolved rows as one new base; later reads skip the batches before it."""
-        current = self.read()
-        data_dir = f"{self.path}/data/{uuid.uuid4().hex}"
-        current.write.parquet(data_dir)
-        self._commit(data_dir, None, is_base=True)
+        if batch_id is not None:
+            done = self.version_of(batch_id)
+            if done is not None:
+                return done
+        return self._write(table, batch_id, is_base=True)
+
+    def compact(self) -> int:
+        """Rewrite the resolved rows as one new base, keeping each row's version; later reads skip the
+        batches before it."""
+        rows = self.raw(with_version=True)
+        if rows is None:
+            return -1
+        current = self.resolve_rows(rows)
+        if self.resolve == "group":
+            current = current.dropDuplicates(self._columns())
+        return self._write(current, None, is_base=True)

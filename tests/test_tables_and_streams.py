@@ -36,9 +36,10 @@ def test_merge_ignores_batch_order_and_reruns(spark, tables_root):
     parts = raw.randomSplit([0.3, 0.3, 0.4], seed=7)
     for order in ([0, 1, 2], [2, 0, 1]):
         t = pipelines.sales_line_table(spark, tempfile.mkdtemp(prefix="merge-"))
-        for i in order:
-            assert t.merge(parts[i], batch_id=f"b{i}")
-        assert not t.merge(parts[order[0]], batch_id=f"b{order[0]}")
+        versions = [t.merge(parts[i], batch_id=f"b{i}") for i in order]
+        assert versions == [0, 1, 2]
+        assert t.merge(parts[order[0]], batch_id=f"b{order[0]}") == 0
+        assert len(t.log()) == 3
         assert _sorted(t.read()) == expected
     # Merging the same rows again under a new batch id changes nothing either.
     t.merge(parts[1], batch_id="again")
@@ -53,8 +54,10 @@ def test_uncommitted_batch_is_ignored(spark):
     rows = [sale("1", "F01", 1, 1, 1, row_id=1), sale("2", "F01", 1, 1, 1, row_id=2)]
     t.merge(table(spark, "sales_records", rows[:1]), batch_id="a")
     # A batch whose files were written but whose log entry never landed (a crash in between).
-    table(spark, "sales_records", rows[1:]).write.parquet(f"{path}/data/unfinished")
-    assert [r.row_id for r in t.read().collect()] == [1]
+    (table(spark, "sales_records", rows[1:]).withColumn("_version", F.lit(1).cast("bigint"))
+     .withColumn("_batch", F.lit("bunfinished")).write.mode("append")
+     .partitionBy("_batch", "game_id").parquet(f"{path}/data"))
+    assert [r.row_id for r in pipelines.sales_line_table(spark, path).read().collect()] == [1]
 
 
 def test_inventory_table_replaces_a_company_snapshot(spark):
@@ -98,14 +101,35 @@ def test_stream_of_distinct_rows_survives_restart(spark, tables_root):
 def test_stream_product_figures_equal_batch_result(spark, tables_root):
     landing = _landing(spark, tables_root, 3)
     work = tempfile.mkdtemp(prefix="stream-")
-    publish = streams.publish_product_figures(spark, work)
-    q = streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck")
+    publish = streams.update_product_sums(spark, work)
+    q = streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck",
+                                        compact_every=2)
     q.awaitTermination()
     expected = sales.sales_by_product(sales.current_sales_lines(_small_sales(spark, tables_root)))
-    got = streams.product_figures_table(spark, work).read()
+    got = streams.product_figures(streams.product_sums_table(spark, work).read())
     assert _sorted(got) == _sorted(expected.drop("material_description"))
 
 
+def test_stream_replayed_batch_counts_once(spark, tables_root):
+    """A batch replayed after a stop between its line merge and its sums update is counted once."""
+    raw = _small_sales(spark, tables_root)
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    work = tempfile.mkdtemp(prefix="replay-")
+    lines = pipelines.sales_line_table(spark, f"{work}/lines")
+    publish = streams.update_product_sums(spark, work)
+    v0 = lines.merge(first, "epoch-0")
+    publish(lines, first, v0, "epoch-0")
+    v1 = lines.merge(second, "epoch-1")
+    # Stopped here; the restarted query replays epoch 1 in full.
+    again = pipelines.sales_line_table(spark, f"{work}/lines")
+    assert again.merge(second, "epoch-1") == v1
+    streams.update_product_sums(spark, work)(again, second, v1, "epoch-1")
+    streams.update_product_sums(spark, work)(again, second, v1, "epoch-1")
+    expected = sales.sales_by_product(sales.current_sales_lines(raw)).drop("material_description")
+    got = streams.product_figures(streams.product_sums_table(spark, work).read())
+    assert _sorted(got) == _sorted(expected)
+
+
 def test_write_report_round_trip(spark):
     out = tempfile.mkdtemp(prefix="report-")
     a = spark.createDataFrame([(1, "x", 2.5), (2, "y", None)], "id bigint, name string, __meta double")
