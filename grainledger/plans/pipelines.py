@@ -22,6 +22,9 @@ _PRICE_TYPES = [("company_code", "string"), ("material_number", "string"), ("dis
                 ("sim_round", "bigint"), ("sim_step", "bigint"), ("condition_id", "bigint")]
 PRICE_COLUMNS = [c for c, _ in _PRICE_TYPES]
 
+# Hash buckets of the game that the keyed table of sales lines is partitioned by.
+LINE_BUCKETS = 64
+
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current selling price per company, material and channel: the latest (round, step, condition id) wins."""
@@ -55,9 +58,9 @@ def current_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_line_table(spark: SparkSession, path: str) -> KeyedTable:
     """Current sales lines: the latest posting (posted_at, then row_id) of each line wins. Files are
-    partitioned by game, so work on a batch's lines reads only the games in that batch."""
+    partitioned by buckets of the game, so work on a batch's lines reads only the buckets of its games."""
     return KeyedTable(spark, path, LINE_KEY, ["posted_at", "row_id"], schema=TABLE_SCHEMAS["sales_records"],
-                      partition_by=["game_id"])
+                      bucket_by=("game_id", LINE_BUCKETS))
 
 
 def merge_sales_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -68,13 +71,14 @@ def merge_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUARANTINED_PAGE_SCHEMA = "page_id bigint, view_name string, company_code string, http_status int, reason string"
-QUARANTINED_ROW_SCHEMA = "view_name string, page_id bigint, row_pos int, record string"
+QUARANTINED_ROW_SCHEMA = "view_name string, page_id bigint, row_pos int"
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, target: str, batch_id: str | None = None) -> dict:
     """Decode pages into one typed keyed table per view, and quarantine unreadable pages and invalid rows.
 
-    Tables are keyed by (page_id, row_pos), so ingesting the same pages again adds no rows.
+    Tables are keyed by (page_id, row_pos), so ingesting the same pages again adds no rows. Each view's
+    pages are parsed once; invalid rows are read back from the batch just committed.
     """
     tables = {}
     decoded = page_decoding.with_row_array(pages)
@@ -89,14 +93,14 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, target: str, batch_id: s
         typed = (page_decoding.sales_rows(pages) if view == "Sales"
                  else page_decoding.typed_view_rows(pages, view))
         table = KeyedTable(spark, f"{target}/{view}", ["page_id", "row_pos"], [])
-        table.merge(typed, batch_id)
+        version = table.merge(typed, batch_id)
         tables[view] = table
-        invalid = typed.where(~F.col("valid")).select(F.lit(view).alias("view_name"), "page_id", "row_pos")
+        invalid = (table.batch_rows(version).where(~F.col("valid"))
+                   .select(F.lit(view).alias("view_name"), "page_id", "row_pos"))
         bad_rows = invalid if bad_rows is None else bad_rows.unionByName(invalid)
-    records = page_decoding.page_records(pages).select("view_name", "page_id", "row_pos", "record")
     rows_table = KeyedTable(spark, f"{target}/_quarantine_rows", ["view_name", "page_id", "row_pos"], [],
                             schema=QUARANTINED_ROW_SCHEMA)
-    rows_table.merge(records.join(bad_rows, ["view_name", "page_id", "row_pos"], "left_semi"), batch_id)
+    rows_table.merge(bad_rows, batch_id)
     tables["_quarantine_rows"] = rows_table
     return tables
 

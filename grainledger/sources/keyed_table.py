@@ -1,14 +1,17 @@
 """A persistent keyed table that batches are merged into, safe to rerun and to restart.
 
-All rows live in one Parquet dataset partitioned by batch (``_batch``) and, optionally, by data columns such
-as ``game_id``; every row also carries the version of the batch that wrote it (``_version``). A merge
+All rows live in one Parquet dataset partitioned by batch (``_batch``) and, optionally, by a fixed number of
+hash buckets of one column (``_bucket``, such as buckets of ``game_id``); every row also carries the version
+of the batch that wrote it (``_version``). A merge
 appends its batch and then appends one row to the table's log; a batch without a log row was never
 committed and is ignored. Reading selects the committed batches since the latest compaction (partition
 pruning on ``_batch``) and keeps, per key, the rows with the greatest ordering columns. Merging is
 therefore proportional to the batch, not to the table, and merging a batch again changes nothing: a batch
 id already in the log is skipped, and the same rows merged twice resolve to the same winners. With
-``partition_by``, a read joined to a few values of those columns touches only their folders (dynamic
-partition pruning).
+``bucket_by``, a read joined on the bucket column (see :meth:`KeyedTable.with_bucket`) touches only the
+buckets present on the other side (dynamic partition pruning); the bucket count bounds the number of
+folders however many values the column has, and writes are rebalanced so hot values split into several
+files.
 
 Two ways of resolving a key:
 
@@ -23,6 +26,7 @@ and then tracks its own commits, so one table should have one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -30,15 +34,15 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = ("version bigint, batch string, batch_id string, is_base boolean, columns string, "
+LOG_SCHEMA = ("version bigint, batch string, batch_id string, is_base boolean, schema_json string, "
               "committed_at timestamp")
-BATCH, VERSION = "_batch", "_version"
+BATCH, VERSION, BUCKET = "_batch", "_version", "_bucket"
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str],
                  resolve: str = "row", schema: str | T.StructType | None = None,
-                 partition_by: list[str] | None = None):
+                 bucket_by: tuple[str, int] | None = None):
         if resolve not in ("row", "group"):
             raise ValueError("resolve must be 'row' or 'group'")
         self.spark = spark
@@ -47,7 +51,7 @@ class KeyedTable:
         self.order = list(order)
         self.resolve = resolve
         self.schema = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema)
-        self.partition_by = list(partition_by or [])
+        self.bucket_by = bucket_by
         self._entries: list | None = None
 
     @property
@@ -83,37 +87,52 @@ class KeyedTable:
         bases = [i for i, r in enumerate(entries) if r.is_base]
         return entries[bases[-1] if bases else 0:]
 
+    def _schema(self) -> T.StructType:
+        """The declared schema, else the one recorded with the latest committed batch."""
+        if self.schema is None:
+            entries = self.log()
+            if not entries:
+                raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
+            self.schema = T.StructType.fromJson(json.loads(entries[-1].schema_json))
+        return self.schema
+
     def _columns(self) -> list[str]:
-        if self.schema is not None:
-            return self.schema.fieldNames()
-        entries = self.log()
-        if not entries:
-            raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
-        return entries[-1].columns.split(",")
-
-    def raw(self, upto: int | None = None, with_version: bool = False) -> DataFrame | None:
+        return self._schema().fieldNames()
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        """Adds the bucket column computed as the table computes it, to join on it."""
+        column, buckets = self.bucket_by
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int"))
+
+    def raw(self, upto: int | None = None, with_version: bool = False,
+            with_bucket: bool = False) -> DataFrame | None:
         """Committed rows since the latest compaction (up to version ``upto``), unresolved."""
         live = self._live(upto)
         if not live:
             return None
-        reader = self.spark.read
-        if self.schema is not None:
-            fields = list(self.schema.fields) + [T.StructField(VERSION, T.LongType()),
-                                                  T.StructField(BATCH, T.StringType())]
-            data = [f for f in fields if f.name not in self.partition_by and f.name != BATCH]
-            parts = [f for f in fields if f.name in self.partition_by or f.name == BATCH]
-            reader = reader.schema(T.StructType(data + parts))
-        rows = reader.parquet(self.data_path).where(F.col(BATCH).isin([r.batch for r in live]))
-        cols = self._columns() + ([VERSION] if with_version else [])
-        return rows.select(*cols)
+        return self._rows(live, with_version, with_bucket)
+
+    def batch_rows(self, version: int) -> DataFrame:
+        """The rows written by the batch committed at ``version``, unresolved."""
+        return self._rows([r for r in self.log() if r.version == version], with_version=False)
+
+    def _rows(self, entries: list, with_version: bool, with_bucket: bool = False) -> DataFrame:
+        data = list(self._schema().fields) + [T.StructField(VERSION, T.LongType())]
+        parts = [T.StructField(BATCH, T.StringType())] + (
+            [T.StructField(BUCKET, T.IntegerType())] if self.bucket_by else [])
+        fields = data + parts
+        cols = self._columns() + ([VERSION] if with_version else []) + ([BUCKET] if with_bucket else [])
+        try:
+            rows = self.spark.read.schema(T.StructType(data + parts)).parquet(self.data_path)
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], T.StructType(fields))
+        return rows.where(F.col(BATCH).isin([r.batch for r in entries])).select(*cols)
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The table's current rows (as of version ``upto``): each key resolved to its winning row(s)."""
         rows = self.raw(upto)
         if rows is None:
-            if self.schema is None:
-                raise ValueError(f"keyed table {self.path} has no committed batch and no schema")
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self._schema())
         return self.resolve_rows(rows)
 
     def resolve_rows(self, rows: DataFrame) -> DataFrame:
@@ -124,6 +143,8 @@ class KeyedTable:
             winners = latest.select(*self.key, *[F.col(f"_latest.{c}").alias(c) for c in self.order])
             return rows.join(winners, self.key + self.order, "left_semi").distinct().select(*rows.columns)
         others = [c for c in rows.columns if c not in self.key and c not in self.order]
+        if not self.order + others:
+            return rows.dropDuplicates(self.key)
         order = [F.col(c).desc_nulls_last() for c in self.order + others]
         first = Window.partitionBy(*self.key).orderBy(*order)
         return rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
@@ -131,20 +152,23 @@ class KeyedTable:
     def _write(self, rows: DataFrame, batch_id: str | None, is_base: bool) -> int:
         version = max((r.version for r in self.log()), default=-1) + 1
         token = "b" + uuid.uuid4().hex
-        if self.schema is not None:
-            columns = self.schema.fieldNames()
-            values = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        else:
-            columns = [c for c in rows.columns if c not in (VERSION, BATCH)]
-            values = [F.col(c) for c in columns]
+        if self.schema is None and self.log():
+            self._schema()
+        if self.schema is None:
+            self.schema = T.StructType([f for f in rows.schema.fields if f.name not in (VERSION, BATCH)])
+        values = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         stamped = rows.select(*values, *([F.col(VERSION)] if is_base and VERSION in rows.columns
                                           else [F.lit(version).cast("bigint").alias(VERSION)]),
                               F.lit(token).alias(BATCH))
-        stamped.write.mode("append").partitionBy(BATCH, *self.partition_by).parquet(self.data_path)
-        entry = (version, token, batch_id, is_base, ",".join(columns),
+        partitions = [BATCH]
+        if self.bucket_by:
+            stamped = self.with_bucket(stamped).hint("rebalance", BUCKET)
+            partitions.append(BUCKET)
+        stamped.write.mode("append").partitionBy(*partitions).parquet(self.data_path)
+        entry = (version, token, batch_id, is_base, self.schema.json(),
                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        names = ["version", "batch", "batch_id", "is_base", "columns", "committed_at"]
+        names = ["version", "batch", "batch_id", "is_base", "schema_json", "committed_at"]
         self._entries = self.log() + [Row(**dict(zip(names, entry)))]
         return version
 

@@ -54,9 +54,9 @@ def test_uncommitted_batch_is_ignored(spark):
     rows = [sale("1", "F01", 1, 1, 1, row_id=1), sale("2", "F01", 1, 1, 1, row_id=2)]
     t.merge(table(spark, "sales_records", rows[:1]), batch_id="a")
     # A batch whose files were written but whose log entry never landed (a crash in between).
-    (table(spark, "sales_records", rows[1:]).withColumn("_version", F.lit(1).cast("bigint"))
-     .withColumn("_batch", F.lit("bunfinished")).write.mode("append")
-     .partitionBy("_batch", "game_id").parquet(f"{path}/data"))
+    unfinished = t.with_bucket(table(spark, "sales_records", rows[1:]).withColumn("_version", F.lit(1).cast("bigint"))
+                               .withColumn("_batch", F.lit("bunfinished")))
+    unfinished.write.mode("append").partitionBy("_batch", "_bucket").parquet(f"{path}/data")
     assert [r.row_id for r in pipelines.sales_line_table(spark, path).read().collect()] == [1]
 
 
