@@ -224,3 +224,13 @@ def test_odata_request_url():
                             top=10, skip=20)
     assert "%24filter=COMPANY_CODE%20eq%20%27O%27%27Neil%27%20and%20SIM_ROUND%20eq%202" in url
     assert "%24top=10" in url and "%24skip=20" in url
+
+
+def test_absent_optional_fields_take_defaults(spark):
+    # Made-up inventory records for the test: one without RESTRICTED, one with it.
+    body = json.dumps({"value": [
+        {"MATERIAL_NUMBER": "F01", "MATERIAL_DESCRIPTION": "d", "STORAGE_LOCATION": "02", "STOCK": 5},
+        {"MATERIAL_NUMBER": "F02", "MATERIAL_DESCRIPTION": "d", "STORAGE_LOCATION": "02", "STOCK": 5,
+         "RESTRICTED": "2"}]})
+    rows = pages.typed_view_rows(_pages(spark, [("Current_Inventory", body)]), "Current_Inventory").collect()
+    assert sorted((r.material_number, r.restricted, r.valid) for r in rows) == [("F01", 0, True), ("F02", 2, True)]
