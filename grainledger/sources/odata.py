@@ -136,9 +136,9 @@ def typed_row(record: dict, schema: StructType, kinds: dict[str, str]) -> tuple:
 
 
 class PagePartition(InputPartition):
-    def __init__(self, skip=None, top=None, first_page=None, last_page=None):
+    def __init__(self, skip=None, top=None, row_groups=()):
         super().__init__(None)
-        self.skip, self.top, self.first_page, self.last_page = skip, top, first_page, last_page
+        self.skip, self.top, self.row_groups = skip, top, list(row_groups)
 
 
 class HttpTransport:
@@ -160,23 +160,38 @@ class HttpTransport:
 
 
 class RecordedTransport:
-    """Replays recorded response bodies of a view, in page_id order."""
+    """Replays response bodies of a view recorded in a Parquet table (page_id, view_name, body).
+
+    Input partitions are the table's row groups that may hold the view (by their view_name statistics), so
+    planning reads only file metadata; each task reads its row group and replays its pages in page_id order.
+    """
 
     def __init__(self, options: dict):
         self.path = options["pages_path"]
 
-    def page_ids(self, view: str) -> list[int]:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-        table = ds.dataset(self.path).to_table(columns=["page_id"], filter=pc.field("view_name") == view)
-        return sorted(table.column("page_id").to_pylist())
-
-    def bodies(self, view: str, first: int, last: int) -> list[str]:
-        import pyarrow.compute as pc
+    def _files(self) -> list[str]:
         import pyarrow.dataset as ds
-        cond = (pc.field("view_name") == view) & (pc.field("page_id") >= first) & (pc.field("page_id") <= last)
-        table = ds.dataset(self.path).to_table(columns=["page_id", "body"], filter=cond)
-        return [b for _, b in sorted(zip(table.column("page_id").to_pylist(), table.column("body").to_pylist()))]
+        return sorted(ds.dataset(self.path, format="parquet").files)
+
+    def row_groups(self, view: str) -> list[tuple[str, int]]:
+        import pyarrow.parquet as pq
+        groups = []
+        for path in self._files():
+            meta = pq.ParquetFile(path).metadata
+            column = meta.schema.to_arrow_schema().get_field_index("view_name")
+            for i in range(meta.num_row_groups):
+                stats = meta.row_group(i).column(column).statistics
+                if stats is not None and stats.has_min_max and not (stats.min <= view <= stats.max):
+                    continue
+                groups.append((path, i))
+        return groups
+
+    def bodies(self, view: str, path: str, row_group: int) -> list[str]:
+        import pyarrow.parquet as pq
+        table = pq.ParquetFile(path).read_row_group(row_group, columns=["page_id", "view_name", "body"])
+        pages = zip(table.column("page_id").to_pylist(), table.column("view_name").to_pylist(),
+                    table.column("body").to_pylist())
+        return [b for _, v, b in sorted(p for p in pages if p[1] == view)]
 
 
 class ODataReader(DataSourceReader):
@@ -201,14 +216,10 @@ class ODataReader(DataSourceReader):
     def partitions(self):
         top = self._top()
         if self.options.get("transport", "http") == "recorded":
-            ids = RecordedTransport(self.options).page_ids(self.view)
-            if not ids:
-                return [PagePartition(first_page=0, last_page=-1)]
-            if top is not None:
-                return [PagePartition(first_page=ids[0], last_page=ids[-1])]
-            per = int(self.options.get("pages_per_partition", 16))
-            return [PagePartition(first_page=ids[i], last_page=ids[min(i + per, len(ids)) - 1])
-                    for i in range(0, len(ids), per)]
+            groups = RecordedTransport(self.options).row_groups(self.view)
+            if top is not None or not groups:
+                return [PagePartition(row_groups=groups)]
+            return [PagePartition(row_groups=[g]) for g in groups]
         page_size = self.options.get("page_size")
         if not page_size:
             return [PagePartition(top=top)]
@@ -232,7 +243,8 @@ class ODataReader(DataSourceReader):
 
     def _records_recorded(self, partition: PagePartition):
         transport = RecordedTransport(self.options)
-        for body in transport.bodies(self.view, partition.first_page, partition.last_page):
+        bodies = (b for path, group in partition.row_groups for b in transport.bodies(self.view, path, group))
+        for body in bodies:
             try:
                 rows = body_rows(body)
             except ValueError:

@@ -234,3 +234,13 @@ def test_absent_optional_fields_take_defaults(spark):
          "RESTRICTED": "2"}]})
     rows = pages.typed_view_rows(_pages(spark, [("Current_Inventory", body)]), "Current_Inventory").collect()
     assert sorted((r.material_number, r.restricted, r.valid) for r in rows) == [("F01", 0, True), ("F02", 2, True)]
+
+
+def test_recorded_odata_scan_returns_every_decoded_record(spark, tables_root):
+    from grainledger.plans.sources import odata_scan
+    root = os.path.join(tables_root, "odd")
+    scanned = odata_scan(spark, root)
+    decoded = pages.sales_rows(read_table(spark, root, "view_pages"))
+    assert scanned.count() == decoded.count()
+    assert sorted(r.row_id for r in scanned.select("row_id").collect() if r.row_id is not None) == sorted(
+        r.row_id for r in decoded.select("row_id").collect() if r.row_id is not None)
