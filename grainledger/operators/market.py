@@ -77,11 +77,6 @@ def market_price_benchmarks(rows: DataFrame, prices: DataFrame) -> DataFrame:
                     round_half_even(F.col("mean"), 2).alias("benchmark_price")))
 
 
-def company_games(lines: DataFrame) -> DataFrame:
-    """The game of each company, from its sales lines."""
-    return lines.select("company_code", "game_id").distinct()
-
-
 def market_share(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> DataFrame:
     """Per company and material of its game's market: market value, own revenue and share % (1 place).
 
