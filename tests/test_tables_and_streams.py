@@ -244,3 +244,14 @@ def test_recorded_odata_scan_returns_every_decoded_record(spark, tables_root):
     assert scanned.count() == decoded.count()
     assert sorted(r.row_id for r in scanned.select("row_id").collect() if r.row_id is not None) == sorted(
         r.row_id for r in decoded.select("row_id").collect() if r.row_id is not None)
+
+
+def test_streamed_reorder_alerts_equal_batch_result(spark, tables_root):
+    landing = _landing(spark, tables_root, 3)
+    work = tempfile.mkdtemp(prefix="alerts-")
+    snapshots = read_table(spark, os.path.join(tables_root, "odd"), "inventory_snapshots")
+    publish = streams.update_reorder_alerts(spark, work, snapshots)
+    streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck").awaitTermination()
+    expected = inventory.reorder_alerts(inventory.current_inventory(snapshots),
+                                        sales.daily_consumption(sales.current_sales_lines(_small_sales(spark, tables_root))))
+    assert _sorted(streams.current_alerts(streams.reorder_alerts_table(spark, work))) == _sorted(expected)
