@@ -82,6 +82,14 @@ class KeyedTable:
     def committed_batches(self) -> set[str]:
         return {r.batch_id for r in self.log() if r.batch_id is not None}
 
+    def live(self, upto: int | None = None) -> list:
+        """Log entries of the committed batches a read sees (since the latest compaction, up to ``upto``)."""
+        return self._live(upto)
+
+    def columns(self) -> list[str]:
+        """The table's data columns."""
+        return self._columns()
+
     def _live(self, upto: int | None = None) -> list:
         entries = [r for r in self.log() if upto is None or r.version <= upto]
         bases = [i for i, r in enumerate(entries) if r.is_base]
