@@ -251,7 +251,8 @@ def test_streamed_reorder_alerts_equal_batch_result(spark, tables_root):
     work = tempfile.mkdtemp(prefix="alerts-")
     snapshots = read_table(spark, os.path.join(tables_root, "odd"), "inventory_snapshots")
     publish = streams.update_reorder_alerts(spark, work, snapshots)
-    streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck").awaitTermination()
+    streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck",
+                                    compact_every=2).awaitTermination()
     expected = inventory.reorder_alerts(inventory.current_inventory(snapshots),
                                         sales.daily_consumption(sales.current_sales_lines(_small_sales(spark, tables_root))))
     assert _sorted(streams.current_alerts(streams.reorder_alerts_table(spark, work))) == _sorted(expected)
