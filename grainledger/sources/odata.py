@@ -11,9 +11,9 @@ Options:
   input partition read on the executors (``order_by`` keeps pages stable); without it, one partition follows
   the service's next links.
 * ``top``: a row cap sent to the service.
-
-Equality filters on columns are pushed to the service as ``$filter`` (string values quoted, quotes doubled)
-when ``spark.sql.python.filterPushdown.enabled`` is set; the recorded transport applies them itself.
+* ``filter_pushdown``: ``true`` when the session sets ``spark.sql.python.filterPushdown.enabled``; equality
+  filters on columns are then pushed to the service as ``$filter`` (string values quoted, quotes doubled),
+  and the recorded transport applies them itself. Otherwise Spark applies every filter after the scan.
 Errors are raised, never turned into empty tables. Columns come from the view's declared record, with
 field names trimmed and lower-cased and numbers accepted as JSON numbers or numeric text.
 """
@@ -24,6 +24,7 @@ import base64
 import json
 import math
 import re
+import sys
 import urllib.parse
 import urllib.request
 
@@ -201,15 +202,6 @@ class ODataReader(DataSourceReader):
         self.view = self.options["view"]
         self.pushed: list[tuple[str, object]] = []
 
-    def pushFilters(self, filters):
-        names = set(self.schema.fieldNames())
-        for f in filters:
-            if isinstance(f, EqualTo) and len(f.attribute) == 1 and f.attribute[0] in names and isinstance(
-                    f.value, (str, int, float)):
-                self.pushed.append((f.attribute[0], f.value))
-            else:
-                yield f
-
     def _top(self):
         return int(self.options["top"]) if self.options.get("top") else None
 
@@ -268,6 +260,20 @@ class ODataReader(DataSourceReader):
             yield row
 
 
+class ODataFilteringReader(ODataReader):
+    """The reader with equality filters pushed to the service; used when the session enables Python data
+    source filter pushdown (``filter_pushdown`` option)."""
+
+    def pushFilters(self, filters):
+        names = set(self.schema.fieldNames())
+        for f in filters:
+            if isinstance(f, EqualTo) and len(f.attribute) == 1 and f.attribute[0] in names and isinstance(
+                    f.value, (str, int, float)):
+                self.pushed.append((f.attribute[0], f.value))
+            else:
+                yield f
+
+
 class ODataDataSource(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -277,9 +283,22 @@ class ODataDataSource(DataSource):
         return view_schema(self.options["view"])
 
     def reader(self, schema: StructType) -> DataSourceReader:
+        if str(self.options.get("filter_pushdown", "false")).lower() == "true":
+            return ODataFilteringReader(self.options, schema)
         return ODataReader(self.options, schema)
 
 
+def filter_pushdown_enabled(spark) -> bool:
+    """Whether the session lets Python data sources take filters (then pass ``filter_pushdown=true``)."""
+    return str(spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")).lower() == "true"
+
+
 def register(spark) -> None:
-    """Make ``spark.read.format("odata")`` available in this session."""
+    """Make ``spark.read.format("odata")`` available in this session.
+
+    The source's classes are shipped to the Python workers by value, so the workers do not need this
+    package installed.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ODataDataSource)

@@ -93,7 +93,7 @@ def _read_all(reader, service, monkeypatch):
 def test_http_paging_by_count(monkeypatch):
     service = FakeService(RECORDS)
     options = {"view": "Sales", "url": "https://erp.example.test/odata", "page_size": "2", "order_by": "ROW_ID"}
-    reader = odata.ODataReader(options, odata.view_schema("Sales"))
+    reader = odata.ODataFilteringReader(options, odata.view_schema("Sales"))
     list(reader.pushFilters([odata.EqualTo(("distribution_channel",), "10")]))
     monkeypatch.setattr(odata.HttpTransport, "get", lambda self, url: service.get(url))
     parts = reader.partitions()

@@ -209,7 +209,7 @@ def test_odata_recorded_scan_and_pushdown(spark):
                              "view_name": [v for v, _ in BODIES], "body": [b for _, b in BODIES]}), path)
     odata.register(spark)
     reader = (spark.read.format("odata").option("transport", "recorded").option("pages_path", path)
-              .option("view", "Sales"))
+              .option("view", "Sales").option("filter_pushdown", True))
     assert reader.load().count() == 2
     filtered = reader.load().where(F.col("area") == "North")
     plan = io.StringIO()
