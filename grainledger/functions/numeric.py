@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optionally a point followed by digits.
-PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Wide enough for any measure the views send, exact for summing.
 PARSED_DECIMAL = "decimal(38,10)"

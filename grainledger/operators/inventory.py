@@ -124,12 +124,12 @@ def forecast_accuracy(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
     keys = ["company_code", "material_number", "sim_round"]
     forecast = (forecast_rows(forecasts).groupBy(*keys)
                 .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("forecast_quantity")))
-    sold_by_material = (lines.where(F.col("material_number").isNotNull()).groupBy(*keys)
-                        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("sold_quantity")))
-    played = lines.select("company_code", "sim_round").distinct()
-    rows = (forecast.join(played, ["company_code", "sim_round"], "left_semi")
-            .join(sold_by_material, keys, "left")
-            .withColumn("sold_quantity", F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")))
+    # One row per played round, with the quantities by material: the lines are read once.
+    sold = F.when(F.col("material_number").isNotNull(), F.struct("material_number", "_sold"))
+    played = (lines.groupBy(*keys).agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("_sold"))
+              .groupBy("company_code", "sim_round").agg(F.map_from_entries(F.collect_list(sold)).alias("_by_material")))
+    rows = forecast.join(played, ["company_code", "sim_round"]).withColumn(
+        "sold_quantity", F.coalesce(F.try_element_at("_by_material", F.col("material_number")), F.lit(0)))
     error = (F.col("sold_quantity") - F.col("forecast_quantity")).cast("bigint")
     return rows.select(*keys, "forecast_quantity", "sold_quantity", error.alias("error"),
                        round_half_even(ratio(F.abs(error), F.col("forecast_quantity")) * 100, 2)

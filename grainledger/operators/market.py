@@ -86,14 +86,15 @@ def market_share(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> DataFr
     resolved = resolve_market_material(rows, prices)
     market = (resolved.groupBy("game_id", "material_number")
               .agg(F.coalesce(F.sum("net_value"), F.lit(0)).cast(MONEY).alias("market_value")))
-    # One aggregate of the lines gives both each company's game and its revenue per material.
+    # One row per company of a game, with its revenue by material: the lines are read once.
     sold = (lines.groupBy("company_code", "game_id", "material_number")
             .agg(F.coalesce(F.sum("net_value"), F.lit(0)).cast(MONEY).alias("own_value")))
-    games = sold.select("company_code", "game_id").distinct()
-    own = sold.where(F.col("material_number").isNotNull()).drop("game_id")
-    joined = (games.join(market, "game_id")
-              .join(own, ["company_code", "material_number"], "left")
-              .withColumn("own_value", F.coalesce(F.col("own_value"), F.lit(0)).cast(MONEY)))
+    revenue = F.when(F.col("material_number").isNotNull(), F.struct("material_number", "own_value"))
+    companies = sold.groupBy("company_code", "game_id").agg(
+        F.map_from_entries(F.collect_list(revenue)).alias("_revenue"))
+    own_value = F.try_element_at("_revenue", F.col("material_number"))
+    joined = companies.join(market, "game_id").withColumn(
+        "own_value", F.coalesce(own_value, F.lit(0)).cast(MONEY))
     share = (F.when((F.col("market_value") == 0) & (F.col("own_value") == 0), F.lit(0.0))
              .otherwise(round_half_even(ratio(F.col("own_value"), F.col("market_value")) * 100, 1)))
     return joined.select("company_code", "material_number", "market_value", "own_value", share.alias("share_pct"))

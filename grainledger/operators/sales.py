@@ -175,16 +175,15 @@ def daily_consumption(lines: DataFrame) -> DataFrame:
     """Per company and material: total quantity, the company's number of distinct game days and daily use.
 
     Days are the distinct sim_step values of the company's lines (rounds ignored), at least 1. Both come from
-    one aggregate per (company, material, step), so the lines are read and shuffled once.
+    one aggregate per (company, material) with its few steps, so the lines are read once.
     """
-    per_step = (lines.where(F.col("material_number").isNotNull())
-                .groupBy("company_code", "material_number", "sim_step")
-                .agg(F.sum("quantity").alias("_qty")))
-    days = (per_step.groupBy("company_code", "sim_step").agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("company_code").agg(F.greatest(F.count(F.lit(1)), F.lit(1)).cast("bigint").alias("days")))
-    totals = (per_step.groupBy("company_code", "material_number")
-              .agg(F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("total_quantity")))
-    return (totals.join(days, "company_code")
+    totals = (lines.where(F.col("material_number").isNotNull())
+              .groupBy("company_code", "material_number")
+              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+                   F.collect_set("sim_step").alias("_steps")))
+    company_steps = F.flatten(F.collect_list("_steps").over(Window.partitionBy("company_code")))
+    days = F.greatest(F.size(F.array_distinct(company_steps)), F.lit(1)).cast("bigint")
+    return (totals.withColumn("days", days)
             .select("company_code", "material_number", "total_quantity", "days",
                     ratio(F.col("total_quantity"), F.col("days")).alias("daily_use")))
 

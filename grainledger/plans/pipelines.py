@@ -1,7 +1,8 @@
 """Jobs that maintain tables: keyed tables merged batch by batch, ingested pages and their quarantine.
 
-Each run writes under a new folder of the cluster's shared checkpoint folder, merges its input and returns
-the resulting table as read back from storage.
+Each run merges its input and returns the resulting table as read back from storage. It writes to ``target``, where a
+run that was stopped is resumed and committed batches are not merged again, or else to a new folder of the
+cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ def price_table(spark: SparkSession, path: str) -> KeyedTable:
                       schema=", ".join(f"{c} {t}" for c, t in _PRICE_TYPES))
 
 
-def current_price_conditions(spark: SparkSession, root: str) -> DataFrame:
+def current_price_conditions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the initial price settings as a keyed table, then upsert every later setting into it."""
     log = read_table(spark, root, "price_conditions").where(F.col("material_number").isNotNull()).select(
         *PRICE_COLUMNS)
-    table = price_table(spark, run_dir(spark, "current_price_conditions"))
+    table = price_table(spark, target or run_dir(spark, "current_price_conditions"))
     initial = (F.col("sim_round") == 1) & (F.col("sim_step") == 1)
     table.merge(log.where(initial), batch_id="initial")
     table.merge(log.where(~initial), batch_id="later")
@@ -49,9 +50,9 @@ def inventory_table(spark: SparkSession, path: str) -> KeyedTable:
                       schema=TABLE_SCHEMAS["inventory_snapshots"])
 
 
-def current_inventory(spark: SparkSession, root: str) -> DataFrame:
+def current_inventory(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the snapshots into the current stock table and return its rows, one per row_id."""
-    table = inventory_table(spark, run_dir(spark, "current_inventory"))
+    table = inventory_table(spark, target or run_dir(spark, "current_inventory"))
     table.merge(read_table(spark, root, "inventory_snapshots"), batch_id="snapshots")
     return current_snapshot_rows(table.read())
 
@@ -63,9 +64,9 @@ def sales_line_table(spark: SparkSession, path: str) -> KeyedTable:
                       bucket_by=("game_id", LINE_BUCKETS))
 
 
-def merge_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+def merge_sales_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the extracted sales rows into the keyed table of current sales lines."""
-    table = sales_line_table(spark, run_dir(spark, "merge_sales_lines"))
+    table = sales_line_table(spark, target or run_dir(spark, "merge_sales_lines"))
     table.merge(read_table(spark, root, "sales_records"), batch_id="sales_records")
     return table.read()
 
@@ -105,8 +106,8 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, target: str, batch_id: s
     return tables
 
 
-def ingest_view_pages(spark: SparkSession, root: str) -> DataFrame:
+def ingest_view_pages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest the raw view pages and return the typed Sales rows, valid and invalid."""
-    tables = ingest_pages(spark, read_table(spark, root, "view_pages"), run_dir(spark, "ingest_view_pages"),
+    tables = ingest_pages(spark, read_table(spark, root, "view_pages"), target or run_dir(spark, "ingest_view_pages"),
                           batch_id="view_pages")
     return tables["Sales"].read()

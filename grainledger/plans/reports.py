@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainledger.operators import finance, inventory, procurement, reports, sales
-from grainledger.session import run_dir
+from grainledger.session import checkpointed, run_dir
 from grainledger.sources.report_sink import write_tables
 from grainledger.sources.tables import read_table
 
@@ -15,7 +15,7 @@ def shared_line_sums(spark: SparkSession, root: str) -> DataFrame:
     """The small per-(company, material, description, area, channel) sums of the current sales lines,
     checkpointed once (a cut in lineage written to the shared checkpoint folder) so several sales tables
     roll up from one read of the sales extract."""
-    return sales.line_sums(sales.current_sales_lines(read_table(spark, root, "sales_records"))).checkpoint()
+    return checkpointed(sales.line_sums(sales.current_sales_lines(read_table(spark, root, "sales_records"))))
 
 
 def performance_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed for: adaptive execution re-plans joins of small aggregates as broadcasts
 # from their measured size, coalesces small shuffles and splits skewed join partitions.
@@ -57,6 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, which cuts its lineage there."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/grainledger/{job}/{uuid.uuid4().hex}"

@@ -67,7 +67,9 @@ class KeyedTable:
         if self._entries is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._entries = sorted(rows, key=lambda r: r.version)
         return list(self._entries)
@@ -132,7 +134,9 @@ class KeyedTable:
         cols = self._columns() + ([VERSION] if with_version else []) + ([BUCKET] if with_bucket else [])
         try:
             rows = self.spark.read.schema(T.StructType(data + parts)).parquet(self.data_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = self.spark.createDataFrame([], T.StructType(fields))
         return rows.where(F.col(BATCH).isin([r.batch for r in entries])).select(*cols)
 

@@ -74,8 +74,8 @@ def request_url(base: str, view: str, filters=(), top=None, skip=None, order_by=
     return path + "?" + urllib.parse.urlencode(params, quote_via=urllib.parse.quote)
 
 
-def body_rows(body: str) -> list[dict]:
-    """The records of one response body: d.results, else d.EntitySets, else value; otherwise none."""
+def body_rows(body: str) -> list[dict] | None:
+    """The records of one response body: d.results, else d.EntitySets, else value; None without such an array."""
     data = json.loads(body)
     rows = None
     if isinstance(data, dict):
@@ -86,7 +86,7 @@ def body_rows(body: str) -> list[dict]:
             rows = d["EntitySets"]
         elif "value" in data:
             rows = data["value"]
-    return [r for r in rows if isinstance(r, dict)] if isinstance(rows, list) else []
+    return [r for r in rows if isinstance(r, dict)] if isinstance(rows, list) else None
 
 
 def next_link(body: str) -> str | None:
@@ -200,7 +200,12 @@ class ODataReader(DataSourceReader):
         self.options = dict(options)
         self.schema = schema
         self.view = self.options["view"]
-        self.pushed: list[tuple[str, object]] = []
+        self.pushed: list[tuple[str, object]] = list(json.loads(self.options.get("filters", "{}")).items())
+        unknown = {name for name, _ in self.pushed} - set(schema.fieldNames())
+        if unknown:
+            raise ValueError(f"{self.view} has no field {', '.join(sorted(unknown))}")
+        if self.options.get("page_size") and not self.options.get("order_by"):
+            raise ValueError("page_size needs order_by: pages of an unordered view may overlap")
 
     def _top(self):
         return int(self.options["top"]) if self.options.get("top") else None
@@ -225,13 +230,27 @@ class ODataReader(DataSourceReader):
 
     def _records_http(self, partition: PagePartition):
         transport = HttpTransport(self.options)
-        url = request_url(self.options["url"], self.view, self.pushed, top=partition.top, skip=partition.skip,
-                          order_by=self.options.get("order_by"))
-        paged = bool(self.options.get("page_size"))
+        received = 0
+
+        def request() -> str:
+            top = None if partition.top is None else partition.top - received
+            return request_url(self.options["url"], self.view, self.pushed, top=top,
+                               skip=(partition.skip or 0) + received, order_by=self.options.get("order_by"))
+
+        url = request()
         while url:
             body = transport.get(url)
-            yield from body_rows(body)
-            url = None if paged else next_link(body)
+            rows = body_rows(body)
+            if rows is None:
+                raise ValueError(f"the service's answer for {self.view} holds no rows array: {body[:200]}")
+            if partition.top is not None:
+                rows = rows[:partition.top - received]
+            yield from rows
+            received += len(rows)
+            if partition.top is not None and received >= partition.top:
+                return
+            # A service may send fewer rows than asked for; a page range ends when it is complete or nothing comes.
+            url = next_link(body) or (request() if rows and self.options.get("page_size") else None)
 
     def _records_recorded(self, partition: PagePartition):
         transport = RecordedTransport(self.options)
@@ -241,7 +260,7 @@ class ODataReader(DataSourceReader):
                 rows = body_rows(body)
             except ValueError:
                 continue
-            yield from rows
+            yield from rows or ()
 
     def read(self, partition: PagePartition):
         kinds = {n: k for n, (k, _) in RECORDS.get(self.view, {}).items()}
@@ -270,6 +289,9 @@ class ODataFilteringReader(ODataReader):
             if isinstance(f, EqualTo) and len(f.attribute) == 1 and f.attribute[0] in names and isinstance(
                     f.value, (str, int, float)):
                 self.pushed.append((f.attribute[0], f.value))
+            elif self._top() is not None:
+                raise ValueError("a cap (top) would cut rows before this filter is applied; pass equality tests in the "
+                                 "filters option, or read without top")
             else:
                 yield f
 

@@ -195,11 +195,11 @@ def test_ingest_quarantines_and_reruns(spark):
     target = tempfile.mkdtemp(prefix="ingest-")
     tables = pipelines.ingest_pages(spark, pg, target)
     again = pipelines.ingest_pages(spark, pg, target)
-    assert again["Sales"].read().count() == tables["Sales"].read().count() == 2
+    assert again["Sales"].read().count() == tables["Sales"].read().count() == 3
     bad = {(r.page_id, r.reason) for r in again["_quarantine_pages"].read().collect()}
     assert bad == {(3, "no_row_array"), (4, "not_json")}
     assert {(r.view_name, r.page_id, r.row_pos) for r in again["_quarantine_rows"].read().collect()} == {
-        ("Sales", 0, 1), ("Market", 2, 0)}
+        ("Sales", 0, 1), ("Sales", 0, 2), ("Market", 2, 0)}
 
 
 def test_odata_recorded_scan_and_pushdown(spark):
