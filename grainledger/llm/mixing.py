@@ -12,13 +12,16 @@ disjoint stretch of every source's stream and is shuffled locally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grainledger.llm.common import WORD_PATTERN, stored, word_count
 
 PARTS = 64  # of each output shard, so that no task holds a whole one
-EVERYTHING = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def everything() -> WindowSpec:
+    """All rows; used over one row per source only."""
+    return Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def source_key(source: Column) -> Column:
@@ -39,7 +42,7 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
     ranked = ranked.withColumn("used", F.coalesce(
         F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     ranked = ranked.withColumn("weights_left", F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing)))
-    level = (F.sum("source_size").over(EVERYTHING) - F.col("used")) / F.col("weights_left")
+    level = (F.sum("source_size").over(everything()) - F.col("used")) / F.col("weights_left")
     ranked = ranked.withColumn("level", level)
     fits = F.when(F.col("level") <= F.col("cap") / F.col("weight"), F.col("level"))
     # The first source that stays below its cap at its own level sets the level of all the rest.
@@ -53,9 +56,9 @@ def split_blocks(quotas: DataFrame, levels: int, blocks_per_shard: int, seed: in
     """Deal the blocks of all sources out to ``2 ** levels`` shards: (rank, cuts), where ``cuts`` holds for each shard the share of
     the source's stream that ends with it. The tree handles a fixed number of blocks, whatever the corpus's size."""
     total = blocks_per_shard * 2**levels
-    share = F.coalesce(F.col("target") / F.sum("target").over(EVERYTHING), F.lit(0.0)) * total
+    share = F.coalesce(F.col("target") / F.sum("target").over(everything()), F.lit(0.0)) * total
     exact = quotas.select("rank", F.floor(share).alias("whole"), (share - F.floor(share)).alias("rest"))
-    missing = total - F.sum("whole").over(EVERYTHING)
+    missing = total - F.sum("whole").over(everything())
     by_rest = Window.orderBy(F.col("rest").desc(), "rank")
     blocks = exact.withColumn("missing", missing).select(
         "rank", (F.col("whole") + (F.row_number().over(by_rest) <= F.col("missing")).cast("int")).alias("blocks"))
