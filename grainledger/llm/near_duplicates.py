@@ -126,21 +126,20 @@ def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
     are tied to its least one, then all smaller ones, until every group is a star."""
     edges = work.table(links.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}_0")
-    seen, turn = None, 0
-    while True:
+    turn = 0
+    # Finished when no vertex is tied to two others, or to one that is itself tied.
+    while not (edges.groupBy("a").count().filter("count > 1").isEmpty()
+               and edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()):
         turn += 1
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = work.table(both.join(least, "a").filter("b > a").select(
+            F.col("b").alias("a"), F.col("m").alias("b")), f"{name}_{turn}_large")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = work.table(large.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select(
             "e.*").filter("a <> b").distinct(), f"{name}_{turn}")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(
-                edges.select("b", "b").distinct())
-        seen = state
+    return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
 def least_equal_tokens(percent: int) -> int:
