@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,21 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.drop()
+        self.release_shuffles()
+
+    def release_shuffles(self) -> None:
+        """Have Spark delete the shuffle files of finished steps, which it does once nothing refers to their plans."""
+        gc.collect()
+        self.spark._jvm.System.gc()
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that no later step reads, or without names the whole folder."""
+        for folder in [f"{self.path}/{name}" for name in names] or [self.path]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{self.path}/{name}")
+        self.release_shuffles()
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")

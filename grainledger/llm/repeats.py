@@ -172,6 +172,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         runs = work.table(anchor_runs(texts), "runs")
         repeated = work.table(runs.join(work.table(
             repeated_groups(runs, "anchor", "whole"), "anchors"), "anchor"), "repeated")
+        work.drop("runs", "anchors")
         mixed = repeated.filter("not alike")
         found = open_contexts(work, texts, mixed)
         partly = mixed.join(found, ["anchor", "whole"]).select("doc_id", "text_key", F.transform("stretches", lambda s: F.struct(
