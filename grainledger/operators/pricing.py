@@ -31,15 +31,16 @@ def active_products(prices: DataFrame) -> DataFrame:
 
 
 def price_adjustments(current: DataFrame, benchmarks: DataFrame, velocity: DataFrame,
-                      stock: DataFrame) -> DataFrame:
+                      stock: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per current price with a market benchmark: gap to market %, velocity, stock and a price action.
 
     The first matching rule wins; the rules use the unrounded gap. Prices and the gap are shown rounded to 2
-    places.
+    places. ``by`` names further key columns that all four inputs have, such as the round they are known at.
     """
-    joined = (current.join(benchmarks, ["game_id", "material_number", "distribution_channel"])
-              .join(velocity, PRICE_KEY, "left")
-              .join(stock, ["company_code", "material_number"], "left"))
+    by = by or []
+    joined = (current.join(benchmarks, ["game_id", "material_number", "distribution_channel", *by])
+              .join(velocity, [*PRICE_KEY, *by], "left")
+              .join(stock, ["company_code", "material_number", *by], "left"))
     own = F.coalesce(F.col("price"), F.lit(0)).cast("double")
     market = F.col("benchmark_price")
     velocity_c = F.coalesce(F.col("velocity"), F.lit(0)).cast("bigint")
@@ -58,7 +59,7 @@ def price_adjustments(current: DataFrame, benchmarks: DataFrame, velocity: DataF
         .when((stock_c > 500) & (velocity_c < 50), rule("DECREASE", market * 0.95, "CLEAR_STOCK"))
         .otherwise(rule("MAINTAIN", own, "ALIGNED")))
     return joined.select(
-        *PRICE_KEY, round_half_even(own, 2).alias("own_price"), market.alias("market_price"),
+        *PRICE_KEY, *by, round_half_even(own, 2).alias("own_price"), market.alias("market_price"),
         round_half_even(gap, 2).alias("gap_pct"), velocity_c.alias("velocity"), stock_c.alias("stock"),
         decision.action.alias("action"), round_half_even(decision.advised, 2).alias("advised_price"),
         decision.reason.alias("reason"))

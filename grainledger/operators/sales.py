@@ -174,16 +174,15 @@ def sales_velocity(lines: DataFrame) -> DataFrame:
 def daily_consumption(lines: DataFrame) -> DataFrame:
     """Per company and material: total quantity, the company's number of distinct game days and daily use.
 
-    Days are the distinct sim_step values of the company's lines (rounds ignored), at least 1. Both come from
+    Days are the distinct sim_step values of all the company's lines (rounds ignored), at least 1. Both come from
     one aggregate per (company, material) with its few steps, so the lines are read once.
     """
-    totals = (lines.where(F.col("material_number").isNotNull())
-              .groupBy("company_code", "material_number")
+    totals = (lines.groupBy("company_code", "material_number")
               .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
                    F.collect_set("sim_step").alias("_steps")))
     company_steps = F.flatten(F.collect_list("_steps").over(Window.partitionBy("company_code")))
     days = F.greatest(F.size(F.array_distinct(company_steps)), F.lit(1)).cast("bigint")
-    return (totals.withColumn("days", days)
+    return (totals.withColumn("days", days).where(F.col("material_number").isNotNull())
             .select("company_code", "material_number", "total_quantity", "days",
                     ratio(F.col("total_quantity"), F.col("days")).alias("daily_use")))
 
@@ -385,7 +384,7 @@ FROM lines WHERE material_number IS NOT NULL AND distribution_channel IS NOT NUL
 DAILY_CONSUMPTION_SQL = f"""
 WITH lines AS ({CURRENT_SALES_LINES_SQL}),
 sold AS (SELECT * FROM lines WHERE material_number IS NOT NULL),
-d AS (SELECT company_code, CAST(greatest(count(DISTINCT sim_step), 1) AS BIGINT) AS days FROM sold GROUP BY ALL),
+d AS (SELECT company_code, CAST(greatest(count(DISTINCT sim_step), 1) AS BIGINT) AS days FROM lines GROUP BY ALL),
 t AS (SELECT company_code, material_number, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM sold GROUP BY ALL)
 SELECT company_code, material_number, total_quantity, days,
        CAST(total_quantity AS DOUBLE) / CAST(days AS DOUBLE) AS daily_use
