@@ -78,14 +78,17 @@ QUARANTINED_ROW_SCHEMA = "view_name string, page_id bigint, row_pos int"
 def ingest_pages(spark: SparkSession, pages: DataFrame, target: str, batch_id: str | None = None) -> dict:
     """Decode pages into one typed keyed table per view, and quarantine unreadable pages and invalid rows.
 
+    Pages of a view without a declared record are quarantined too, as ``undeclared_view``.
     Tables are keyed by (page_id, row_pos), so ingesting the same pages again adds no rows. Each view's
     pages are parsed once; invalid rows are read back from the batch just committed.
     """
     tables = {}
     decoded = page_decoding.with_row_array(pages)
-    bad_pages = decoded.where(~F.col("has_row_array")).select(
+    undeclared = ~F.coalesce(F.col("view_name").isin(*page_decoding.RECORDS), F.lit(False))
+    bad_pages = decoded.where(~F.col("has_row_array") | undeclared).select(
         "page_id", "view_name", "company_code", "http_status",
-        F.when(F.get_json_object("body", "$").isNull(), "not_json").otherwise("no_row_array").alias("reason"))
+        F.when(F.get_json_object("body", "$").isNull(), "not_json").when(~F.col("has_row_array"), "no_row_array")
+        .otherwise("undeclared_view").alias("reason"))
     quarantine = KeyedTable(spark, f"{target}/_quarantine_pages", ["page_id"], [], schema=QUARANTINED_PAGE_SCHEMA)
     quarantine.merge(bad_pages, batch_id)
     tables["_quarantine_pages"] = quarantine

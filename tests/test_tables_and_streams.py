@@ -192,12 +192,14 @@ def test_decode_and_validate_pages(spark):
 
 def test_ingest_quarantines_and_reruns(spark):
     pg = _pages(spark, BODIES)
+    undeclared = pg.where("page_id = 0").withColumn("page_id", F.lit(9).cast("bigint")).withColumn("view_name", F.lit("Notes"))
+    pg = pg.unionByName(undeclared)
     target = tempfile.mkdtemp(prefix="ingest-")
     tables = pipelines.ingest_pages(spark, pg, target)
     again = pipelines.ingest_pages(spark, pg, target)
     assert again["Sales"].read().count() == tables["Sales"].read().count() == 3
     bad = {(r.page_id, r.reason) for r in again["_quarantine_pages"].read().collect()}
-    assert bad == {(3, "no_row_array"), (4, "not_json")}
+    assert bad == {(3, "no_row_array"), (4, "not_json"), (9, "undeclared_view")}
     assert {(r.view_name, r.page_id, r.row_pos) for r in again["_quarantine_rows"].read().collect()} == {
         ("Sales", 0, 1), ("Sales", 0, 2), ("Market", 2, 0)}
 
