@@ -115,7 +115,7 @@ def repeated_groups(rows: DataFrame, key: str, whole: str) -> DataFrame:
 
 
 def open_contexts(work: Workspace, texts: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The repeated stretches (from, to: window numbers) of each distinct run whose anchor also occurs in other surroundings."""
+    """The first and last repeated window (from, to) of each distinct run whose anchor also occurs in other surroundings."""
     contexts = mixed.groupBy("anchor", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "text_key", "first", "windows", "place")).alias("at"))
     wanted = contexts.select("at.doc_id", "at.text_key", F.struct(
@@ -154,7 +154,8 @@ def open_contexts(work: Workspace, texts: DataFrame, mixed: DataFrame) -> DataFr
     found = blocks_found.filter("alike").select("anchor", "whole", "from", "to").union(
         windows.join(again, "key").select("anchor", "whole", "window", "window")).union(
         contexts.filter("times > 1").select("anchor", "whole", F.lit(0), F.col("windows") - 1))
-    return work.table(found.groupBy("anchor", "whole").agg(F.collect_list(F.struct("from", "to")).alias("stretches")), "found")
+    # A run has fewer windows than a window has bytes, so any two of its windows overlap: the first and last repeated ones cover all.
+    return work.table(found.groupBy("anchor", "whole").agg(F.min("from").alias("from"), F.max("to").alias("to")), "found")
 
 
 def joined_by_text(texts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -175,23 +176,24 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         work.drop("runs", "anchors")
         mixed = repeated.filter("not alike")
         found = open_contexts(work, texts, mixed)
-        partly = mixed.join(found, ["anchor", "whole"]).select("doc_id", "text_key", F.transform("stretches", lambda s: F.struct(
-            (F.col("first") + s["from"]).alias("from"), (F.col("first") + s["to"] + LENGTH).alias("to"))).alias("part"))
-        wholly = repeated.filter("alike").select("doc_id", "text_key", F.array(F.struct(
-            F.col("first").alias("from"), (F.col("first") + F.col("windows") + (LENGTH - 1)).alias("to"))).alias("part"))
+        partly = mixed.join(found, ["anchor", "whole"]).select(
+            "doc_id", "text_key", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to") + LENGTH).alias("to"))
+        wholly = repeated.filter("alike").select(
+            "doc_id", "text_key", F.col("first").alias("from"), (F.col("first") + F.col("windows") + (LENGTH - 1)).alias("to"))
         return stored(wholly.union(partly).groupBy("doc_id", "text_key").agg(
-            F.flatten(F.collect_list("part")).alias("stretches")))
+            F.collect_list(F.struct("from", "to")).alias("stretches")))
 
 
-def kept_bytes(data: bytes, stretches: list[dict] | None) -> tuple[bytes, int]:
-    """What is left of ``data``, and the number of runs that were removed."""
-    kept, end, spans = [], 0, 0
-    for begin, stop in sorted((s["from"], s["to"]) for s in stretches or ()):
-        if begin > end or not spans:
-            kept.append(data[end:begin])
-            spans += 1
-        end = max(end, stop)
-    return b"".join([*kept, data[end:]]), spans
+def kept_bytes(data: bytes, stretches: pa.StructArray | None) -> tuple[bytes, int]:
+    """What is left of ``data`` without its ``stretches`` (from, to), and the number of runs that were removed."""
+    if not stretches:
+        return data, 0
+    begin, end = (side.to_numpy() for side in stretches.flatten())
+    order = np.argsort(begin)
+    begin, end = begin[order], np.maximum.accumulate(end[order])
+    apart = np.flatnonzero(begin[1:] > end[:-1])
+    begins, ends = [begin[0], *begin[apart + 1]], [*end[apart], end[-1]]
+    return b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)])), len(begins)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             rows = []
             for text, stretches in zip(batch.column(1), batch.column(2)):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                kept, spans = kept_bytes(data, stretches.as_py())
+                kept, spans = kept_bytes(data, stretches.values)
                 rows.append((kept.decode("utf-8", "ignore") if text.is_valid else None, len(data), len(data) - len(kept), spans,
                              hashlib.sha256(kept).hexdigest()))
             columns = list(zip(*rows)) or [[]] * 5
@@ -231,7 +233,7 @@ def documents_without_repeats(documents: DataFrame) -> DataFrame:
             texts = []
             for text, stretches in zip(batch.column(place), batch.column(len(columns))):
                 old = text.as_py()
-                texts.append(kept_bytes(old.encode(), stretches.as_py())[0].decode("utf-8", "ignore") if old else old)
+                texts.append(kept_bytes(old.encode(), stretches.values)[0].decode("utf-8", "ignore") if old else old)
             arrays = batch.columns[:-1]
             arrays[place] = pa.array(texts, pa.string())
             stays = [bool(new) or not old.as_py() for new, old in zip(texts, batch.column(place))]
