@@ -31,14 +31,15 @@ import urllib.request
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from grainledger.sources.pages import NUMBER, RECORDS, TEXT, WHOLE
+from grainledger.sources.pages import MORE_RECORDS, NUMBER, RECORDS, TEXT, WHOLE
 
 _PLAIN_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+VIEWS = RECORDS | MORE_RECORDS
 _KIND_TYPES = {TEXT: StringType(), WHOLE: LongType(), NUMBER: DoubleType()}
 
 
 def view_schema(view: str) -> StructType:
-    fields = RECORDS.get(view)
+    fields = VIEWS.get(view)
     if not fields:
         return StructType([StructField("record", StringType())])
     return StructType([StructField(n, _KIND_TYPES[k]) for n, (k, _) in fields.items()])
@@ -263,7 +264,7 @@ class ODataReader(DataSourceReader):
             yield from rows or ()
 
     def read(self, partition: PagePartition):
-        kinds = {n: k for n, (k, _) in RECORDS.get(self.view, {}).items()}
+        kinds = {n: k for n, (k, _) in VIEWS.get(self.view, {}).items()}
         recorded = self.options.get("transport", "http") == "recorded"
         records = self._records_recorded(partition) if recorded else self._records_http(partition)
         top = self._top() if recorded else None
