@@ -1,15 +1,18 @@
-"""License scans: passages compared with license notices by the Dice coefficient of their word bigrams.
+"""License scans: word windows compared with license notices by the Dice coefficient of their word bigrams.
 
-Every line, every paragraph and the text as a whole is a passage. Texts are normalised to lower-case words. Two sets of a and b bigrams
-cannot reach the coefficient t unless 2 * min(a, b) >= t * (a + b), so only notices of a fitting size are compared.
+Texts are normalised to lower-case words, so a notice is found wherever it stands: in a line or paragraph of its own, among other
+words, or wrapped over lines. A window can only reach the coefficient t with a notice if it holds t / (2 - t) of the notice's bigrams. Few
+texts hold as many, and only in these are windows compared: all that begin and end with a bigram of the notice.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,56 +46,95 @@ LEAST_DICE = 0.8
 NOT_WORDS = re.compile(r"[^\w\n]+|_+")
 
 
-def bigrams(words: list[str]) -> set[tuple[str, ...]]:
-    """Neighbouring pairs; a single word stands for itself."""
-    return set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set()
+def words_of(text: str) -> list[str]:
+    return NOT_WORDS.sub(" ", text.lower()).split()
+
+
+def last_places(values: np.ndarray) -> np.ndarray:
+    """For each position, the one before it with the same value, or -1."""
+    order = np.argsort(values, kind="stable")
+    again = values[order[1:]] == values[order[:-1]]
+    places = np.full(len(values), -1)
+    places[order[1:][again]] = order[:-1][again]
+    return places
 
 
 class NoticeIndex:
-    """License notices by number of bigrams."""
+    """License notices by their word bigrams. A notice of one word is compared as that word."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = LEAST_DICE):
         self.least = least
-        sets = [(name, bigrams(NOT_WORDS.sub(" ", text.lower()).split())) for name, text in notices]
-        self.notices = sorted(((len(s), name, s) for name, s in sets if s), key=lambda n: n[:2])
-        self.sizes = [n[0] for n in self.notices]
-        self.largest = max(self.sizes, default=0) * (2 - least) / least
-        self.words = frozenset(word for _, _, pairs in self.notices for pair in pairs for word in pair)
-
-    def best(self, words: list[str]) -> tuple[float, str] | None:
-        """The most similar notice that reaches the least coefficient; of equal ones, the first by name."""
-        pairs = bigrams(words)
-        low, high = len(pairs) * self.least / (2 - self.least), len(pairs) * (2 - self.least) / self.least
-        found = None
-        for size, name, notice in self.notices[bisect_left(self.sizes, low - 1e-9): bisect_right(self.sizes, high + 1e-9)]:
-            dice = 2 * len(pairs & notice) / (size + len(pairs))
-            if dice >= self.least and (found is None or (-dice, name) < (-found[0], found[1])):
-                found = dice, name
-        return found
+        texts = [(name, words) for name, text in notices if (words := words_of(text))]
+        self.single = {}
+        for name, words in texts:
+            if len(words) == 1:
+                self.single[words[0]] = min(name, self.single.get(words[0], name))
+        texts = [(name, words) for name, words in texts if len(words) > 1]
+        self.names = [name for name, _ in texts]
+        # Words outside the notices have number 0.
+        self.numbers = {word: i for i, word in enumerate(dict.fromkeys(w for _, words in texts for w in words), 1)}
+        codes = [np.unique(self.pairs([self.numbers[w] for w in words])) for _, words in texts]
+        self.codes = np.unique(np.concatenate(codes)) if codes else np.zeros(0, np.int64)
+        self.member = np.zeros((len(self.codes), len(texts)), bool)  # of each bigram in each notice
+        for i, own in enumerate(codes):
+            self.member[np.searchsorted(self.codes, own), i] = True
+        self.sizes = self.member.sum(axis=0)
+        self.needed = np.ceil(self.sizes * least / (2 - least) - 1e-9)
+        self.longest = [math.floor((len(words) - 1) * (2 - least) / least + 1e-9) for _, words in texts]
+
+    def pairs(self, numbers: list[int] | np.ndarray) -> np.ndarray:
+        """A code for each pair of neighbouring words."""
+        numbers = np.asarray(numbers, np.int64)
+        return numbers[:-1] * (len(self.numbers) + 1) + numbers[1:]
+
+    def windows(self, notice: int, shared: np.ndarray, before: np.ndarray) -> Iterator[tuple[float, int, int]]:
+        """The best window from each start that reaches the least coefficient: its coefficient, first and last bigram.
+
+        ``shared`` tells which bigrams of the text are the notice's, and ``before`` where each bigram last occurred.
+        """
+        longest, size = self.longest[notice], self.sizes[notice]
+        # A bigram counts for the windows that start after its last occurrence.
+        places = np.flatnonzero(shared)
+        change = np.bincount(np.maximum(before[places], places - longest) + 1, minlength=len(shared) + 1)
+        change -= np.bincount(places + 1, minlength=len(shared) + 1)
+        enough = np.cumsum(change)[:-1] >= self.needed[notice]
+        for start in np.flatnonzero(enough & shared).tolist():
+            new = before[start:start + longest] < start
+            dice = 2 * np.cumsum(new & shared[start:start + longest]) / (size + np.cumsum(new))
+            best = int(dice.argmax())
+            if dice[best] >= self.least:
+                yield float(dice[best]), start, start + best
 
     def scan(self, text: str) -> dict[str, tuple[float, int]]:
-        """Per license found in ``text``: its highest coefficient and the number of the line it starts in."""
+        """Per license found in ``text``: its highest coefficient and the number of the line it starts in.
+
+        Where windows of several licenses overlap, the most similar one counts; of equal ones, the first by name.
+        """
+        plain = NOT_WORDS.sub(" ", text.lower())
+        words = plain.split()
+        hits = [(-1.0, self.single[w], i, i + 1) for i, w in enumerate(words) if w in self.single] if self.single else []
+        codes = self.pairs(np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words)))
+        if len(codes) and len(self.codes):
+            row = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            known = self.codes[row] == codes
+            likely = np.flatnonzero(self.member[np.unique(row[known])].sum(axis=0) >= self.needed)
+            if len(likely):
+                number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+                ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+                before = last_places(ids[:-1] * len(number) + ids[1:])
+                for notice in likely.tolist():
+                    hits += [(-dice, self.names[notice], start, last + 2)
+                             for dice, start, last in self.windows(notice, known & self.member[row, notice], before)]
+        if not hits:
+            return {}
         found: dict[str, tuple[float, int]] = {}
-
-        def look(words: list[str], line: int) -> None:
-            # A passage with too few of the notices' words cannot match, and most have none beyond "of" and "the".
-            if words and (hit := self.best(words)) and hit[0] > found.get(hit[1], (0.0, 0))[0]:
-                found[hit[1]] = hit[0], line
-
-        lines = [line.split() for line in NOT_WORDS.sub(" ", text.lower()).split("\n")]
-        begun, paragraph = 0, []
-        for i, words in enumerate([*lines, []]):
-            if words:
-                paragraph.append(words)
-                # Repeated bigrams may shrink a passage, so its number of words says nothing before its set is known.
-                if not self.words.isdisjoint(words):
-                    look(words, i)
-                continue
-            if len(paragraph) > 1:
-                look([w for line in paragraph for w in line], begun)
-            begun, paragraph = i + 1, []
-        if sum(map(bool, lines)) > 1 and not all(lines):
-            look([w for line in lines for w in line], 0)
+        owners, owner = np.zeros(len(words), np.int64), {}
+        line_ends = np.cumsum([len(line.split()) for line in plain.split("\n")])
+        for dice, name, start, stop in sorted(hits):
+            own, held = owner.setdefault(name, len(owner) + 1), owners[start:stop]
+            if ((held == 0) | (held == own)).all():
+                owners[start:stop] = own
+                found.setdefault(name, (-dice, int(np.searchsorted(line_ends, start, "right"))))
         return found
 
 

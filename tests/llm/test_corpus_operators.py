@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -112,6 +113,16 @@ def test_license_notices_are_found():
     assert index.scan("Under the bridge of the license office.\n\n") == {} == index.scan("")
 
 
+def test_license_notices_are_found_among_other_words():
+    index = license_scan.NoticeIndex()
+    # The copyright line is made up for the test.
+    assert index.scan("Copyright (c) 2020 Jane Doe. Released under the MIT License.") == {"MIT": (1.0, 0)}
+    header = next(text for name, text in license_scan.NOTICES if name == "GPL-3.0" and "redistribute" in text)
+    wrapped = textwrap.fill(header, 60, initial_indent=" * ", subsequent_indent=" * ")
+    assert set(index.scan(f"int x;\n/*\n{wrapped}\n */\nint main(void) {{ return x; }}\n// Licensed under CC BY 4.0.")) == {
+        "GPL-3.0", "CC-BY-4.0"}
+
+
 def brute_force_removal(texts: dict[int, bytes]) -> dict[int, tuple]:
     seen = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
     found = {}
