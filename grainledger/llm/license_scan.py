@@ -1,4 +1,4 @@
-"""License scans: word windows compared with license notices by the Dice coefficient of their word bigrams.
+"""License scans: word windows compared with license notices and full license texts by the Dice coefficient of their word bigrams.
 
 Texts are normalised to lower-case words, so a notice is found wherever it stands: in a line or paragraph of its own, among other
 words, or wrapped over lines. A window can only reach the coefficient t with a notice if it holds t / (2 - t) of the notice's bigrams. Few
@@ -8,8 +8,10 @@ texts hold as many, and only in these are windows compared: all that begin and e
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -33,19 +35,61 @@ NOTICES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-1.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 1, or (at your option) any later "
+                "version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("ISC", "Licensed under the ISC License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
+# Licenses whose full texts lie in license_texts: for the GNU and Apache licenses the terms without the guide to applying them.
+FULL_TEXTS = ("0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "GPL-1.0", "GPL-2.0",
+              "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib")
 LEAST_DICE = 0.8
 
 NOT_WORDS = re.compile(r"[^\w\n]+|_+")
 
 
+@cache
+def known_notices() -> tuple[tuple[str, str], ...]:
+    """The short notices and the full license texts: (license, text)."""
+    return NOTICES + tuple(
+        (name, pkgutil.get_data("grainledger.llm", f"license_texts/{name}.txt").decode()) for name in FULL_TEXTS)
+
+
 def words_of(text: str) -> list[str]:
     return NOT_WORDS.sub(" ", text.lower()).split()
 
@@ -62,9 +106,9 @@ def last_places(values: np.ndarray) -> np.ndarray:
 class NoticeIndex:
     """License notices by their word bigrams. A notice of one word is compared as that word."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = LEAST_DICE):
+    def __init__(self, notices: tuple[tuple[str, str], ...] | None = None, least: float = LEAST_DICE):
         self.least = least
-        texts = [(name, words) for name, text in notices if (words := words_of(text))]
+        texts = [(name, words) for name, text in (known_notices() if notices is None else notices) if (words := words_of(text))]
         self.single = {}
         for name, words in texts:
             if len(words) == 1:
@@ -138,12 +182,13 @@ class NoticeIndex:
         return found
 
 
-def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
+def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] | None = None,
                   least: float = LEAST_DICE) -> DataFrame:
     """The licenses named in every row of ``documents`` (doc_id, text).
 
     Returns doc_id, license (the most similar, null if there is none), dice, line (where it starts, from 0) and
-    licenses (all that were found, sorted). Null and empty texts have none. Whole texts count.
+    licenses (all that were found, sorted). Null and empty texts have none. Whole texts count. Without ``notices``, the
+    common licenses are looked for, by their usual notices and full texts.
     """
     index = NoticeIndex(notices, least)
 

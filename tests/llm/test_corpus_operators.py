@@ -113,14 +113,21 @@ def test_license_notices_are_found():
     assert index.scan("Under the bridge of the license office.\n\n") == {} == index.scan("")
 
 
+def test_every_license_notice_and_text_gets_its_own_name():
+    index = license_scan.NoticeIndex()
+    for name, text in license_scan.known_notices():
+        assert set(index.scan(text)) == {name}, text[:200]
+        assert {n: line for n, (_, line) in index.scan(f"Some words.\n\n{text} import sys").items()} == {name: 2}, text[:200]
+
+
 def test_license_notices_are_found_among_other_words():
     index = license_scan.NoticeIndex()
     # The copyright line is made up for the test.
     assert index.scan("Copyright (c) 2020 Jane Doe. Released under the MIT License.") == {"MIT": (1.0, 0)}
-    header = next(text for name, text in license_scan.NOTICES if name == "GPL-3.0" and "redistribute" in text)
+    header = next(text for name, text in license_scan.NOTICES if name == "LGPL-2.1" and "redistribute" in text)
     wrapped = textwrap.fill(header, 60, initial_indent=" * ", subsequent_indent=" * ")
     assert set(index.scan(f"int x;\n/*\n{wrapped}\n */\nint main(void) {{ return x; }}\n// Licensed under CC BY 4.0.")) == {
-        "GPL-3.0", "CC-BY-4.0"}
+        "LGPL-2.1", "CC-BY-4.0"}
 
 
 def brute_force_removal(texts: dict[int, bytes]) -> dict[int, tuple]:
