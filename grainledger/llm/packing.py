@@ -8,6 +8,7 @@ longest fitting rest first. Finished sequences are dealt to steps so that all st
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -27,6 +28,7 @@ WINDOW = 2048
 TIERS = (256, 512, 1024, 2048)
 END_OF_DOCUMENT = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens
 RESTS_PER_GROUP = 8_000
 CACHED_CHUNKS = 400_000
 
@@ -56,10 +58,15 @@ class ChunkTokenizer:
 
     The split pattern starts a new piece at every space that follows or precedes other characters than white space, so a text can be
     cut there and its parts encoded apart. Most parts recur, which makes this several times faster than encoding whole texts.
+    Added tokens, such as end marks written out in a text, are cut out first and have ids of their own.
     """
 
-    def __init__(self, ranks_path: str, cached_chunks: int = CACHED_CHUNKS):
-        with open(ranks_path, "rb") as lines:
+    def __init__(self, folder: str, cached_chunks: int = CACHED_CHUNKS):
+        with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
+        with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.cached_chunks = cached_chunks
@@ -67,6 +74,12 @@ class ChunkTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if not any(token in text for token in self.added):
+            return self.encode_plain(text)
+        return b"".join(self.added.get(part) or self.encode_plain(part) for part in self.added_pattern.split(text))
+
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if WIDE_GAP.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         if len(self.known) > self.cached_chunks:
@@ -85,10 +98,10 @@ def document_pieces(documents: DataFrame, folder: str | None = None, window: int
 
     A document's ids are those of its text (none if it is null or empty) and an end mark. All pieces but the last fill a window.
     """
-    path = os.path.join(tokenizer_folder(folder), RANKS_FILE)
+    folder = tokenizer_folder(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(path)
+        tokenizer = ChunkTokenizer(folder)
         end = np.array([END_OF_DOCUMENT], np.uint32).tobytes()
         for batch in batches:
             rows = []

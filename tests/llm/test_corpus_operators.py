@@ -188,8 +188,8 @@ def test_chunked_tokenizer_equals_the_whole_text_tokenizer():
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    chunked = packing.ChunkTokenizer(os.path.join(folder, packing.RANKS_FILE))
+    chunked = packing.ChunkTokenizer(folder)
+    assert np.frombuffer(chunked.encode("one<|endoftext|> two"), "<u4").tolist().count(50256) == 1
     pieces = [" ", "  ", "\n", "\t", " \n ", "\x1c", " ", "'s", "don't", "word", "Ünïcode", "12", "!?", "<|endoftext|>", "日本", "é"]
     for _ in range(3000):
         text = "".join(random.choices(pieces, k=random.randint(0, 9)))
