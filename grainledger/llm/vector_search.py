@@ -106,7 +106,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``: query_id, rank, vec_id, score.
 
     Both have vec_id (long) and v (array of whole numbers). A query is never its own result; ties go to the smaller vec_id, and
-    repeated rows are candidates each. Rows with a null vector or component take no part; shorter vectors are
+    repeated rows are candidates each. Repeated queries are answered each, with ``k`` rows of their own. Rows with a null vector or component take no part; shorter vectors are
     filled up with zeros. Scores are exact below 2**53. Each block of queries meets each shard once.
     """
     clean = lambda df: df.filter("v is not null and not exists(v, x -> x is null)").select("vec_id", "v")
@@ -140,7 +140,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
 
         def result() -> pd.DataFrame:
             row, place = np.nonzero(np.isfinite(best.scores))
-            return pd.DataFrame({"query_id": best.ids[row], "vec_id": best.found[row, place],
+            return pd.DataFrame({"block": key[0], "place": row, "query_id": best.ids[row], "vec_id": best.found[row, place],
                                  "score": best.scores[row, place].astype(np.int64)})
 
         for frame in frames:
@@ -155,7 +155,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
             yield result()
 
     found = meetings.repartition("block", "lane").sortWithinPartitions("block", "lane", "part").mapInPandas(
-        search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        search, "block long, place long, query_id long, vec_id long, score long")
+    # Queries may share an id, but each has a place of its own in its block.
+    order = Window.partitionBy("block", "place").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -171,6 +171,14 @@ def test_top_k_is_exact_with_ties(spark):
     assert not got
 
 
+def test_repeated_queries_get_full_lists(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(100)], "vec_id long, v array<long>")
+    queries = vectors.filter("vec_id in (3, 50)")
+    result = vector_search.top_k(vectors, queries.union(queries).union(queries), k=5, shard_rows=16, lane_shards=2)
+    assert Counter((r.query_id, r["rank"], r.vec_id) for r in result.collect()) == {
+        (q, n + 1, 99 - n): 3 for q in (3, 50) for n in range(5)}
+
+
 def test_near_duplicate_groups_match_brute_force(documents):
     sets = {d[0]: {tuple(w) for w in zip(*[(d[1] or "").encode().lower().split()[i:] for i in range(3)])} or (
         {tuple((d[1] or "").encode().lower().split())} - {()}) for d in DOCUMENTS}
