@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from grainledger.llm.common import WORD_PATTERN, stored, word_count
+from grainledger.llm.common import stored, word_count
 
 PARTS = 64  # of each output shard, so that no task holds a whole one
 
@@ -117,17 +117,12 @@ def mix_sources(documents: DataFrame, max_repeats: int = 3, levels: int = 6, blo
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself: the rows of ``documents``, each as often as it is taken, with the text of a partly
-    taken copy cut after its last taken word. Rows are dealt to parts of their output shards and shuffled within them. Rows
+    """The mixed corpus itself: the rows of ``documents``, each as often as it is taken. Texts stay whole, also
+    that of a partly taken copy, so a source exceeds its target by less than one document. Rows are dealt to parts of their output shards and shuffled within them. Rows
     that share a doc_id are each taken as often as one of them."""
     taken = mix_sources(documents, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"),
-        F.posexplode("shards").alias("__copy", "__shard")).dropDuplicates(["__id", "__copy"])
-    left = F.least(F.col("__size"), F.col("__taken") - F.col("__copy") * F.col("__size"))
-    words = F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})"), F.lit(1))
-    text = F.when(left < F.col("__size"), F.array_join(F.slice(words, F.lit(1), left.cast("int")), " ")).otherwise(
-        F.col("text"))
-    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("text", text)
+        F.col("doc_id").alias("__id"), F.posexplode("shards").alias("__copy", "__shard")).dropDuplicates(["__id", "__copy"])
+    rows = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
     order = F.xxhash64("doc_id", "__copy")
     return rows.repartition("__shard", F.pmod(order, F.lit(PARTS))).sortWithinPartitions("__shard", order).select(
         *documents.columns)

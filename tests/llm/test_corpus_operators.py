@@ -88,8 +88,13 @@ def test_mixed_documents_repeat_whole_rows(documents):
     plan = {r.doc_id: r for r in mixing.mix_sources(documents).collect()}
     found = Counter()
     for row in mixing.mixed_documents(documents).collect():
-        found[row.doc_id] += len(row.text.encode().split())
-    assert found == Counter({i: r.taken for i, r in plan.items() if r.taken})
+        assert row.text == DOCUMENTS[row.doc_id][1]
+        found[row.doc_id] += 1
+    assert found == Counter({i: len(r.shards) for i, r in plan.items() if r.taken})
+    for source in ("a", "b", None):
+        ids = [d[0] for d in DOCUMENTS if d[3] == source]
+        over = sum(found[i] * plan[i].size - plan[i].taken for i in ids)
+        assert 0 <= over < max(plan[i].size for i in ids)
 
 
 def test_quality_counts():
