@@ -21,6 +21,7 @@ from grainledger.llm.common import stored
 BUCKETS = 65_536
 TRUSTED_DOCUMENTS = 4_000  # the trusted distribution is learned from at most this many documents
 CALIBRATION_DOCUMENTS = 1_000  # and the threshold from at most this many others
+LOW_SHARE = 0.05  # of the calibration documents, which may be labelled wrongly without moving the threshold far
 LEAST_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 
@@ -83,8 +84,8 @@ def fit(documents: DataFrame, trusted_ids: DataFrame, trusted_documents: int = T
     """Learn both distributions from ``documents`` (doc_id, text): the corpus's from every row, the trusted one from up to
     ``trusted_documents`` of the rows whose doc_id is in ``trusted_ids``, chosen by hash.
 
-    The threshold lies below the scores of up to ``calibration_documents`` other trusted rows: half as far below the lowest
-    as that is below their median. Without trusted rows all ratios and the threshold are 0.
+    The threshold comes from the scores of up to ``calibration_documents`` other trusted rows: it lies twice as far below their
+    5 % quantile as that is below their median, so that single junk texts among them do not pull it down. Without trusted rows all ratios and the threshold are 0.
     """
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = trusted_ids.filter("doc_id is not null").select("doc_id").distinct().orderBy(*by_hash).limit(
@@ -120,9 +121,9 @@ def fit(documents: DataFrame, trusted_ids: DataFrame, trusted_documents: int = T
     trusted = (counts[1] + weight * corpus) / (counts[1].sum() + weight)
     model = QualityModel(np.log(trusted / corpus).astype(np.float32), 0.0)
     calibration = documents.select("doc_id", "text").join(F.broadcast(roles.filter("role = 2")), "doc_id", "left_semi")
-    lowest, median = apply_rules(calibration, model).filter("not base_failed").agg(
-        F.min("score"), F.median("score")).first()
-    model.least_score = lowest - (median - lowest) / 2 if lowest is not None else 0.0
+    low, median = apply_rules(calibration, model).filter("not base_failed").agg(
+        F.percentile("score", F.lit(LOW_SHARE)), F.median("score")).first()
+    model.least_score = low - 2 * (median - low) if low is not None else 0.0
     return model
 
 

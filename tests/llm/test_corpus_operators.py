@@ -112,6 +112,16 @@ def test_quality_separates_symbols_from_prose(spark):
     assert not kept & {b[0] for b in bad} and len(kept) >= 145
 
 
+def test_wrong_labels_do_not_lower_the_quality_threshold(spark):
+    # Made-up junk; three of its texts are labelled good by mistake.
+    good = [(i, prose(120), "g") for i in range(300)]
+    bad = [(1000 + i, " ".join(w + "%%#" for w in prose(120).split()), "b") for i in range(60)]
+    rows = spark.createDataFrame(good + bad, "doc_id long, text string, kind string")
+    model = quality.fit(rows, rows.filter("kind = 'g' or doc_id < 1003"), trusted_documents=150, calibration_documents=150)
+    kept = {r.doc_id for r in quality.apply_rules(rows, model).filter("kept").collect()}
+    assert not kept & {b[0] for b in bad[3:]} and len(kept) >= 295
+
+
 def test_license_notices_are_found():
     index = license_scan.NoticeIndex()
     assert index.scan("Some words here.\nlicensed under the APACHE license -- version 2.0\nmore") == {"Apache-2.0": (1.0, 1)}
