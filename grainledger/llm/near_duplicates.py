@@ -3,8 +3,8 @@
 A document is the set of its word shingles; documents whose Jaccard similarity reaches a percentage are linked, and
 linked documents form groups. Independent trees branch the documents by minwise tokens: at each level a document follows the token of its
 set with the least hash, so similar documents tend to stay together. Nodes with few documents are compared
-exhaustively, larger ones branch on. Sixteen trees of depth three miss a pair at 85 % similarity once in some million times, and one
-at 80 % once in a hundred thousand.
+exhaustively, larger ones branch on. The lower the percentage, the more trees it takes to find nearly every pair: sixteen of depth three
+miss one at 85 % similarity once in some million times, and one at 80 % once in a hundred thousand.
 
 Equal sets are joined first and go through the trees as one. Within small nodes the minwise tokens tell which documents may be similar;
 these form clusters, and every link in a cluster is confirmed on the full sets. Very large clusters are compared in chunks
@@ -13,6 +13,7 @@ that share some pivots; what these leave apart then meets the whole cluster, chu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +26,31 @@ from pyspark.sql import functions as F
 from grainledger.llm.common import Workspace, stored
 from grainledger.llm.repeats import joined_by_text
 
-TREES = 16
+LEAST_TREES = 16
+MISSED_PAIRS = 3e-5  # at most this share of the pairs at exactly the percentage asked for, also where nodes branch on
+LEAST_PERCENT = 30  # already takes 752 trees
 DEPTH = 3
 MORE_LEVELS = 1  # by which nodes with too many documents branch on
 SMALL = 64  # documents compared with each other in one go
 PIVOTS = 16
 REST_CHUNK = 256  # documents in each of two chunks that are compared later
 
-TOKEN_HASHES = np.random.default_rng(11).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_FACTORS = np.random.default_rng(12).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def trees_for(percent: int) -> int:
+    """How many trees find all but ``MISSED_PAIRS`` of the pairs at ``percent`` similarity."""
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
+    share = percent / 100
+    together = share**DEPTH * (1 - (1 - share)**2)**MORE_LEVELS
+    return max(LEAST_TREES, math.ceil(math.log(MISSED_PAIRS) / math.log(1 - together))) if percent < 100 else LEAST_TREES
+
+
+def token_hashes(trees: int) -> np.ndarray:
+    return np.random.default_rng(11).integers(0, 2**63, trees * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def shingle_set(text: str | None, words_each: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of ``text``: runs of ``words_each`` words, lower-case in A-Z, or all
     words as one if there are fewer."""
@@ -52,16 +67,17 @@ def shingle_set(text: str | None, words_each: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
+def minwise_tokens(shingles: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each token hash, the least 31-bit value over the set."""
-    least = np.full(len(TOKEN_HASHES), 2**31 - 1, np.uint64)
+    least = np.full(len(hashes), 2**31 - 1, np.uint64)
     for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, ((shingles[i:i + 4096, None] * TOKEN_HASHES) >> np.uint64(33)).min(axis=0))
+        least = np.minimum(least, ((shingles[i:i + 4096, None] * hashes) >> np.uint64(33)).min(axis=0))
     return least.astype(np.int32)
 
 
-def signatures(texts: DataFrame, words_each: int) -> DataFrame:
+def signatures(texts: DataFrame, words_each: int, trees: int) -> DataFrame:
     """doc_id, text_key, n_shingles, vertex (hash of the set) and tokens for ``texts`` (doc_id, text_key, text)."""
+    hashes = token_hashes(trees)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +86,7 @@ def signatures(texts: DataFrame, words_each: int) -> DataFrame:
                 shingles = shingle_set(text.as_py(), words_each)
                 sizes.append(len(shingles))
                 vertices.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
-                tokens.append(minwise_tokens(shingles))
+                tokens.append(minwise_tokens(shingles, hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                  pa.array(np.array(vertices, np.uint64).view(np.int64)), pa.array(tokens, pa.list_(pa.int32()))],
@@ -144,8 +160,8 @@ def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
 
 def least_equal_tokens(percent: int) -> int:
     """How many tokens documents of ``percent`` similarity have in common but for once in some ten million times."""
-    share = percent / 100
-    return int(len(TOKEN_HASHES) * share - 5.5 * (len(TOKEN_HASHES) * share * (1 - share)) ** 0.5)
+    share, count = percent / 100, trees_for(percent) * DEPTH
+    return int(count * share - 5.5 * (count * share * (1 - share)) ** 0.5)
 
 
 def likely_links(leaves: DataFrame, vertices: DataFrame, percent: int) -> DataFrame:
@@ -171,9 +187,10 @@ def likely_links(leaves: DataFrame, vertices: DataFrame, percent: int) -> DataFr
 
 def candidate_links(work: Workspace, vertices: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents of ``vertices`` (vertex, tokens) that may be similar, found by the trees."""
-    token = lambda i: F.element_at("tokens", i % (TREES * DEPTH) + 1)
+    trees = trees_for(percent)
+    token = lambda i: F.element_at("tokens", i % (trees * DEPTH) + 1)
     paths = F.array(*[F.struct(F.lit(t).alias("tree"), F.xxhash64(
-        F.lit(t), *[token(DEPTH * t + i) for i in range(DEPTH)]).alias("node")) for t in range(TREES)])
+        F.lit(t), *[token(DEPTH * t + i) for i in range(DEPTH)]).alias("node")) for t in range(trees)])
     level = vertices.select("vertex", F.inline(paths))
     leaves = []
     for more in range(MORE_LEVELS + 1):
@@ -189,7 +206,7 @@ def candidate_links(work: Workspace, vertices: DataFrame, percent: int) -> DataF
             break
         # Two branches each: a similar pair that parts in one usually stays together in the other.
         next_token = lambda branch: F.element_at("tokens", F.pmod(
-            F.col("tree") * DEPTH + DEPTH + 2 * more + branch, F.lit(TREES * DEPTH)).cast("int") + 1)
+            F.col("tree") * DEPTH + DEPTH + 2 * more + branch, F.lit(trees * DEPTH)).cast("int") + 1)
         level = level.join(vertices, "vertex").select(
             "vertex", "tree", F.explode(F.array(*[F.xxhash64("node", F.lit(b), next_token(b)) for b in range(2)])).alias("node"))
     found = leaves[0]
@@ -235,11 +252,11 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     """The near-duplicate group of every row of ``documents`` (doc_id, text).
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept (whether it is the row's own). Null texts and
-    texts without words have no shingles and are linked with nothing. Rows with one doc_id are judged each by its text.
+    texts without words have no shingles and are linked with nothing. ``percent`` is 30 at least. Rows with one doc_id are judged each by its text.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     with Workspace(documents.sparkSession, "near_duplicates") as work:
-        signed = work.table(signatures(texts, words_each), "signatures")
+        signed = work.table(signatures(texts, words_each, trees_for(percent)), "signatures")
         vertices = work.table(signed.filter("n_shingles > 0").groupBy("vertex").agg(
             F.min(F.struct("doc_id", "text_key")).alias("at"), F.first("tokens").alias("tokens")), "vertices")
         clusters = components(work, candidate_links(work, vertices.select("vertex", "tokens"), percent), "candidates")

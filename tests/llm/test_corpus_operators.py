@@ -207,6 +207,14 @@ def test_near_duplicate_groups_match_brute_force(documents):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_pairs_of_low_similarity_are_linked(spark):
+    # Made-up texts: each pair has 20 of 40 words in common.
+    words = lambda pair, numbers: " ".join(f"w{pair}x{n}" for n in numbers)
+    rows = [(2 * p + side, words(p, [*range(20), *range(20 + 10 * side, 30 + 10 * side)])) for p in range(150) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_chunked_tokenizer_equals_the_whole_text_tokenizer():
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
