@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainledger.llm import (
-    chat, language, license_scan, mixing, near_duplicates, packing, quality, repeats, sharding, vector_search)
+    chat, common_lines, filter_audit, language, license_scan, mixing, near_duplicates, packing, quality, repeats, resampling, sharding,
+    vector_search)
 
 SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
 QUERY_SHARE = 20  # every row whose id is divisible by this is a query
@@ -73,3 +74,20 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit(documents.filter(~held_out))
     return language.identify(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more share."""
+    kept = common_lines.drop_common_lines(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source of the documents, in every order of the filters."""
+    return filter_audit.audit(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of all documents that resembles the benchmark's texts most, drawn by importance, with the scores of all others."""
+    drawn = resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
