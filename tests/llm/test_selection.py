@@ -162,8 +162,6 @@ def test_empty_tables(spark, documents, labels):
 def test_registered_jobs_equal_their_sql(spark, tables_root, tables):
     root = os.path.join(tables_root, tables)
     con = duck(root)
-    for name in ("documents", "labels"):
-        con.execute(f"CREATE VIEW {name} AS FROM '{root}/{name}.parquet'")
     assert_same_rows(queries.drop_common_lines(spark, root), con, common_lines.TEXTS_WITHOUT_COMMON_LINES_SQL)
     assert_same_rows(queries.audit_filters(spark, root), con, filter_audit.FILTER_AUDIT_SQL)
 
