@@ -1,8 +1,7 @@
 """Stock: the current inventory snapshot and the measures, alerts and projections built on it.
 
-A company's current snapshot is its inventory rows at its greatest (sim_round, sim_step). The per-company
-maxima are a small aggregate joined back to the rows (adaptive execution broadcasts it when it is small),
-so no task has to hold a whole company.
+A company's current snapshot is its inventory rows at its greatest (sim_round, sim_step). They are found by rank: Spark applies the rank filter in
+every task before rows are exchanged, so the table is read once and older snapshots never leave their tasks.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ LAST_ROUND = 8
 
 def current_inventory(snapshots: DataFrame) -> DataFrame:
     """Each company's rows at its latest snapshot time, one row per row_id (copies share a row_id)."""
-    latest = (snapshots.groupBy("company_code")
-              .agg(F.max(F.struct("sim_round", "sim_step")).alias("_t"))
-              .select("company_code", F.col("_t.sim_round").alias("sim_round"),
-                      F.col("_t.sim_step").alias("sim_step")))
-    return (snapshots.join(latest, ["company_code", "sim_round", "sim_step"], "left_semi")
+    newest = Window.partitionBy("company_code").orderBy(F.desc("sim_round"), F.desc("sim_step"))
+    return (snapshots.withColumn("_age", F.rank().over(newest)).where(F.col("_age") == 1)
             .dropDuplicates(["row_id"]).select(*snapshots.columns))
 
 
@@ -80,23 +76,31 @@ def stockouts(current: DataFrame) -> DataFrame:
                                                      "storage_location")
 
 
-def reorder_alerts(current: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per company and sold material in stock: days of cover and urgency (CRITICAL ≤ 3, HIGH ≤ 7, MEDIUM ≤ 14,
-    else LOW), from the current row with the greatest row_id."""
-    last_row = (current.groupBy("company_code", "material_number")
-                .agg(F.max_by(F.struct("stock", "restricted"), "row_id").alias("_r")))
-    available = (F.coalesce(F.col("_r.stock"), F.lit(0)) - F.coalesce(F.col("_r.restricted"), F.lit(0))).cast(
-        "bigint")
-    joined = last_row.join(daily, ["company_code", "material_number"]).withColumn("available", available)
+def last_stock_row(current: DataFrame) -> DataFrame:
+    """Per company and material, ``stock_row`` (stock, restricted) of the current row with the greatest row_id."""
+    return (current.groupBy("company_code", "material_number")
+            .agg(F.max_by(F.struct("stock", "restricted"), "row_id").alias("stock_row")))
+
+
+def stock_cover(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, material, available stock, daily use, days of cover and urgency (CRITICAL ≤ 3, HIGH ≤ 7, MEDIUM ≤ 14, else LOW) for ``rows`` with
+    stock_row and daily_use; without a stock row, available is NULL."""
+    available = F.when(F.col("stock_row").isNotNull(), F.coalesce(F.col("stock_row.stock"), F.lit(0)) - F.coalesce(
+        F.col("stock_row.restricted"), F.lit(0))).cast("bigint")
     days = F.when(F.col("daily_use") > 0, ratio(F.col("available"), F.col("daily_use"))).otherwise(F.lit(999.0))
     urgency = (F.when(F.col("_days") <= 3, "CRITICAL").when(F.col("_days") <= 7, "HIGH")
                .when(F.col("_days") <= 14, "MEDIUM").otherwise("LOW"))
-    return (joined.withColumn("_days", days)
-            .select("company_code", "material_number", "available",
+    return (rows.withColumn("available", available).withColumn("_days", days)
+            .select(*keys, "material_number", "available",
                     round_half_even(F.col("daily_use"), 1).alias("daily_use"),
                     round_half_even(F.col("_days"), 1).alias("days_of_cover"), urgency.alias("urgency")))
 
 
+def reorder_alerts(current: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per company and sold material in stock: days of cover and urgency, from the current row with the greatest row_id."""
+    return stock_cover(last_stock_row(current).join(daily, ["company_code", "material_number"]), ["company_code"])
+
+
 def forecast_rows(forecasts: DataFrame) -> DataFrame:
     """Demand forecasts with copies (equal requirement_id) once."""
     return forecasts.dropDuplicates(["requirement_id"])
@@ -145,26 +149,26 @@ def projected_stock_by_round(current: DataFrame, production: DataFrame, forecast
     cumulative sum and a cumulative minimum over at most ``last_round`` rows per company and material.
     """
     at_fg = F.when(F.col("storage_location") == FINISHED_GOODS, F.coalesce(F.col("stock"), F.lit(0)))
-    per_material = current.groupBy("company_code", "material_number").agg(
-        F.max("sim_round").alias("_c"), F.coalesce(F.sum(at_fg), F.lit(0)).cast("bigint").alias("_open"))
-    snapshot_round = per_material.groupBy("company_code").agg(F.max("_c").alias("_c"))
-    opening = per_material.select("company_code", "material_number", "_open")
+    # One row per company with its stock by material, and one per product with its demand by round: each input is read once.
+    companies = (current.groupBy("company_code", "material_number").agg(
+        F.max("sim_round").alias("_c"), F.coalesce(F.sum(at_fg), F.lit(0)).cast("bigint").alias("_stock"))
+        .groupBy("company_code").agg(F.max("_c").alias("_c"), F.map_from_entries(
+            F.collect_list(F.struct("material_number", "_stock"))).alias("_stocks")))
     demand = (forecast_rows(forecasts).groupBy("company_code", "material_number", "sim_round")
-              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("demand")))
+              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("_demand"))
+              .groupBy("company_code", "material_number").agg(F.map_from_entries(
+                  F.collect_list(F.struct("sim_round", "_demand"))).alias("_demands")))
     open_qty = F.greatest(F.lit(0), F.col("target_quantity") - F.coalesce(F.col("confirmed_quantity"), F.lit(0)))
     receipts = (production.dropDuplicates(["production_order"])
                 .groupBy("company_code", "material_number", F.col("end_round").alias("sim_round"))
                 .agg(F.coalesce(F.sum(open_qty), F.lit(0)).cast("bigint").alias("receipts")))
-    grid = (demand.select("company_code", "material_number").distinct()
-            .join(snapshot_round.where(F.col("_c") < last_round), "company_code")
-            .select("company_code", "material_number",
-                    F.explode(F.sequence(F.col("_c") + 1, F.lit(last_round))).alias("sim_round")))
+    grid = (demand.join(companies.where(F.col("_c") < last_round), "company_code")
+            .withColumn("sim_round", F.explode(F.sequence(F.col("_c") + 1, F.lit(last_round)))))
     keys = ["company_code", "material_number"]
-    rows = (grid.join(opening, keys, "left")
-            .join(receipts, keys + ["sim_round"], "left").join(demand, keys + ["sim_round"], "left")
-            .select(*keys, "sim_round", F.coalesce(F.col("_open"), F.lit(0)).alias("_open"),
-                    F.coalesce(F.col("receipts"), F.lit(0)).cast("bigint").alias("receipts"),
-                    F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand")))
+    rows = grid.join(receipts, keys + ["sim_round"], "left").select(
+        *keys, "sim_round", F.coalesce(F.try_element_at("_stocks", F.col("material_number")), F.lit(0)).alias("_open"),
+        F.coalesce(F.col("receipts"), F.lit(0)).cast("bigint").alias("receipts"),
+        F.coalesce(F.try_element_at("_demands", F.col("sim_round")), F.lit(0)).cast("bigint").alias("demand"))
     upto = Window.partitionBy(*keys).orderBy("sim_round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("_open") + F.sum(F.col("receipts") - F.col("demand")).over(upto)
     rows = rows.withColumn("_s", running)

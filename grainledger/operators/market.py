@@ -8,7 +8,7 @@ maps to the greatest material number priced under exactly that description. The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainledger.functions import parse_plain_number, ratio, round_half_even
@@ -25,12 +25,13 @@ def market_rows(market: DataFrame) -> DataFrame:
 
 
 def latest_market_period(rows: DataFrame) -> DataFrame:
-    """Per game, the whole-market rows of its greatest period; all of them when that period is not above 0."""
-    whole = rows.where(F.col("sales_organization") == WHOLE_MARKET)
-    latest = whole.groupBy("game_id").agg(F.max("sim_period").alias("_latest"))
-    return (whole.join(latest, "game_id")
-            .where((F.col("_latest") <= 0) | (F.col("sim_period") == F.col("_latest")))
-            .select(*rows.columns))
+    """Per game, the whole-market rows of its greatest period; all of them when that period is not above 0.
+
+    Periods that are not above 0 rank alike, so a game without a later one keeps them all. Earlier rows are dropped before the exchange.
+    """
+    newest = Window.partitionBy("game_id").orderBy(F.greatest("sim_period", F.lit(0)).desc())
+    return (rows.where(F.col("sales_organization") == WHOLE_MARKET).withColumn("_age", F.rank().over(newest))
+            .where(F.col("_age") == 1).select(*rows.columns))
 
 
 def market_value(rows: DataFrame) -> DataFrame:
@@ -110,26 +111,39 @@ def overall_market_share(shares: DataFrame) -> DataFrame:
     return totals.select("company_code", "market_total", "own_total", share.alias("share_pct"))
 
 
-def market_quadrants(shares: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+def _quadrant(high_market: Column, high_share: Column) -> Column:
+    return (F.when(high_market & high_share, "STAR").when(high_market, "OPPORTUNITY")
+            .when(high_share, "NICHE").otherwise("WEAK"))
+
+
+def market_quadrants(shares: DataFrame) -> DataFrame:
     """Classify products by market value and share against the company's medians (≥ is high).
 
     Exact medians gather each company's values in one task; that group holds one row per product of the
-    game's catalogue. ``approximate=True`` uses ``percentile_approx`` for very large catalogues.
+    game's catalogue. For very large catalogues use :func:`approx_market_quadrants`.
     """
     rows = shares.where(F.col("share_pct").isNotNull())
     value = F.col("market_value").cast("double")
     company = Window.partitionBy("company_code")
-    if approximate:
-        m, s = F.percentile_approx(value, 0.5, accuracy), F.percentile_approx("share_pct", 0.5, accuracy)
-    else:
-        m, s = F.median(value), F.median("share_pct")
-    high_market = value >= m.over(company)
-    high_share = F.col("share_pct") >= s.over(company)
-    quadrant = (F.when(high_market & high_share, "STAR").when(high_market, "OPPORTUNITY")
-                .when(high_share, "NICHE").otherwise("WEAK"))
+    quadrant = _quadrant(value >= F.median(value).over(company), F.col("share_pct") >= F.median("share_pct").over(company))
     return rows.select("company_code", "material_number", "market_value", "share_pct", quadrant.alias("quadrant"))
 
 
+def approx_market_quadrants(shares: DataFrame, sketch_size: int = 1600) -> DataFrame:
+    """As :func:`market_quadrants`, with medians from quantile sketches, whose rank is off by about 0.2 % at this size.
+
+    The sketches are built where the rows are and merged, so no task holds a whole company. ``shares`` is read twice and should be stored.
+    """
+    rows = shares.where(F.col("share_pct").isNotNull())
+    value = F.col("market_value").cast("double")
+    medians = rows.groupBy("company_code").agg(*[
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(column, F.lit(sketch_size)), F.lit(0.5)).alias(name)
+        for column, name in ((value, "_value"), (F.col("share_pct"), "_share"))])
+    return rows.join(medians, "company_code").select(
+        "company_code", "material_number", "market_value", "share_pct",
+        _quadrant(value >= F.col("_value"), F.col("share_pct") >= F.col("_share")).alias("quadrant"))
+
+
 def _own_and_market(rows: DataFrame, prices: DataFrame, lines: DataFrame, dim: str, values: list[str]):
     own = (lines.where(F.col("material_number").isNotNull() & F.col(dim).isin(values))
            .groupBy("company_code", "game_id", "material_number", dim)

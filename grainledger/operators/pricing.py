@@ -24,6 +24,16 @@ def current_price_conditions(prices: DataFrame) -> DataFrame:
                     "_c.sim_step", "_c.condition_id"))
 
 
+def last_settings(prices: DataFrame) -> DataFrame:
+    """The log of settings without those that a later one of the same company, game, material, description and channel replaced.
+
+    Current prices, priced products and the lookup of materials by description all follow from this small table as they do from the log.
+    """
+    keys = ["company_code", "game_id", "material_number", "material_description", "distribution_channel"]
+    others = ["sim_round", "sim_step", "condition_id", "price"]
+    return prices.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*others[:3])).alias("_s")).select(*keys, "_s.*")
+
+
 def active_products(prices: DataFrame) -> DataFrame:
     """Distinct (company, material) pairs with any price setting, whatever the price."""
     return (prices.where(F.col("material_number").isNotNull())

@@ -1,116 +1,84 @@
-"""Jobs that maintain tables: keyed tables merged batch by batch, ingested pages and their quarantine.
+"""Jobs that maintain tables as files arrive: current prices, stock and sales lines, and ingested service pages.
 
-Each run merges its input and returns the resulting table as read back from storage. It writes to ``target``, where a
-run that was stopped is resumed and committed batches are not merged again, or else to a new folder of the
-cluster's shared checkpoint folder.
+Each run lands the files that no earlier run took (see ``sources.landing``) in ``target``, or in a new folder of the cluster's shared
+checkpoint folder, and returns the current rows. What is current follows from all landed rows, so neither the order of the files nor a
+repeated run changes it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainledger.operators.inventory import current_inventory as current_snapshot_rows
-from grainledger.operators.pricing import PRICE_KEY
-from grainledger.operators.sales import LINE_KEY
+from grainledger.operators import inventory, pricing, sales
 from grainledger.session import run_dir
+from grainledger.sources import learned_views
 from grainledger.sources import pages as page_decoding
-from grainledger.sources.keyed_table import KeyedTable
-from grainledger.sources.tables import TABLE_SCHEMAS, read_table
-
-_PRICE_TYPES = [("company_code", "string"), ("material_number", "string"), ("distribution_channel", "string"),
-                ("game_id", "bigint"), ("material_description", "string"), ("price", "decimal(18,2)"),
-                ("sim_round", "bigint"), ("sim_step", "bigint"), ("condition_id", "bigint")]
-PRICE_COLUMNS = [c for c, _ in _PRICE_TYPES]
-
-# Hash buckets of the game that the keyed table of sales lines is partitioned by.
-LINE_BUCKETS = 64
-
-
-def price_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Current selling price per company, material and channel: the latest (round, step, condition id) wins."""
-    return KeyedTable(spark, path, PRICE_KEY, ["sim_round", "sim_step", "condition_id"],
-                      schema=", ".join(f"{c} {t}" for c, t in _PRICE_TYPES))
+from grainledger.sources.landing import landed_table, start_landing, table_stream
 
 
 def current_price_conditions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the initial price settings as a keyed table, then upsert every later setting into it."""
-    log = read_table(spark, root, "price_conditions").where(F.col("material_number").isNotNull()).select(
-        *PRICE_COLUMNS)
-    table = price_table(spark, target or run_dir(spark, "current_price_conditions"))
-    initial = (F.col("sim_round") == 1) & (F.col("sim_step") == 1)
-    table.merge(log.where(initial), batch_id="initial")
-    table.merge(log.where(~initial), batch_id="later")
-    return table.read()
-
-
-def inventory_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Current stock table: a company's newest snapshot replaces all of its rows."""
-    return KeyedTable(spark, path, ["company_code"], ["sim_round", "sim_step"], resolve="group",
-                      schema=TABLE_SCHEMAS["inventory_snapshots"])
+    """The selling price in force per company, material and channel; a later setting replaces an earlier one."""
+    return pricing.current_price_conditions(
+        landed_table(spark, root, "price_conditions", target or run_dir(spark, "current_price_conditions")))
 
 
 def current_inventory(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the snapshots into the current stock table and return its rows, one per row_id."""
-    table = inventory_table(spark, target or run_dir(spark, "current_inventory"))
-    table.merge(read_table(spark, root, "inventory_snapshots"), batch_id="snapshots")
-    return current_snapshot_rows(table.read())
-
-
-def sales_line_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Current sales lines: the latest posting (posted_at, then row_id) of each line wins. Files are
-    partitioned by buckets of the game, so work on a batch's lines reads only the buckets of its games."""
-    return KeyedTable(spark, path, LINE_KEY, ["posted_at", "row_id"], schema=TABLE_SCHEMAS["sales_records"],
-                      bucket_by=("game_id", LINE_BUCKETS))
+    """The current stock rows; a company's newest snapshot replaces all of its rows."""
+    return inventory.current_inventory(
+        landed_table(spark, root, "inventory_snapshots", target or run_dir(spark, "current_inventory")))
 
 
 def merge_sales_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the extracted sales rows into the keyed table of current sales lines."""
-    table = sales_line_table(spark, target or run_dir(spark, "merge_sales_lines"))
-    table.merge(read_table(spark, root, "sales_records"), batch_id="sales_records")
-    return table.read()
+    """The current sales lines; a line's latest posting replaces the earlier ones."""
+    return sales.current_sales_lines(landed_table(spark, root, "sales_records", target or run_dir(spark, "merge_sales_lines")))
 
 
-QUARANTINED_PAGE_SCHEMA = "page_id bigint, view_name string, company_code string, http_status int, reason string"
-QUARANTINED_ROW_SCHEMA = "view_name string, page_id bigint, row_pos int"
+def land_records(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
+    """Parse a stream of response pages once, land the records by view and return all records landed so far."""
+    parsed = page_decoding.parsed_pages(pages)
+    start_landing(parsed, f"{target}/records", ("view_name",)).awaitTermination()
+    return spark.read.schema(parsed.schema).parquet(f"{target}/records")
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, target: str, batch_id: str | None = None) -> dict:
-    """Decode pages into one typed keyed table per view, and quarantine unreadable pages and invalid rows.
+def ingest_pages(spark: SparkSession, pages: DataFrame, target: str) -> None:
+    """Turn a stream of response pages into one typed table per view with a declared record, ``target/<view>``.
 
-    Pages of a view without a declared record are quarantined too, as ``undeclared_view``.
-    Tables are keyed by (page_id, row_pos), so ingesting the same pages again adds no rows. Each view's
-    pages are parsed once; invalid rows are read back from the batch just committed.
+    Rows that aren't valid lie apart in their table's partition ``valid=false``. Pages that can't be read, or whose view has no declared
+    record, are listed in ``target/quarantined_pages``.
     """
-    tables = {}
-    decoded = page_decoding.with_row_array(pages)
-    undeclared = ~F.coalesce(F.col("view_name").isin(*page_decoding.RECORDS), F.lit(False))
-    bad_pages = decoded.where(~F.col("has_row_array") | undeclared).select(
-        "page_id", "view_name", "company_code", "http_status",
-        F.when(F.get_json_object("body", "$").isNull(), "not_json").when(~F.col("has_row_array"), "no_row_array")
-        .otherwise("undeclared_view").alias("reason"))
-    quarantine = KeyedTable(spark, f"{target}/_quarantine_pages", ["page_id"], [], schema=QUARANTINED_PAGE_SCHEMA)
-    quarantine.merge(bad_pages, batch_id)
-    tables["_quarantine_pages"] = quarantine
-    bad_rows = None
+    schema = land_records(spark, pages, target).schema
+    records = spark.readStream.schema(schema).parquet(f"{target}/records")
+    undeclared = F.when(~F.coalesce(F.col("view_name").isin(*page_decoding.RECORDS), F.lit(False)), "undeclared_view")
+    bad_pages = records.where(F.coalesce("row_pos", F.lit(0)) == 0).withColumn("reason", F.coalesce("reason", undeclared)).where(
+        "reason is not null").select("page_id", "view_name", "company_code", "http_status", "reason")
+    running = [start_landing(bad_pages, f"{target}/quarantined_pages")]
+    rows = records.where("row_pos is not null")
     for view in page_decoding.RECORDS:
-        typed = (page_decoding.sales_rows(pages) if view == "Sales"
-                 else page_decoding.typed_view_rows(pages, view))
-        table = KeyedTable(spark, f"{target}/{view}", ["page_id", "row_pos"], [])
-        version = table.merge(typed, batch_id)
-        tables[view] = table
-        invalid = (table.batch_rows(version).where(~F.col("valid"))
-                   .select(F.lit(view).alias("view_name"), "page_id", "row_pos"))
-        bad_rows = invalid if bad_rows is None else bad_rows.unionByName(invalid)
-    rows_table = KeyedTable(spark, f"{target}/_quarantine_rows", ["view_name", "page_id", "row_pos"], [],
-                            schema=QUARANTINED_ROW_SCHEMA)
-    rows_table.merge(bad_rows, batch_id)
-    tables["_quarantine_rows"] = rows_table
-    return tables
+        typed = page_decoding.sales_rows(rows) if view == "Sales" else page_decoding.typed_view_rows(rows, view)
+        running.append(start_landing(typed, f"{target}/{view}", ("valid",)))
+    for query in running:
+        query.awaitTermination()
+
+
+def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
+    """View, page and position of every ingested row that isn't valid."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.schema("page_id bigint, row_pos int, valid boolean").parquet(f"{target}/{view}").where("not valid").select(
+            F.lit(view).alias("view_name"), "page_id", "row_pos") for view in page_decoding.RECORDS])
 
 
 def ingest_view_pages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest the raw view pages and return the typed Sales rows, valid and invalid."""
-    tables = ingest_pages(spark, read_table(spark, root, "view_pages"), target or run_dir(spark, "ingest_view_pages"),
-                          batch_id="view_pages")
-    return tables["Sales"].read()
+    target = target or run_dir(spark, "ingest_view_pages")
+    ingest_pages(spark, table_stream(spark, root, "view_pages"), target)
+    columns = ", ".join(f"{name} {kind}" for name, kind in page_decoding.SALES_TYPED)
+    return spark.read.schema(f"page_id bigint, row_pos int, {columns}, valid boolean").parquet(f"{target}/Sales")
+
+
+def land_undeclared_views(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land every view as a typed table whose columns are learned from its pages; returns the columns with their types and how full they are."""
+    target = target or run_dir(spark, "land_undeclared_views")
+    return learned_views.write_views(land_records(spark, table_stream(spark, root, "view_pages"), target), target)

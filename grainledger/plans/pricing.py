@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainledger.operators import market, pricing, sales
+from grainledger.operators.inventory import stock_by_material
 from grainledger.plans.inventory import current_inventory_rows
 from grainledger.plans.sales import sales_lines
+from grainledger.session import checkpointed
 from grainledger.sources.tables import read_table
-from grainledger.operators.inventory import stock_by_material
 
 
 def current_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -20,16 +21,19 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
     return pricing.active_products(read_table(spark, root, "price_conditions"))
 
 
-def _adjustments(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
-    prices = read_table(spark, root, "price_conditions")
-    benchmarks = market.market_price_benchmarks(market.market_rows(read_table(spark, root, "market_figures")),
-                                                prices)
-    return pricing.price_adjustments(pricing.current_price_conditions(prices), benchmarks,
+def stored_settings(spark: SparkSession, root: str) -> DataFrame:
+    """The last settings, read once from the log and stored, for jobs that use them in several places."""
+    return checkpointed(pricing.last_settings(read_table(spark, root, "price_conditions")))
+
+
+def _adjustments(spark: SparkSession, root: str, settings: DataFrame, lines: DataFrame) -> DataFrame:
+    benchmarks = market.market_price_benchmarks(market.market_rows(read_table(spark, root, "market_figures")), settings)
+    return pricing.price_adjustments(pricing.current_price_conditions(settings), benchmarks,
                                      sales.sales_velocity(lines), stock_by_material(current_inventory_rows(spark, root)))
 
 
 def price_adjustments(spark: SparkSession, root: str) -> DataFrame:
-    return _adjustments(spark, root, sales_lines(spark, root))
+    return _adjustments(spark, root, stored_settings(spark, root), sales_lines(spark, root))
 
 
 def top_price_adjustments(spark: SparkSession, root: str) -> DataFrame:
@@ -39,9 +43,9 @@ def top_price_adjustments(spark: SparkSession, root: str) -> DataFrame:
 def sales_with_price_advice(spark: SparkSession, root: str) -> DataFrame:
     """Product figures and velocities both roll up from one checkpointed aggregate of the sales lines."""
     from grainledger.plans.reports import shared_line_sums
-    sums = shared_line_sums(spark, root)
-    top = pricing.top_price_adjustments(_adjustments(spark, root, sums))
-    return pricing.sales_with_price_advice(sales.sales_by_product(sums), active_products(spark, root), top)
+    sums, settings = shared_line_sums(spark, root), stored_settings(spark, root)
+    top = pricing.top_price_adjustments(_adjustments(spark, root, settings, sums))
+    return pricing.sales_with_price_advice(sales.sales_by_product(sums), pricing.active_products(settings), top)
 
 
 def revenue_scenarios(spark: SparkSession, root: str) -> DataFrame:

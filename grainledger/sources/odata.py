@@ -3,19 +3,21 @@
 Options:
 
 * ``view`` (required): the view name, such as ``Sales``.
-* ``transport``: ``http`` (default) for a live service at ``url``, or ``recorded`` to replay response bodies
-  recorded in a Parquet table (``pages_path``; columns page_id, view_name, body).
-* ``url``, ``user``, ``password``, ``timeout`` (seconds, default 30): the live service and its basic
+* ``url``, ``user``, ``password``, ``timeout`` (seconds, default 30): the service and its basic
   authentication; logins come only from these options. TLS certificates are verified.
 * ``page_size``: rows per request. With it, the row count is asked for first and every page becomes one
   input partition read on the executors (``order_by`` keeps pages stable); without it, one partition follows
   the service's next links.
 * ``top``: a row cap sent to the service.
 * ``filter_pushdown``: ``true`` when the session sets ``spark.sql.python.filterPushdown.enabled``; equality
-  filters on columns are then pushed to the service as ``$filter`` (string values quoted, quotes doubled),
-  and the recorded transport applies them itself. Otherwise Spark applies every filter after the scan.
+  filters on columns are then pushed to the service as ``$filter`` (string values quoted, quotes doubled).
+  Otherwise Spark applies every filter after the scan.
+
 Errors are raised, never turned into empty tables. Columns come from the view's declared record, with
-field names trimmed and lower-cased and numbers accepted as JSON numbers or numeric text.
+field names trimmed and lower-cased and numbers accepted as JSON numbers or numeric text. A view without a declared record comes as one
+column ``record`` of JSON text, which ``learned_views.typed_records`` turns into a typed table.
+
+Each response becomes one Arrow record batch. ``replay`` decodes recorded responses by the same code, from any storage that Spark reads.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ import re
 import sys
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -36,6 +42,7 @@ from grainledger.sources.pages import MORE_RECORDS, NUMBER, RECORDS, TEXT, WHOLE
 _PLAIN_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 VIEWS = RECORDS | MORE_RECORDS
 _KIND_TYPES = {TEXT: StringType(), WHOLE: LongType(), NUMBER: DoubleType()}
+_ARROW_TYPES = {TEXT: pa.string(), WHOLE: pa.int64(), NUMBER: pa.float64()}
 
 
 def view_schema(view: str) -> StructType:
@@ -75,8 +82,8 @@ def request_url(base: str, view: str, filters=(), top=None, skip=None, order_by=
     return path + "?" + urllib.parse.urlencode(params, quote_via=urllib.parse.quote)
 
 
-def body_rows(body: str) -> list[dict] | None:
-    """The records of one response body: d.results, else d.EntitySets, else value; None without such an array."""
+def body_rows(body: str) -> list | None:
+    """The elements of one response body's row array: d.results, else d.EntitySets, else value; None without such an array."""
     data = json.loads(body)
     rows = None
     if isinstance(data, dict):
@@ -87,7 +94,7 @@ def body_rows(body: str) -> list[dict] | None:
             rows = d["EntitySets"]
         elif "value" in data:
             rows = data["value"]
-    return [r for r in rows if isinstance(r, dict)] if isinstance(rows, list) else None
+    return rows if isinstance(rows, list) else None
 
 
 def next_link(body: str) -> str | None:
@@ -112,35 +119,38 @@ def _number(value):
     return None
 
 
-def typed_row(record: dict, schema: StructType, kinds: dict[str, str]) -> tuple:
-    fields = {}
-    for raw, value in record.items():
-        name = raw.strip().lower()
-        if not name.startswith("__") and name not in fields:
-            fields[name] = value
-    out = []
-    for f in schema.fields:
-        value = fields.get(f.name)
-        kind = kinds.get(f.name, TEXT)
-        if f.name == "record" and not kinds:
-            out.append(json.dumps(record))
-        elif value is None:
-            out.append(None)
-        elif kind == TEXT:
-            out.append(value if isinstance(value, str) else json.dumps(value))
-        else:
-            number = _number(value)
-            if kind == WHOLE:
-                out.append(int(number) if number is not None and float(number).is_integer() else None)
-            else:
-                out.append(float(number) if number is not None else None)
-    return tuple(out)
+def _typed(value, kind: str):
+    if value is None:
+        return None
+    if kind == TEXT:
+        return value if isinstance(value, str) else json.dumps(value)
+    number = _number(value)
+    if number is None:
+        return None
+    if kind == NUMBER:
+        return float(number)
+    return int(number) if float(number).is_integer() and abs(number) < 2**63 else None
+
+
+def record_batch(elements: list, view: str) -> pa.RecordBatch:
+    """The elements that are JSON objects as typed rows of the view."""
+    records = [e for e in elements if isinstance(e, dict)]
+    kinds = {name: kind for name, (kind, _) in VIEWS.get(view, {}).items()}
+    if not kinds:
+        return pa.RecordBatch.from_arrays([pa.array([json.dumps(r) for r in records], pa.string())], ["record"])
+    columns = {name: [None] * len(records) for name in kinds}
+    for i, record in enumerate(records):
+        for raw, value in record.items():
+            name = raw.strip().lower()
+            if name in columns and columns[name][i] is None:
+                columns[name][i] = _typed(value, kinds[name])
+    return pa.RecordBatch.from_arrays([pa.array(values, _ARROW_TYPES[kinds[name]]) for name, values in columns.items()], list(columns))
 
 
 class PagePartition(InputPartition):
-    def __init__(self, skip=None, top=None, row_groups=()):
+    def __init__(self, skip=None, top=None):
         super().__init__(None)
-        self.skip, self.top, self.row_groups = skip, top, list(row_groups)
+        self.skip, self.top = skip, top
 
 
 class HttpTransport:
@@ -161,41 +171,6 @@ class HttpTransport:
             return response.read().decode("utf-8")
 
 
-class RecordedTransport:
-    """Replays response bodies of a view recorded in a Parquet table (page_id, view_name, body).
-
-    Input partitions are the table's row groups that may hold the view (by their view_name statistics), so
-    planning reads only file metadata; each task reads its row group and replays its pages in page_id order.
-    """
-
-    def __init__(self, options: dict):
-        self.path = options["pages_path"]
-
-    def _files(self) -> list[str]:
-        import pyarrow.dataset as ds
-        return sorted(ds.dataset(self.path, format="parquet").files)
-
-    def row_groups(self, view: str) -> list[tuple[str, int]]:
-        import pyarrow.parquet as pq
-        groups = []
-        for path in self._files():
-            meta = pq.ParquetFile(path).metadata
-            column = meta.schema.to_arrow_schema().get_field_index("view_name")
-            for i in range(meta.num_row_groups):
-                stats = meta.row_group(i).column(column).statistics
-                if stats is not None and stats.has_min_max and not (stats.min <= view <= stats.max):
-                    continue
-                groups.append((path, i))
-        return groups
-
-    def bodies(self, view: str, path: str, row_group: int) -> list[str]:
-        import pyarrow.parquet as pq
-        table = pq.ParquetFile(path).read_row_group(row_group, columns=["page_id", "view_name", "body"])
-        pages = zip(table.column("page_id").to_pylist(), table.column("view_name").to_pylist(),
-                    table.column("body").to_pylist())
-        return [b for _, v, b in sorted(p for p in pages if p[1] == view)]
-
-
 class ODataReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
         self.options = dict(options)
@@ -213,11 +188,6 @@ class ODataReader(DataSourceReader):
 
     def partitions(self):
         top = self._top()
-        if self.options.get("transport", "http") == "recorded":
-            groups = RecordedTransport(self.options).row_groups(self.view)
-            if top is not None or not groups:
-                return [PagePartition(row_groups=groups)]
-            return [PagePartition(row_groups=[g]) for g in groups]
         page_size = self.options.get("page_size")
         if not page_size:
             return [PagePartition(top=top)]
@@ -229,9 +199,9 @@ class ODataReader(DataSourceReader):
         pages = max(1, math.ceil(total / page_size))
         return [PagePartition(skip=i * page_size, top=min(page_size, total - i * page_size)) for i in range(pages)]
 
-    def _records_http(self, partition: PagePartition):
+    def read(self, partition: PagePartition) -> Iterator[pa.RecordBatch]:
         transport = HttpTransport(self.options)
-        received = 0
+        received = 0  # elements as sent, objects or not: the next request skips them all
 
         def request() -> str:
             top = None if partition.top is None else partition.top - received
@@ -246,39 +216,13 @@ class ODataReader(DataSourceReader):
                 raise ValueError(f"the service's answer for {self.view} holds no rows array: {body[:200]}")
             if partition.top is not None:
                 rows = rows[:partition.top - received]
-            yield from rows
+            yield record_batch(rows, self.view)
             received += len(rows)
             if partition.top is not None and received >= partition.top:
                 return
             # A service may send fewer rows than asked for; a page range ends when it is complete or nothing comes.
             url = next_link(body) or (request() if rows and self.options.get("page_size") else None)
 
-    def _records_recorded(self, partition: PagePartition):
-        transport = RecordedTransport(self.options)
-        bodies = (b for path, group in partition.row_groups for b in transport.bodies(self.view, path, group))
-        for body in bodies:
-            try:
-                rows = body_rows(body)
-            except ValueError:
-                continue
-            yield from rows or ()
-
-    def read(self, partition: PagePartition):
-        kinds = {n: k for n, (k, _) in VIEWS.get(self.view, {}).items()}
-        recorded = self.options.get("transport", "http") == "recorded"
-        records = self._records_recorded(partition) if recorded else self._records_http(partition)
-        top = self._top() if recorded else None
-        positions = {name: i for i, name in enumerate(self.schema.fieldNames())}
-        emitted = 0
-        for record in records:
-            row = typed_row(record, self.schema, kinds)
-            if recorded and any(row[positions[n]] != v for n, v in self.pushed):
-                continue
-            if top is not None and emitted >= top:
-                return
-            emitted += 1
-            yield row
-
 
 class ODataFilteringReader(ODataReader):
     """The reader with equality filters pushed to the service; used when the session enables Python data
@@ -325,3 +269,30 @@ def register(spark) -> None:
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ODataDataSource)
+
+
+def replay(pages: DataFrame, view: str, filters: dict[str, object] | None = None, top: int | None = None, mode: str = "FAILFAST") -> DataFrame:
+    """The rows of ``view`` from recorded response ``pages`` (view_name, body), as the service's answers would give them.
+
+    ``filters`` (equality by column) and the row cap ``top`` are applied as the service applies them, filters first. A page that can't be read
+    raises an error; with the mode ``DROPMALFORMED`` it counts as a failed request and is left out.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for body in batch.column(0).to_pylist():
+                try:
+                    rows = body_rows(body)
+                except ValueError:
+                    rows = None
+                if rows is not None:
+                    yield record_batch(rows, view)
+                elif mode != "DROPMALFORMED":
+                    raise ValueError(f"a recorded page of {view} holds no rows array: {body[:200]}")
+
+    rows = pages.where(F.col("view_name") == view).select("body").mapInArrow(decode, view_schema(view))
+    for name, value in (filters or {}).items():
+        rows = rows.where(F.col(name) == value)
+    return rows if top is None else rows.limit(top)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def without_metadata(df: DataFrame) -> DataFrame:
@@ -13,20 +13,19 @@ def without_metadata(df: DataFrame) -> DataFrame:
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                  skip_empty: bool = True) -> DataFrame:
-    """Write each table to ``out_dir/<name>`` without metadata columns.
+    """Write each table to the new folder ``out_dir/<name>`` without metadata columns.
 
-    Each table is computed once: it is persisted, counted, then written from the persisted copy (a lost
-    executor's share is recomputed from lineage). With ``skip_empty`` empty tables are not written and not
-    listed. Returns (table_name, rows_written, columns_written).
+    Rows are counted while they are written, so each table is computed once and never held. With ``skip_empty`` a table that turns out empty
+    isn't listed and its folder, just created, goes again. Returns (table_name, rows_written, columns_written).
     """
     written = []
     for name, df in tables.items():
-        clean = without_metadata(df).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = clean.count()
-            if rows or not skip_empty:
-                clean.write.parquet(f"{out_dir.rstrip('/')}/{name}")
-                written.append((name, rows, len(clean.columns)))
-        finally:
-            clean.unpersist()
+        clean, seen = without_metadata(df), Observation()
+        folder = f"{out_dir.rstrip('/')}/{name}"
+        clean.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(folder)  # fails if the folder was there before
+        if seen.get["rows"] or not skip_empty:
+            written.append((name, seen.get["rows"], len(clean.columns)))
+        else:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     return spark.createDataFrame(written, "table_name string, rows_written bigint, columns_written int")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from grainledger.functions import whole_number
 from grainledger.sources import pages as page_decoding
+from grainledger.sources.learned_views import typed_records
 from grainledger.sources.tables import TABLE_SCHEMAS, table_path
 
 VIEW_TABLES = {
@@ -51,8 +52,8 @@ def view_rows(pages: DataFrame, view: str) -> DataFrame:
     Values that don't fit their column are NULL. A game's market is the same for all of its companies and comes once.
     """
     records = page_decoding.page_elements(pages.where(F.col("view_name") == view)).select(
-        *READ_FROM, F.from_json("record", "map<string,string>").alias("sent")).where("sent is not null").select(
-        *READ_FROM, F.transform_keys("sent", lambda name, _: F.lower(F.trim(name))).alias("sent"))
+        *READ_FROM, F.from_json("record", "map<string,string>").alias("sent"), F.xxhash64(*READ_FROM, "record").alias("hash")).where(
+        "sent is not null").select(*READ_FROM, "hash", F.transform_keys("sent", lambda name, _: F.lower(F.trim(name))).alias("sent"))
 
     def column(field: T.StructField):
         if field.name in READ_FROM:
@@ -60,14 +61,24 @@ def view_rows(pages: DataFrame, view: str) -> DataFrame:
         value = F.try_element_at("sent", F.lit(field.name))
         if isinstance(field.dataType, T.LongType):
             value = whole_number(value.try_cast("decimal(38,10)"))
+        if field.name in ("sim_round", "sim_step") or field.name.endswith("_id"):
+            value = F.coalesce(value, F.col("hash") if field.name.endswith("_id") else F.lit(0))
         return value.try_cast(field.dataType).alias(field.name)
 
     rows = records.select(*[column(f) for f in table_fields(view)])
     return rows.distinct() if view == "Market" else rows
 
 
+def learned_rows(pages: DataFrame, view: str) -> DataFrame:
+    """All rows of a ``view`` that has no table of its own, with columns and types learned from its pages."""
+    records = page_decoding.page_elements(pages.where(F.col("view_name") == view))
+    return typed_records(records.select(*READ_FROM, "record"))
+
+
 def land_views(spark: SparkSession, pages: DataFrame, target: str, views=tuple(VIEW_TABLES)) -> str:
-    """Write one typed table per view to the new folder ``target``, which every job can then take as its root."""
+    """Write one typed table per view to the new folder ``target``, which every job can then take as its root. A view without a table of its own is
+    written under its name in lower case."""
     for view in views:
-        view_rows(pages, view).write.parquet(table_path(target, VIEW_TABLES[view]))
+        rows = view_rows(pages, view) if view in VIEW_TABLES else learned_rows(pages, view)
+        rows.write.parquet(table_path(target, VIEW_TABLES.get(view, view.lower())))
     return target

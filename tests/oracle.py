@@ -11,7 +11,7 @@ import duckdb
 
 SOURCE_TABLES = ["sales_records", "market_figures", "price_conditions", "inventory_snapshots",
                  "company_valuations", "purchase_orders", "production_orders", "demand_forecasts",
-                 "marketing_expenses", "view_pages"]
+                 "marketing_expenses", "view_pages", "documents", "labels"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -86,7 +86,7 @@ def _read_all(reader, service, monkeypatch):
     monkeypatch.setattr(odata.HttpTransport, "get", lambda self, url: service.get(url))
     rows = []
     for partition in reader.partitions():
-        rows.extend(reader.read(partition))
+        rows.extend(row for batch in reader.read(partition) for row in batch.to_pylist())
     return rows
 
 
@@ -98,8 +98,8 @@ def test_http_paging_by_count(monkeypatch):
     monkeypatch.setattr(odata.HttpTransport, "get", lambda self, url: service.get(url))
     parts = reader.partitions()
     assert [(p.skip, p.top) for p in parts] == [(0, 2)]
-    rows = [r for p in parts for r in reader.read(p)]
-    assert [r[0] for r in rows] == [1, 3]
+    rows = [r for p in parts for batch in reader.read(p) for r in batch.to_pylist()]
+    assert [r["row_id"] for r in rows] == [1, 3]
     assert any("%24count" in u or "/$count" in u for u in service.urls)
     assert all("DISTRIBUTION_CHANNEL%20eq%20%2710%27" in u for u in service.urls)
 
@@ -109,6 +109,6 @@ def test_http_follows_next_links(monkeypatch):
     reader = odata.ODataReader({"view": "Sales", "url": "https://erp.example.test/odata"},
                                odata.view_schema("Sales"))
     rows = _read_all(reader, service, monkeypatch)
-    assert [r[0] for r in rows] == [0, 1, 2, 3, 4]
-    assert [r[9] for r in rows] == [0, 1, 2, 3, 4]
+    assert [r["row_id"] for r in rows] == [0, 1, 2, 3, 4]
+    assert [r["quantity"] for r in rows] == [0, 1, 2, 3, 4]
     assert len(service.urls) == 3

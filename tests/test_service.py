@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import tempfile
+
+import pyarrow as pa
 
 from grainledger.operators import inventory, market, pricing, sales
+from grainledger.plans.decisions import decision_board
 from grainledger.sources import odata
-from grainledger.sources.service import as_table, view_rows
+from grainledger.sources.service import VIEW_TABLES, as_table, land_views, view_rows
 
 PRODUCTS = [f"P{i}" for i in range(1, 10)]
 # Made-up answers: nine products priced like the market, six of them sold.
@@ -28,7 +32,7 @@ def test_price_advice_from_service_answers(spark, monkeypatch):
     def fetched(view):
         schema = odata.view_schema(view)
         reader = odata.ODataReader({"view": view, "url": "https://erp.example.test/odata"}, schema)
-        rows = [row for part in reader.partitions() for row in reader.read(part)]
+        rows = pa.Table.from_batches([batch for part in reader.partitions() for batch in reader.read(part)])
         return as_table(spark.createDataFrame(rows, schema), view, "K1", 1)
 
     prices = fetched("Current_Pricing_Conditions")
@@ -46,3 +50,16 @@ def test_pages_become_typed_rows(spark):
                                   "view_name string, company_code string, game_id long, body string")
     rows = view_rows(pages, "Independent_Requirements").collect()
     assert sorted((r.company_code, r.game_id, r.material_number or "", r.quantity) for r in rows) == [("K1", 3, "", None), ("K1", 3, "F01", 7)]
+
+
+def test_landed_pages_lead_to_decisions(spark):
+    pages = [(view, "K1", 1, json.dumps({"d": {"results": rows[i:i + 4]}})) for view, rows in ANSWERS.items() for i in range(0, len(rows), 4)]
+    # A made-up view without a table of its own comes along.
+    pages.append(("Financial_Postings", "K1", 1, '{"value": [{"ACCOUNT": "0400", "AMOUNT": 12.5}]}'))
+    served = spark.createDataFrame(pages, "view_name string, company_code string, game_id long, body string")
+    target = land_views(spark, served, f"{tempfile.mkdtemp(prefix='landed-')}/tables", (*VIEW_TABLES, "Financial_Postings"))
+    assert spark.read.parquet(f"{target}/financial_postings.parquet").collect() == [("K1", 1, "0400", 12.5)]
+    rows = {(r.topic, r.subject, r.detail): (r.decision, r.amount) for r in decision_board(spark, target).collect()}
+    assert {subject: found for (topic, subject, _), found in rows.items() if topic == "price"} == {p: ("MAINTAIN", 100.0) for p in PRODUCTS[:5]}
+    assert {subject: found for (topic, subject, _), found in rows.items() if topic == "reorder"} == {
+        p: (urgency, days) for p, urgency, days in zip(PRODUCTS, ["CRITICAL", "CRITICAL", "CRITICAL", "HIGH", "HIGH", "MEDIUM"], [1.7, 2.0, 2.5, 3.3, 5.0, 10.0])}

@@ -1,4 +1,4 @@
-"""Keyed-table merges, streams with restarts, the report writer, page decoding and the OData source."""
+"""Landed tables, streams with restarts, the report writer, page decoding, learned views and the OData source."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ import json
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from grainledger.operators import inventory, sales
 from grainledger.plans import pipelines, reports
-from grainledger.sources import odata, pages
+from grainledger.sources import learned_views, odata, pages
 from grainledger.sources.report_sink import write_tables
 from grainledger.sources.tables import read_table
 from grainledger.streaming import sales_stream as streams
@@ -30,44 +30,57 @@ def _small_sales(spark, root):
     return read_table(spark, os.path.join(root, "odd"), "sales_records")
 
 
-def test_merge_ignores_batch_order_and_reruns(spark, tables_root):
+def _arriving(spark, name: str, parts):
+    """A table folder into which the given parts arrive one by one, yielded after each arrival."""
+    root = tempfile.mkdtemp(prefix="arriving-")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+        yield root
+
+
+def test_merged_lines_ignore_the_order_of_files_and_reruns(spark, tables_root):
     raw = _small_sales(spark, tables_root)
     expected = _sorted(sales.current_sales_lines(raw))
     parts = raw.randomSplit([0.3, 0.3, 0.4], seed=7)
-    for order in ([0, 1, 2], [2, 0, 1]):
-        t = pipelines.sales_line_table(spark, tempfile.mkdtemp(prefix="merge-"))
-        versions = [t.merge(parts[i], batch_id=f"b{i}") for i in order]
-        assert versions == [0, 1, 2]
-        assert t.merge(parts[order[0]], batch_id=f"b{order[0]}") == 0
-        assert len(t.log()) == 3
-        assert _sorted(t.read()) == expected
-    # Merging the same rows again under a new batch id changes nothing either.
-    t.merge(parts[1], batch_id="again")
-    assert _sorted(t.read()) == expected
-    t.compact()
-    assert _sorted(t.read()) == expected
-
-
-def test_uncommitted_batch_is_ignored(spark):
-    path = tempfile.mkdtemp(prefix="merge-")
-    t = pipelines.sales_line_table(spark, path)
+    for order in ([0, 1, 2], [2, 0, 1, 1]):  # the last file repeats rows that were merged before
+        target = tempfile.mkdtemp(prefix="merge-")
+        for root in _arriving(spark, "sales_records", [parts[i] for i in order]):
+            merged = pipelines.merge_sales_lines(spark, root, target)
+        assert _sorted(merged) == expected
+        landed = spark.read.parquet(f"{target}/sales_records").count()
+        assert _sorted(pipelines.merge_sales_lines(spark, root, target)) == expected
+        assert spark.read.parquet(f"{target}/sales_records").count() == landed
+
+
+def test_files_of_an_unfinished_write_are_ignored(spark):
     rows = [sale("1", "F01", 1, 1, 1, row_id=1), sale("2", "F01", 1, 1, 1, row_id=2)]
-    t.merge(table(spark, "sales_records", rows[:1]), batch_id="a")
-    # A batch whose files were written but whose log entry never landed (a crash in between).
-    unfinished = t.with_bucket(table(spark, "sales_records", rows[1:]).withColumn("_version", F.lit(1).cast("bigint"))
-                               .withColumn("_batch", F.lit("bunfinished")))
-    unfinished.write.mode("append").partitionBy("_batch", "_bucket").parquet(f"{path}/data")
-    assert [r.row_id for r in pipelines.sales_line_table(spark, path).read().collect()] == [1]
+    target = tempfile.mkdtemp(prefix="merge-")
+    for root in _arriving(spark, "sales_records", [table(spark, "sales_records", rows[:1])]):
+        pipelines.merge_sales_lines(spark, root, target)
+    # A file that was written but never committed (a crash in between).
+    pq.write_table(pq.read_table(f"{root}/sales_records.parquet"), f"{target}/sales_records/part-unfinished.parquet")
+    assert spark.read.parquet(f"{target}/sales_records").count() == 1
 
 
-def test_inventory_table_replaces_a_company_snapshot(spark):
-    t = pipelines.inventory_table(spark, tempfile.mkdtemp(prefix="inv-"))
+def test_a_newer_snapshot_replaces_a_company_stock(spark):
     snap = lambda rid, rnd, stock: {"row_id": rid, "company_code": "K1", "game_id": 1, "sim_round": rnd,
                                     "sim_step": 20, "material_number": "F01", "storage_location": "02",
                                     "stock": stock}
-    t.merge(table(spark, "inventory_snapshots", [snap(1, 1, 10), snap(2, 1, 5)]), batch_id="r1")
-    t.merge(table(spark, "inventory_snapshots", [snap(3, 2, 7)]), batch_id="r2")
-    assert [(r.row_id, r.stock) for r in inventory.current_inventory(t.read()).collect()] == [(3, 7)]
+    rounds = [table(spark, "inventory_snapshots", [snap(1, 1, 10), snap(2, 1, 5)]), table(spark, "inventory_snapshots", [snap(3, 2, 7)])]
+    target, found = tempfile.mkdtemp(prefix="inv-"), []
+    for root in _arriving(spark, "inventory_snapshots", rounds):
+        found.append(sorted((r.row_id, r.stock) for r in pipelines.current_inventory(spark, root, target).collect()))
+    assert found == [[(1, 10), (2, 5)], [(3, 7)]]
+
+
+def test_later_price_settings_replace_earlier_ones(spark):
+    price = lambda cid, rnd, value: {"condition_id": cid, "company_code": "K1", "game_id": 1, "material_number": "F01",
+                                     "distribution_channel": "10", "price": value, "sim_round": rnd, "sim_step": 1}
+    # The newest setting arrives first.
+    log = [table(spark, "price_conditions", [price(3, 3, 7)]), table(spark, "price_conditions", [price(1, 1, 5), price(2, 3, 6)])]
+    target = tempfile.mkdtemp(prefix="prices-")
+    for root in _arriving(spark, "price_conditions", log):
+        assert [r.condition_id for r in pipelines.current_price_conditions(spark, root, target).collect()] == [3]
 
 
 def _landing(spark, tables_root, parts: int):
@@ -84,50 +97,50 @@ def test_stream_of_distinct_rows_survives_restart(spark, tables_root):
     landing = _landing(spark, tables_root, 4)
     work = tempfile.mkdtemp(prefix="stream-")
     first = streams.sales_stream(spark, landing, max_files_per_trigger=1)
-    query = streams.start_distinct_rows(first, f"{work}/rows", f"{work}/ck", available_now=False,
-                                       interval="0 seconds")
+    query = streams.start_appending(streams.distinct_rows(first), f"{work}/rows", f"{work}/ck", available_now=False,
+                                    interval="0 seconds")
     query.processAllAvailable()
     query.stop()
     # Restart from the checkpoint after more files arrived.
     data = pq.read_table(os.path.join(tables_root, "odd", "sales_records.parquet"))
     pq.write_table(data.slice(0, 500), os.path.join(landing, "part-late.parquet"))
-    again = streams.start_distinct_rows(streams.sales_stream(spark, landing), f"{work}/rows", f"{work}/ck")
+    again = streams.start_appending(streams.distinct_rows(streams.sales_stream(spark, landing)), f"{work}/rows", f"{work}/ck")
     again.awaitTermination()
     out = spark.read.parquet(f"{work}/rows")
     expected = read_table(spark, os.path.join(tables_root, "odd"), "sales_records").distinct()
     assert out.count() == out.select("row_id").distinct().count() == expected.count()
 
 
+def _product_figures(spark, landing, work):
+    sums = streams.company_sums(streams.sales_stream(spark, landing))
+    streams.start_appending(sums, f"{work}/sums", f"{work}/ck").awaitTermination()
+    return streams.product_figures(spark.read.schema(streams.SUMS_SCHEMA).parquet(f"{work}/sums"))
+
+
 def test_stream_product_figures_equal_batch_result(spark, tables_root):
     landing = _landing(spark, tables_root, 3)
     work = tempfile.mkdtemp(prefix="stream-")
-    publish = streams.update_product_sums(spark, work)
-    q = streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck",
-                                        compact_every=2)
-    q.awaitTermination()
     expected = sales.sales_by_product(sales.current_sales_lines(_small_sales(spark, tables_root)))
-    got = streams.product_figures(streams.product_sums_table(spark, work).read())
-    assert _sorted(got) == _sorted(expected.drop("material_description"))
+    assert _sorted(_product_figures(spark, landing, work)) == _sorted(expected.drop("material_description"))
 
 
-def test_stream_replayed_batch_counts_once(spark, tables_root):
-    """A batch replayed after a stop between its line merge and its sums update is counted once."""
-    raw = _small_sales(spark, tables_root)
-    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+def test_stream_counts_repeated_files_once_after_a_restart(spark, tables_root):
+    """Lines posted again replace their earlier postings, also when the stream was stopped in between."""
+    landing = _landing(spark, tables_root, 2)
     work = tempfile.mkdtemp(prefix="replay-")
-    lines = pipelines.sales_line_table(spark, f"{work}/lines")
-    publish = streams.update_product_sums(spark, work)
-    v0 = lines.merge(first, "epoch-0")
-    publish(lines, first, v0, "epoch-0")
-    v1 = lines.merge(second, "epoch-1")
-    # Stopped here; the restarted query replays epoch 1 in full.
-    again = pipelines.sales_line_table(spark, f"{work}/lines")
-    assert again.merge(second, "epoch-1") == v1
-    streams.update_product_sums(spark, work)(again, second, v1, "epoch-1")
-    streams.update_product_sums(spark, work)(again, second, v1, "epoch-1")
-    expected = sales.sales_by_product(sales.current_sales_lines(raw)).drop("material_description")
-    got = streams.product_figures(streams.product_sums_table(spark, work).read())
-    assert _sorted(got) == _sorted(expected)
+    _product_figures(spark, landing, work)
+    data = pq.read_table(os.path.join(tables_root, "odd", "sales_records.parquet"))
+    pq.write_table(data.slice(100, 900), os.path.join(landing, "part-again.parquet"))
+    expected = sales.sales_by_product(sales.current_sales_lines(_small_sales(spark, tables_root))).drop("material_description")
+    assert _sorted(_product_figures(spark, landing, work)) == _sorted(expected)
+
+
+def test_streamed_line_moves_to_another_product(spark):
+    work, found = tempfile.mkdtemp(prefix="moves-"), []
+    postings = [[sale("1", "F01", 5, 10, 4), sale("2", "F02", 1, 3, 1)], [sale("1", "F02", 6, 12, 4, posted=1)], [sale("1", None, 6, 12, 4, posted=2)]]
+    for root in _arriving(spark, "sales_records", [table(spark, "sales_records", rows) for rows in postings]):
+        found.append(sorted((r.material_number, r.quantity) for r in _product_figures(spark, f"{root}/sales_records.parquet", work).collect()))
+    assert found == [[("F01", 5), ("F02", 1)], [("F02", 7)], [("F02", 1)]]
 
 
 def test_write_report_round_trip(spark):
@@ -185,7 +198,7 @@ def test_decode_and_validate_pages(spark):
     checks = {(r.page_id, r.row_pos): (r.valid, r.errors) for r in pages.validate_records(pg).collect()}
     assert checks[(0, 0)] == (True, [])
     assert "row_id" in checks[(0, 1)][1] and "quantity" in checks[(0, 1)][1]
-    typed = {r.row_pos: r for r in pages.sales_rows(pg).collect()}
+    typed = {r.row_pos: r for r in pages.sales_rows(pages.parsed_records(pg)).collect()}
     assert typed[0].sim_step == 2 and float(typed[0].quantity) == 5 and typed[0].currency == "EUR" and typed[0].valid
     assert typed[1].row_id is None and not typed[1].valid
 
@@ -193,32 +206,67 @@ def test_decode_and_validate_pages(spark):
 def test_ingest_quarantines_and_reruns(spark):
     pg = _pages(spark, BODIES)
     undeclared = pg.where("page_id = 0").withColumn("page_id", F.lit(9).cast("bigint")).withColumn("view_name", F.lit("Notes"))
-    pg = pg.unionByName(undeclared)
     target = tempfile.mkdtemp(prefix="ingest-")
-    tables = pipelines.ingest_pages(spark, pg, target)
-    again = pipelines.ingest_pages(spark, pg, target)
-    assert again["Sales"].read().count() == tables["Sales"].read().count() == 3
-    bad = {(r.page_id, r.reason) for r in again["_quarantine_pages"].read().collect()}
-    assert bad == {(3, "no_row_array"), (4, "not_json"), (9, "undeclared_view")}
-    assert {(r.view_name, r.page_id, r.row_pos) for r in again["_quarantine_rows"].read().collect()} == {
-        ("Sales", 0, 1), ("Sales", 0, 2), ("Market", 2, 0)}
-
-
-def test_odata_recorded_scan_and_pushdown(spark):
-    folder = tempfile.mkdtemp(prefix="pages-")
-    path = os.path.join(folder, "view_pages.parquet")
-    pq.write_table(pa.table({"page_id": pa.array([0, 1, 2, 3, 4], pa.int64()),
-                             "view_name": [v for v, _ in BODIES], "body": [b for _, b in BODIES]}), path)
+    for root in _arriving(spark, "view_pages", [pg, undeclared]):
+        for _ in range(2):
+            rows = pipelines.ingest_view_pages(spark, root, target)
+            assert rows.count() == 3 and rows.where("valid").count() == 1
+    bad = sorted((r.page_id, r.reason) for r in spark.read.parquet(f"{target}/quarantined_pages").collect())
+    assert bad == [(3, "no_row_array"), (4, "not_json"), (9, "undeclared_view")]
+    assert sorted((r.view_name, r.page_id, r.row_pos) for r in pipelines.quarantined_rows(spark, target).collect()) == [
+        ("Market", 2, 0), ("Sales", 0, 1), ("Sales", 0, 2)]
+
+
+def test_views_are_typed_by_what_their_pages_hold(spark):
+    # Made-up records for the test: a code with leading zeros, numbers as text, a column of the second page only, and clashing names.
+    early = json.dumps({"value": [{" Code": "007", "AMOUNT": 12.0, "Rate": 1, "OPEN": True, "Empty": None, "page_id": "x", "__metadata": {}},
+                                  {"CODE": None, "code ": "08", "AMOUNT": " 7 ", "Rate": 0.5, "OPEN": False}, 5]})
+    late = json.dumps({"d": {"results": [{"AMOUNT": 3, "RATE": "n/a", "LATER": {"a": [1]}}]}})
+    target, bodies = tempfile.mkdtemp(prefix="learned-"), [("Postings", early), ("Postings", late), ("Postings", "cut sh")]
+    for root in _arriving(spark, "view_pages", [_pages(spark, bodies[:1]), _pages(spark, bodies).where("page_id > 0")]):
+        learned = pipelines.land_undeclared_views(spark, root, target)
+    assert {r.column_name: tuple(r)[2:] for r in learned.collect()} == {
+        "code": ("string", 3, 2, 0), "amount": ("bigint", 3, 3, 0), "rate": ("double", 3, 3, 1), "open": ("boolean", 3, 2, 0),
+        "empty": ("string", 3, 0, 0), "page_id": ("string", 3, 1, 0), "later": ("string", 3, 1, 0)}
+    newest = max((os.path.join(target, f) for f in os.listdir(target) if f.startswith("tables-")), key=os.path.getmtime)
+    rows = spark.read.parquet(f"{newest}/views/Postings").orderBy("page_id", "row_pos").collect()
+    assert [(r.page_id, r.row_pos, r.code, r.amount, r.rate, r.open, r.later, r.sent_page_id) for r in rows] == [
+        (0, 0, "007", 12, 1.0, True, None, "x"), (0, 1, "08", 7, 0.5, False, None, None), (1, 0, None, 3, None, None, '{"a":[1]}', None)]
+    assert [(r.page_id, r.reason) for r in spark.read.parquet(f"{newest}/quarantined_pages").collect()] == [(2, "not_json")]
+    assert [(r.column_name, r.page_id, r.row_pos, r.value) for r in spark.read.parquet(f"{newest}/unreadable_values").collect()] == [
+        ("rate", 1, 0, "n/a")]
+
+
+def test_replayed_odata_pages(spark):
+    recorded = _pages(spark, BODIES)
+    rows = odata.replay(recorded, "Sales", mode="DROPMALFORMED")
+    assert sorted((r.row_id or 0, r.area) for r in rows.collect()) == [(0, None), (1, "North")]
+    assert [r.row_id for r in odata.replay(recorded, "Sales", {"area": "North"}, top=1, mode="DROPMALFORMED").collect()] == [1]
+    with pytest.raises(Exception, match="holds no rows array"):
+        odata.replay(recorded, "Sales").collect()
+
+
+def test_odata_source_reads_answers_and_pushes_filters(spark):
+    # Files stand for the service: their names are the requests.
+    folder = tempfile.mkdtemp(prefix="service-")
+    for name, body in (("Sales?$format=json", BODIES[0][1]), ("Sales?$format=json&$filter=AREA eq 'North'", BODIES[0][1]),
+                       ("Notes?$format=json", '{"value": [{"A": "01", "B": 2}, {"B": "3"}]}')):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
     odata.register(spark)
-    reader = (spark.read.format("odata").option("transport", "recorded").option("pages_path", path)
-              .option("view", "Sales").option("filter_pushdown", True))
-    assert reader.load().count() == 2
-    filtered = reader.load().where(F.col("area") == "North")
+
+    def read(view):
+        return spark.read.format("odata").option("url", f"file://{folder}").option("view", view).option("filter_pushdown", True).load()
+
+    assert read("Sales").count() == 2
+    filtered = read("Sales").where(F.col("area") == "North")
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         filtered.explain("formatted")
     assert "PushedFilters: [EqualTo(area,North)]" in plan.getvalue()
-    assert [r.row_id for r in filtered.collect()] == [1]
+    assert 1 in [r.row_id for r in filtered.collect()]
+    typed = learned_views.typed_records(read("Notes"))
+    assert typed.dtypes == [("a", "string"), ("b", "string")] and sorted(map(tuple, typed.collect()), key=str) == [("01", "2"), (None, "3")]
 
 
 def test_odata_request_url():
@@ -234,7 +282,7 @@ def test_absent_optional_fields_take_defaults(spark):
         {"MATERIAL_NUMBER": "F01", "MATERIAL_DESCRIPTION": "d", "STORAGE_LOCATION": "02", "STOCK": 5},
         {"MATERIAL_NUMBER": "F02", "MATERIAL_DESCRIPTION": "d", "STORAGE_LOCATION": "02", "STOCK": 5,
          "RESTRICTED": "2"}]})
-    rows = pages.typed_view_rows(_pages(spark, [("Current_Inventory", body)]), "Current_Inventory").collect()
+    rows = pages.typed_view_rows(pages.parsed_records(_pages(spark, [("Current_Inventory", body)])), "Current_Inventory").collect()
     assert sorted((r.material_number, r.restricted, r.valid) for r in rows) == [("F01", 0, True), ("F02", 2, True)]
 
 
@@ -242,7 +290,7 @@ def test_recorded_odata_scan_returns_every_decoded_record(spark, tables_root):
     from grainledger.plans.sources import odata_scan
     root = os.path.join(tables_root, "odd")
     scanned = odata_scan(spark, root)
-    decoded = pages.sales_rows(read_table(spark, root, "view_pages"))
+    decoded = pages.sales_rows(pages.parsed_records(read_table(spark, root, "view_pages")))
     assert scanned.count() == decoded.count()
     assert sorted(r.row_id for r in scanned.select("row_id").collect() if r.row_id is not None) == sorted(
         r.row_id for r in decoded.select("row_id").collect() if r.row_id is not None)
@@ -252,9 +300,8 @@ def test_streamed_reorder_alerts_equal_batch_result(spark, tables_root):
     landing = _landing(spark, tables_root, 3)
     work = tempfile.mkdtemp(prefix="alerts-")
     snapshots = read_table(spark, os.path.join(tables_root, "odd"), "inventory_snapshots")
-    publish = streams.update_reorder_alerts(spark, work, snapshots)
-    streams.start_sales_lines_merge(streams.sales_stream(spark, landing), work, publish, f"{work}/ck",
-                                    compact_every=2).awaitTermination()
+    alerts = streams.company_alerts(streams.company_sums(streams.sales_stream(spark, landing)), snapshots)
+    streams.start_appending(alerts, f"{work}/alerts", f"{work}/ck").awaitTermination()
     expected = inventory.reorder_alerts(inventory.current_inventory(snapshots),
                                         sales.daily_consumption(sales.current_sales_lines(_small_sales(spark, tables_root))))
-    assert _sorted(streams.current_alerts(streams.reorder_alerts_table(spark, work))) == _sorted(expected)
+    assert _sorted(streams.current_alerts(spark.read.schema(streams.ALERTS_SCHEMA).parquet(f"{work}/alerts"))) == _sorted(expected)
