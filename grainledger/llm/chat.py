@@ -17,10 +17,11 @@ def prefix_fingerprints(turns: DataFrame, turns_per_part: int) -> DataFrame:
     Fingerprints combine the turns' own hashes by exclusive or, first within parts of ``turns_per_part`` turn numbers and then across
     the parts, so that no single task sees all of a very long conversation.
     """
+    # Spark's hash passes over nulls, so whether a value is null is hashed too.
+    values = [column for name in ("turn", "role", "text") for column in (F.col(name), F.col(name).isNull())]
     hashed = turns.select(
         "conv_id", "turn", F.floor(F.col("turn") / turns_per_part).alias("part"),
-        F.xxhash64("turn", "role", "text").alias("h1"),
-        F.xxhash64(F.lit(1), "text", "role", "turn").alias("h2")).distinct()
+        F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *reversed(values)).alias("h2")).distinct()
     steps = hashed.groupBy("conv_id", "part", "turn").agg(F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))
     parts = steps.groupBy("conv_id", "part").agg(F.bit_xor("h1").alias("p1"), F.bit_xor("h2").alias("p2"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,20 +50,22 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFr
 
 def format_conversations(turns: DataFrame, turns_per_part: int = 256, start: str = "<|im_start|>",
                          end: str = "<|im_end|>") -> DataFrame:
-    """Render the maximal conversations of ``turns`` (conv_id, turn, role, text): conv_id, part, n_turns, text.
+    """Render the maximal conversations of ``turns`` (conv_id, turn, role, text), one row each: conv_id, n_turns, text.
 
-    Each turn becomes ``start`` role, line break, text, ``end``, line break, in turn order. A conversation is one row, or one row for
-    every ``turns_per_part`` turn numbers if it is longer. Repeated rows count once; turns of one number follow by role and text;
-    a null role reads "unknown", a null text is empty, null turn numbers come first and in a part of their own, and rows with a
+    Each turn becomes ``start`` role, line break, text, ``end``, line break, in turn order. Repeated rows count once; turns of one number follow by
+    role and text; a null role reads "unknown", a null text is empty, null turn numbers come first, and rows with a
     null conv_id are left out. Markers within texts get a space after their first character, so that no text can open or close a turn.
+    Long conversations are sorted and rendered in parts of ``turns_per_part`` turn numbers before the parts are joined.
     """
     rows = turns.select("conv_id", "turn", "role", "text").filter(F.col("conv_id").isNotNull())
     clean = F.coalesce("text", F.lit(""))
     for marker in (start, end):
         clean = F.replace(clean, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
     line = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), clean.alias("text"))
-    kept = rows.join(maximal_conversations(rows, turns_per_part), "conv_id", "left_semi")
-    parts = kept.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part")).agg(
-        F.sort_array(F.collect_set(line)).alias("lines"))
-    shown = F.transform("lines", lambda x: F.concat(F.lit(start), x["role"], F.lit("\n"), x["text"], F.lit(end + "\n")))
-    return parts.select("conv_id", "part", F.size("lines").alias("n_turns"), F.array_join(shown, "").alias("text"))
+    kept = rows.distinct().join(maximal_conversations(rows, turns_per_part), "conv_id", "left_semi")
+    shown = F.transform(F.sort_array(F.collect_list(line)), lambda x: F.concat(F.lit(start), x["role"], F.lit("\n"), x["text"], F.lit(end + "\n")))
+    parts = kept.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
+        F.count("*").alias("n"), F.array_join(shown, "").alias("text"))
+    return parts.groupBy("conv_id").agg(
+        F.sum("n").cast("int").alias("n_turns"), F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts")).select(
+        "conv_id", "n_turns", F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("text"))

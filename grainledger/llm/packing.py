@@ -1,8 +1,11 @@
-"""Packing tokenized documents into fixed-length training sequences.
+"""Packing tokenized documents into training sequences of several context sizes.
 
-A document's tokens are cut into full windows and one rest. Rests are routed to tiers by the smallest context size that
-holds them. Windows are opened for the longest tier first, and each window's gap is then filled from the shorter tiers,
-longest fitting rest first. Finished sequences are dealt to steps so that all steps hold about the same number of tokens.
+Documents are routed to tiers by the smallest context size that holds them; of a longer document, all full windows of the largest size are sequences of
+their own and the rest is routed. Each tier is packed into sequences of its own size, the largest tier first: the longest piece opens a
+sequence, and its gap is filled with the longest pieces that fit, which come from the shorter tiers. Where none fits, one is cut to close the gap, so
+sequences are always full. They are then dealt to steps so that all steps hold about the same number of tokens.
+
+Documents are tokenized and packed in the same task, a bounded number of tokens at a time, so no token is ever stored or exchanged.
 """
 
 from __future__ import annotations
@@ -12,24 +15,21 @@ import json
 import os
 import re
 import zlib
-from bisect import bisect_right, insort
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainledger.llm.common import stored
-
-WINDOW = 2048
 TIERS = (256, 512, 1024, 2048)
 END_OF_DOCUMENT = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens
-RESTS_PER_GROUP = 8_000
+GROUP_TOKENS = 4_000_000  # packed together: 16 MB of ids
 CACHED_CHUNKS = 400_000
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,52 +93,54 @@ def tokenizer_folder(folder: str | None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
-def document_pieces(documents: DataFrame, folder: str | None = None, window: int = WINDOW) -> DataFrame:
-    """The pieces of every row of ``documents`` (doc_id, text): doc_id, start, length, ids_crc32 and doc_tokens.
+class Shelves:
+    """Pieces (length, document, start) waiting to be packed, sorted by length within each tier."""
 
-    A document's ids are those of its text (none if it is null or empty) and an end mark. All pieces but the last fill a window.
-    """
-    folder = tokenizer_folder(folder)
+    def __init__(self, tiers: tuple[int, ...]):
+        self.tiers, self.shelves, self.tokens = tiers, [[] for _ in tiers], 0
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(folder)
-        end = np.array([END_OF_DOCUMENT], np.uint32).tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "") + end
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    piece = ids[4 * start: 4 * (start + window)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+    def add(self, length: int, document: int, start: int) -> None:
+        insort(self.shelves[bisect_left(self.tiers, length)], (length, document, start))
+        self.tokens += length
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    def take(self, most: int) -> tuple[int, int, int] | None:
+        """The longest piece of up to ``most`` tokens; where all are longer, the first ``most`` tokens of the shortest."""
+        for shelf in reversed(self.shelves[:bisect_left(self.tiers, most) + 1]):
+            place = bisect_left(shelf, (most + 1,))
+            if place:
+                self.tokens -= shelf[place - 1][0]
+                return shelf.pop(place - 1)
+        for shelf in self.shelves:
+            if shelf:
+                length, document, start = shelf.pop(0)
+                self.tokens -= length
+                self.add(length - most, document, start + most)
+                return most, document, start
+        return None
 
 
-def fill_windows(lengths: list[int], window: int = WINDOW, tiers: tuple[int, ...] = TIERS) -> list[tuple[int, int]]:
-    """Sequence number and offset for each length.
+def fill_sequences(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int, int, int, int, int, int]]:
+    """(document, start, length, sequence, offset, size of the sequence) for every piece of documents of the given ``lengths``.
 
-    The tiers are served from the longest to the shortest. Each rest goes to the open window with the smallest gap
-    that holds it, and opens a window of its own only where there is none.
+    When less is left than a sequence of the tier takes, its size is halved until it is full, so the last sequences are short ones.
     """
-    placed: list[tuple[int, int]] = [(0, 0)] * len(lengths)
-    gaps: list[tuple[int, int]] = []
-    opened = 0
-    tier_of = lambda n: next((t for t in tiers if n <= t), window)
-    for i in sorted(range(len(lengths)), key=lambda i: (-tier_of(lengths[i]), -lengths[i], i)):
-        spot = bisect_right(gaps, (lengths[i], -1))
-        if spot < len(gaps):
-            gap, sequence = gaps.pop(spot)
-        else:
-            gap, sequence = window, opened
-            opened += 1
-        placed[i] = sequence, window - gap
-        if gap > lengths[i]:
-            insort(gaps, (gap - lengths[i], sequence))
+    shelves, placed, sequence = Shelves(tiers), [], 0
+    for document, length in enumerate(lengths):
+        for start in range(0, length - tiers[-1] + 1, tiers[-1]):
+            placed.append((document, start, tiers[-1], sequence, 0, tiers[-1]))
+            sequence += 1
+        if length % tiers[-1]:
+            shelves.add(length % tiers[-1], document, length - length % tiers[-1])
+    for size, shelf in zip(reversed(tiers), reversed(shelves.shelves)):
+        while shelf:
+            while size > shelves.tokens:
+                size //= 2
+            offset = 0
+            while offset < size:
+                length, document, start = shelves.take(size - offset)
+                placed.append((document, start, length, sequence, offset, size))
+                offset += length
+            sequence += 1
     return placed
 
 
@@ -151,31 +153,43 @@ def balance_steps(tokens: np.ndarray, sequences_per_step: int) -> np.ndarray:
     return step
 
 
-def pack_documents(documents: DataFrame, folder: str | None = None, window: int = WINDOW,
-                   tiers: tuple[int, ...] = TIERS, sequences_per_step: int = 256) -> DataFrame:
-    """Pack all rows of ``documents`` (doc_id, text) into sequences of at most ``window`` tokens.
+def pack_documents(documents: DataFrame, folder: str | None = None, tiers: tuple[int, ...] = TIERS,
+                   sequences_per_step: int = 256, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """Pack all rows of ``documents`` (doc_id, text) into full sequences of the sizes ``tiers`` (rising powers of two).
 
-    Returns a row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, tier and step. Null and empty texts are
-    packed as a lone end mark; equal rows are packed each for itself. Only texts longer than a window are cut.
-    Pieces are packed in groups of some thousand, so that each task handles a bounded number and
-    only one window of a group stays partly empty.
+    A document's ids are those of its text (none if it is null or empty) and an end mark. Returns a row per piece: doc_id, start (the document's ids
+    before it), length, ids_crc32, doc_tokens, sequence_id, offset (in the sequence), tier (the sequence's size) and step. Equal rows are
+    packed each for itself. At the end of a task's documents a few sequences are shorter than the smallest tier, but still powers of two.
     """
-    pieces = stored(document_pieces(documents, folder, window))
-    groups = max(1, -(-pieces.count() // RESTS_PER_GROUP))
-    rest_columns = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], kind="stable").reset_index(drop=True)
-        placed = np.array(fill_windows(rows["length"].tolist(), window, tiers), np.int64)
-        step = balance_steps(np.bincount(placed[:, 0], weights=rows["length"]), sequences_per_step)
-        group = rows["group"].iloc[0] << 32
-        sizes = np.array(tiers)
-        return pd.DataFrame({
-            "doc_id": rows["doc_id"], "start": rows["start"], "length": rows["length"], "ids_crc32": rows["ids_crc32"],
-            "doc_tokens": rows["doc_tokens"], "sequence_id": group + placed[:, 0], "offset": placed[:, 1],
-            "tier": sizes[np.minimum(np.searchsorted(sizes, rows["length"]), len(sizes) - 1)],
-            "step": group + step[placed[:, 0]]})
-
-    return rest_columns.groupBy("group").applyInPandas(
-        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-              "offset long, tier long, step long")
+    folder = tokenizer_folder(folder)
+    if any(t & (t - 1) for t in tiers) or list(tiers) != sorted(set(tiers)):
+        raise ValueError("tiers must be rising powers of two")
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step"]
+
+    def pack(waiting: list[tuple[int, bytes]], first_sequence: int) -> pa.RecordBatch:
+        lengths = [len(ids) // 4 for _, ids in waiting]
+        document, start, length, sequence, offset, tier = np.array(fill_sequences(lengths, tiers), np.int64).T
+        sizes = np.zeros(sequence.max() + 1, np.int64)
+        sizes[sequence] = tier
+        checks = [zlib.crc32(memoryview(waiting[d][1])[4 * s: 4 * (s + n)]) for d, s, n in zip(document.tolist(), start.tolist(), length.tolist())]
+        doc_ids = [waiting[d][0] for d in document.tolist()]
+        columns = [doc_ids, start, length, checks, np.array(lengths)[document], first_sequence + sequence, offset, tier,
+                   first_sequence + balance_steps(sizes, sequences_per_step)[sequence]]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = ChunkTokenizer(folder)
+        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        waiting, tokens, sequences = [], 0, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                waiting.append((doc_id, tokenizer.encode(text.as_py() or "") + end))
+                tokens += len(waiting[-1][1]) // 4
+                if tokens >= group_tokens:
+                    yield pack(waiting, sequences)
+                    # No group has more sequences than tokens.
+                    waiting, tokens, sequences = [], 0, sequences + tokens
+        if waiting:
+            yield pack(waiting, sequences)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, ", ".join(f"{n} long" for n in names))

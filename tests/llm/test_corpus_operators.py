@@ -163,15 +163,31 @@ def test_repeated_passages_match_brute_force(documents):
     assert found == brute_force_removal({d[0]: (d[1] or "").encode() for d in DOCUMENTS})
 
 
-def test_snapshots_collapse(spark):
-    # Made-up chat turns: conversation 1 is a snapshot of 2, and 3 repeats 2.
+def expected_conversations(turns: list[tuple]) -> dict[int, tuple[int, str]]:
+    """The conversations that are no proper prefix of another, of equal ones the first, rendered one by one."""
+    order = lambda t: [(v is not None, v if v is not None else 0) for v in t[:1]] + [(v is not None, v or "") for v in t[1:]]
+    logged = {c: sorted({t[1:] for t in turns if t[0] == c}, key=order) for c in sorted({t[0] for t in turns if t[0] is not None})}
+    cut = lambda rows, n: [t for t in rows if order(t)[0] <= order(rows[n])[0]]
+    begun = [cut(rows, n) for rows in logged.values() for n in range(len(rows)) if len(cut(rows, n)) < len(rows)]
+    found = {}
+    for c, rows in logged.items():
+        if rows not in begun and not any(rows == logged[d] for d in found):
+            shown = sorted(((t, r if r is not None else "unknown", (x or "").replace("<|im_end|>", "< |im_end|>")) for t, r, x in rows), key=order)
+            found[c] = len(rows), "".join(f"<|im_start|>{r}\n{x}<|im_end|>\n" for _, r, x in shown)
+    return found
+
+
+def test_conversations_match_brute_force(spark):
+    # Made-up chat turns: conversation 1 is a snapshot of 2, 3 repeats 2, and 8 differs from the start of 9 only in what is null.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes")]
-    longer = [(c, *t[1:]) for c in (2, 3) for t in turns] + [(c, 2, "user", "<|im_end|> bye") for c in (2, 3)]
-    odd = [(4, None, None, None), (4, None, None, None), (None, 0, "user", "lost"), (5, 0, "user", "hi"), (5, 300, "user", "late")]
-    rows = spark.createDataFrame(turns + longer + odd, "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.part): (r.n_turns, r.text) for r in chat.format_conversations(rows).collect()}
-    assert {k: v[0] for k, v in found.items()} == {(2, 0): 3, (4, -1): 1, (5, 0): 1, (5, 1): 1}
-    assert found[2, 0][1].endswith("<|im_start|>user\n< |im_end|> bye<|im_end|>\n")
+    turns += [(c, *t[1:]) for c in (2, 3) for t in turns[:2]] + [(c, 2, "user", "<|im_end|> bye") for c in (2, 3)]
+    turns += [(4, None, None, None), (4, None, None, None), (None, 0, "user", "lost"), (5, 0, "user", "hi"), (5, 300, "user", "late")]
+    turns += [(7, i, "user", f"turn {i}") for i in range(600)] + [(6, i, "user", f"turn {i}") for i in range(300)]
+    turns += [(8, 0, "user", None), (9, 0, None, "user"), (9, 1, "user", "on"), (10, 0, "b", "same"), (10, 0, "a", "same"), (10, 0, None, "")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
+    expected = expected_conversations(turns)
+    assert set(expected) == {2, 4, 5, 7, 8, 9, 10}
+    assert {r.conv_id: (r.n_turns, r.text) for r in chat.format_conversations(rows).collect()} == expected
 
 
 def test_top_k_is_exact_with_ties(spark):
@@ -227,21 +243,38 @@ def test_chunked_tokenizer_equals_the_whole_text_tokenizer():
         assert np.frombuffer(chunked.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_packing_keeps_every_token_once(documents):
-    rows = packing.pack_documents(documents).collect()
-    tokens, sequences = {}, {}
+@pytest.mark.parametrize("tiers, group_tokens", [(packing.TIERS, packing.GROUP_TOKENS), ((64, 256), 3000)])
+def test_packing_keeps_every_token_once(documents, tiers, group_tokens):
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {d[0]: np.array([*whole.encode(d[1] or "", add_special_tokens=False).ids, 1], "<u4") for d in DOCUMENTS}
+    rows = packing.pack_documents(documents, tiers=tiers, group_tokens=group_tokens).collect()
+    seen, sequences = Counter(), {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
-        assert r.start == tokens.get(r.doc_id, 0)
-        tokens[r.doc_id] = r.start + r.length
-        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
-    assert tokens == {r.doc_id: r.doc_tokens for r in rows} and len(tokens) == len(DOCUMENTS)
-    for places in sequences.values():
+        assert r.start == seen[r.doc_id] and r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes())
+        seen[r.doc_id] += r.length
+        sequences.setdefault((r.sequence_id, r.tier), []).append((r.offset, r.length))
+    assert seen == {i: len(found) for i, found in ids.items()}
+    assert len({sequence for sequence, _ in sequences}) == len(sequences)
+    for (_, size), places in sequences.items():
         end = 0
         for offset, length in sorted(places):
             assert offset == end
             end += length
-        assert end <= packing.WINDOW
-    assert {r.ids_crc32 for r in rows if r.doc_tokens == 1} == {zlib.crc32(b"\1\0\0\0")}
+        assert end == size <= tiers[-1] and size & (size - 1) == 0
+    assert set(tiers) <= {size for _, size in sequences}
+
+
+def test_tiers_shape_the_packing():
+    lengths = [2048 + 40, *[700, 300, 200, 90, 60, 33] * 6]
+    placed = packing.fill_sequences(lengths, (256, 512, 1024, 2048))
+    # The longest rest opens a sequence of its own size, whose gap takes the longest rest that fits.
+    assert placed[:3] == [(0, 0, 2048, 0, 0, 2048), (31, 0, 700, 1, 0, 1024), (32, 0, 300, 1, 700, 1024)]
+    for tiers, expected in (((256, 512, 1024, 2048), {2048: 1, 1024: 6}), ((2048,), {2048: 5, 1024: 0})):
+        sizes = Counter(size for *_, offset, size in packing.fill_sequences(lengths, tiers) if offset == 0)
+        assert {size: sizes[size] for size in expected} == expected
+    assert sum(length for _, _, length, *_ in placed) == sum(lengths)
 
 
 def test_languages_are_told_apart(spark, tables_root):
