@@ -11,14 +11,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainledger.llm.common import stored
+
 FEATURES = 4096
 PER_LANGUAGE = 500  # training texts per language
 CENTROIDS = 3
+PARTS = 64
 UNKNOWN = "und"
 
 LETTER = regex.compile(r"\p{L}")
@@ -72,11 +76,16 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), using up to ``per_language`` (at most 1,000) texts of each language,
-    chosen by a hash of doc_id. Rows without text or lang are left out; without any row, every text is unknown."""
+    chosen by a hash of doc_id. Rows without text or lang are left out; without any row, every text is unknown.
+
+    Texts are ranked within parts of a language before the rest of each part is ranked together, so that no task sees all rows of a common
+    language. Each language is clustered by a task of its own; only feature counts and centroids come to the driver.
+    """
     usable = labelled.filter("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).filter(
-        F.col("n") <= min(per_language, 1000)).select("doc_id").distinct()
+    most = min(per_language, 1000)
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("part", F.pmod("hash", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("hash", "doc_id"))).filter(F.col("n") <= most)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,22 +94,37 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
                 [pa.array(ids, pa.int64()), pa.array(languages, pa.string()),
                  pa.array([ngram_counts(t).tobytes() for t in texts], pa.binary())], ["doc_id", "lang", "counts"])
 
-    rows = sorted(usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(
-        vectors, "doc_id long, lang string, counts binary").collect(), key=lambda r: (r["lang"], r["doc_id"], r["counts"]))
-    if not rows:
+    sample = stored(usable.select("doc_id", "text", "lang").join(
+        F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").mapInArrow(vectors, "doc_id long, lang string, counts binary"))
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(FEATURES + 1, np.int64)  # the last number counts the texts themselves
+        for batch in batches:
+            for counts in batch.column(0).to_pylist():
+                texts[:-1] += np.frombuffer(counts, np.float32) > 0
+                texts[-1] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(texts)], ["feature", "texts"])
+
+    texts = np.zeros(FEATURES + 1)
+    for row in sample.select("counts").mapInArrow(present, "feature long, texts long").groupBy("feature").agg(F.sum("texts")).collect():
+        texts[row[0]] = row[1]
+    if not texts[-1]:
         return LanguageModel([UNKNOWN], np.zeros((1, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.ones(1))
-    counts = np.vstack([np.frombuffer(r["counts"], np.float32) for r in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    scaled, languages = unit(np.sqrt(counts) * weights), np.array([r["lang"] for r in rows])
-    names, found, least = [], [], []
-    for language in sorted(set(languages)):
-        own = scaled[languages == language]
+    weights = np.log((1 + texts[-1]) / (1 + texts[:-1])).astype(np.float32) + np.float32(0.1)
+
+    def centers(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "counts"])
+        own = unit(np.sqrt(np.vstack([np.frombuffer(counts, np.float32) for counts in rows["counts"]])) * weights)
         group = cluster(own, centroids)
-        names += [str(language)] * len(group)
-        found.append(group)
         # A quarter of the outermost training texts' cosine: only what resembles no language falls below.
-        least += [0.25 * float(np.quantile((own @ group.T).max(axis=1), 0.01))] * len(group)
-    return LanguageModel(names, np.vstack(found).astype(np.float32), weights, np.array(least))
+        least = 0.25 * float(np.quantile((own @ group.T).max(axis=1), 0.01))
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "number": range(len(group)), "least": least,
+                             "centroid": [c.astype(np.float32).tobytes() for c in group]})
+
+    found = sample.groupBy("lang").applyInPandas(centers, "lang string, number int, least double, centroid binary").collect()
+    found.sort(key=lambda r: (r["lang"], r["number"]))
+    return LanguageModel([r["lang"] for r in found], np.vstack([np.frombuffer(r["centroid"], np.float32) for r in found]), weights,
+                         np.array([r["least"] for r in found]))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product: ball-tree branch and bound over shards.
 
-The vectors are dealt to shards, and each shard gets a ball tree. No vector in a ball with center c and radius r can
+The vectors are dealt to shards, and each shard gets a ball tree, built once and stored. No vector in a ball with center c and radius r can
 score more than q.c + r|q|, so a query opens its balls from the highest bound down and stops where the bound falls below
-its k-th best score so far. A task takes a block of queries through several shards and carries that score along.
+its k-th best score so far. A task holds the trees of a few shards; all queries pass through it in blocks, carrying that score from tree to tree.
+Queries are much fewer than vectors, so they travel and the vectors stay.
 """
 
 from __future__ import annotations
@@ -21,29 +22,48 @@ LEAF = 256
 
 
 @dataclass
-class Ball:
-    """A node of the tree: the ball around rows ``start`` to ``stop``, and its children."""
-
-    center: np.ndarray
-    radius: float
-    start: int
-    stop: int
-    children: tuple["Ball", ...] = ()
-
-
-def build_tree(vectors: np.ndarray, order: np.ndarray, start: int, stop: int, leaf: int = LEAF) -> Ball:
-    """Build the tree over ``order[start:stop]``, sorting that stretch so that every ball's rows lie together."""
-    own = vectors[order[start:stop]]
-    center = own.mean(axis=0)
-    distances = np.linalg.norm(own - center, axis=1)
-    ball = Ball(center, float(distances.max()) * (1 + 1e-9) + 1e-6, start, stop)
-    if stop - start > leaf and ball.radius > 1e-5:
-        far = own[np.argmax(distances)]
-        farthest = own[np.argmax(np.linalg.norm(own - far, axis=1))]
-        order[start:stop] = order[start:stop][np.argsort(own @ (farthest - far), kind="stable")]
-        middle = (start + stop) // 2
-        ball.children = build_tree(vectors, order, start, middle, leaf), build_tree(vectors, order, middle, stop, leaf)
-    return ball
+class BallTree:
+    """The rows of a shard, ordered so that every ball's rows lie together, and the balls: node 0 holds all rows.
+
+    ``spans`` has the first row, the row after the last and the first of two neighbouring children (0: a leaf) of every node.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    centers: np.ndarray
+    radii: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf: int = LEAF) -> "BallTree":
+        order = np.argsort(ids, kind="stable")
+        centers, radii, spans = [], [], [[0, len(ids), 0]]
+        for start, stop, _ in spans:  # grows while it is walked through
+            own = vectors[order[start:stop]]
+            center = own.mean(axis=0)
+            distances = np.linalg.norm(own - center, axis=1)
+            centers.append(center)
+            radii.append(float(distances.max()) * (1 + 1e-9) + 1e-6)
+            if stop - start > leaf and radii[-1] > 1e-5:
+                far = own[np.argmax(distances)]
+                farthest = own[np.argmax(np.linalg.norm(own - far, axis=1))]
+                order[start:stop] = order[start:stop][np.argsort(own @ (farthest - far), kind="stable")]
+                middle = (start + stop) // 2
+                spans[len(centers) - 1][2] = len(spans)
+                spans += [[start, middle, 0], [middle, stop, 0]]
+        return cls(ids[order], vectors[order], np.vstack(centers), np.array(radii), np.array(spans))
+
+    def packed(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).tobytes() for name in TREE_PARTS}
+
+    @classmethod
+    def unpacked(cls, row, dims: int) -> "BallTree":
+        read = lambda name, kind, width: np.frombuffer(getattr(row, name), kind).reshape((-1, width) if width else -1)
+        return cls(read("ids", np.int64, 0), read("vectors", np.float64, dims), read("centers", np.float64, dims),
+                   read("radii", np.float64, 0), read("spans", np.int64, 3))
+
+
+TREE_PARTS = ("ids", "vectors", "centers", "radii", "spans")
 
 
 class TopK:
@@ -66,19 +86,19 @@ class TopK:
         best = np.lexsort((found, -scores), axis=-1)[:, :self.k]
         self.scores[rows], self.found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, leaf: int = LEAF) -> None:
+    def search(self, tree: BallTree) -> None:
         """Take all queries through the ball tree of one shard."""
-        order = np.argsort(ids, kind="stable")
-        root = build_tree(vectors, order, 0, len(ids), leaf)
-        level, leaves = [(root, np.full(len(self.ids), np.inf))], []
+        level, leaves = [(0, np.full(len(self.ids), np.inf))], []
         while level:  # bounds tighten on the way down
             below = []
-            for ball, bound in level:
-                bound = np.minimum(bound, self.vectors @ ball.center + ball.radius * self.norms)
+            for node, bound in level:
+                bound = np.minimum(bound, self.vectors @ tree.centers[node] + tree.radii[node] * self.norms)
                 if (bound >= self.scores[:, -1]).any():
-                    below += [(child, bound) for child in ball.children]
-                    if not ball.children:
-                        leaves.append((ball, bound))
+                    child = tree.spans[node, 2]
+                    if child:
+                        below += [(child, bound), (child + 1, bound)]
+                    else:
+                        leaves.append((node, bound))
             level = below
         if not leaves:
             return
@@ -92,13 +112,8 @@ class TopK:
             if not len(open_rows):
                 break
             for number in np.unique(choice[open_rows]):
-                ball = leaves[number][0]
-                members = order[ball.start:ball.stop]
-                self.compare(open_rows[choice[open_rows] == number], ids[members], vectors[members])
-
-
-def unpack(rows: bytes, dims: int) -> np.ndarray:
-    return np.frombuffer(rows, np.float64).reshape(-1, dims)
+                start, stop, _ = tree.spans[leaves[number][0]]
+                self.compare(open_rows[choice[open_rows] == number], tree.ids[start:stop], tree.vectors[start:stop])
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16_384, block_rows: int = 4_096,
@@ -106,55 +121,60 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``: query_id, rank, vec_id, score.
 
     Both have vec_id (long) and v (array of whole numbers). A query is never its own result; ties go to the smaller vec_id, and
-    repeated rows are candidates each. Repeated queries are answered each, with ``k`` rows of their own. Rows with a null vector or component take no part; shorter vectors are
-    filled up with zeros. Scores are exact below 2**53. Each block of queries meets each shard once.
+    repeated rows are candidates each. Repeated queries are answered each, with ``k`` rows of their own. Rows with a null vector or component take
+    no part; shorter vectors are filled up with zeros. Scores are exact below 2**53. Up to ``lane_shards`` shards are searched by one task, fewer
+    where that leaves cores idle.
     """
     clean = lambda df: df.filter("v is not null and not exists(v, x -> x is null)").select("vec_id", "v")
     shape = clean(vectors).agg(F.count("*").alias("n"), F.max(F.size("v")).alias("dims")).first()
     count, dims = shape["n"], max(1, shape["dims"] or 1)
-    query_count = clean(queries).count()
-    shards, blocks = max(1, -(-count // shard_rows)), max(1, -(-query_count // block_rows))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    lanes = max(1, -(-count // (shard_rows * lane_shards)), min(cores, -(-count // LEAF)))
+    shards = lanes * max(1, -(-count // (lanes * shard_rows)))
+    blocks = max(1, -(-clean(queries).count() // block_rows))
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id", kind="stable")
+    def matrix(group: pd.DataFrame) -> np.ndarray:
         rows = np.zeros((len(group), dims))
         for i, v in enumerate(group["v"]):
             rows[i, :min(dims, len(v))] = v[:dims]
-        return pd.DataFrame({"part": [group["part"].iloc[0]], "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
-                             "rows": [rows.tobytes()]})
+        return rows
 
-    def pack(df: DataFrame, parts: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
-        return df.select("vec_id", F.col("v").cast("array<double>").alias("v"), part).groupBy("part").applyInPandas(
-            packed, "part long, ids binary, rows binary")
+    def plant(group: pd.DataFrame) -> pd.DataFrame:
+        tree = BallTree.build(group["vec_id"].to_numpy(np.int64), matrix(group))
+        return pd.DataFrame([{"part": group["part"].iloc[0], **tree.packed()}])
 
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    candidates = stored(pack(clean(vectors), shards)).select("part", "ids", "rows", every_block)
-    asked = stored(pack(clean(queries), blocks)).select(
-        F.col("part").alias("block"), F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"))
-    lane = F.floor(F.col("part") / lane_shards).alias("lane")
-    meetings = candidates.join(asked, "block").select("block", lane, "part", "ids", "rows", "query_ids", "query_rows")
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("vec_id", kind="stable")
+        return pd.DataFrame({"part": group["part"].iloc[:1], "ids": [group["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [matrix(group).tobytes()]})
 
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, best = None, None
+    def dealt(df: DataFrame, parts: int):
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
+        return df.select("vec_id", F.col("v").cast("array<double>").alias("v"), part).groupBy("part")
 
-        def result() -> pd.DataFrame:
-            row, place = np.nonzero(np.isfinite(best.scores))
-            return pd.DataFrame({"block": key[0], "place": row, "query_id": best.ids[row], "vec_id": best.found[row, place],
-                                 "score": best.scores[row, place].astype(np.int64)})
+    binary = ", ".join(f"{name} binary" for name in TREE_PARTS)
+    trees = stored(dealt(clean(vectors), shards).applyInPandas(plant, f"part long, {binary}"))
+    asked = stored(dealt(clean(queries), blocks).applyInPandas(pack, "part long, ids binary, vectors binary"))
+    # Each lane gets its trees first, then every block of queries.
+    visits = trees.withColumn("lane", F.pmod("part", F.lit(lanes)).cast("int")).withColumn("asks", F.lit(False)).unionByName(
+        asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn("asks", F.lit(True)), allowMissingColumns=True)
 
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lane, grown = None, []
         for frame in frames:
-            for meeting in frame.itertuples(index=False):
-                if (meeting.block, meeting.lane) != key:
-                    if best is not None:
-                        yield result()
-                    key = meeting.block, meeting.lane
-                    best = TopK(np.frombuffer(meeting.query_ids, np.int64), unpack(meeting.query_rows, dims), k)
-                best.search(np.frombuffer(meeting.ids, np.int64), unpack(meeting.rows, dims))
-        if best is not None:
-            yield result()
-
-    found = meetings.repartition("block", "lane").sortWithinPartitions("block", "lane", "part").mapInPandas(
+            for visit in frame.itertuples(index=False):
+                if visit.lane != lane:
+                    lane, grown = visit.lane, []
+                if not visit.asks:
+                    grown.append(BallTree.unpacked(visit, dims))
+                    continue
+                best = TopK(np.frombuffer(visit.ids, np.int64), np.frombuffer(visit.vectors, np.float64).reshape(-1, dims), k)
+                for tree in grown:
+                    best.search(tree)
+                row, place = np.nonzero(np.isfinite(best.scores))
+                yield pd.DataFrame({"block": visit.part, "place": row, "query_id": best.ids[row], "vec_id": best.found[row, place],
+                                    "score": best.scores[row, place].astype(np.int64)})
+
+    found = visits.repartitionById(lanes, "lane").sortWithinPartitions("lane", "asks", "part").mapInPandas(
         search, "block long, place long, query_id long, vec_id long, score long")
     # Queries may share an id, but each has a place of its own in its block.
     order = Window.partitionBy("block", "place").orderBy(F.col("score").desc(), "vec_id")
