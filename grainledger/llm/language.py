@@ -22,7 +22,6 @@ from grainledger.llm.common import stored
 FEATURES = 4096
 PER_LANGUAGE = 500  # training texts per language
 CENTROIDS = 3
-PARTS = 64
 UNKNOWN = "und"
 
 LETTER = regex.compile(r"\p{L}")
@@ -78,14 +77,16 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
     """Learn from ``labelled`` (doc_id, text, lang), using up to ``per_language`` (at most 1,000) texts of each language,
     chosen by a hash of doc_id. Rows without text or lang are left out; without any row, every text is unknown.
 
-    Texts are ranked within parts of a language before the rest of each part is ranked together, so that no task sees all rows of a common
-    language. Each language is clustered by a task of its own; only feature counts and centroids come to the driver.
+    Each language's sample is clustered by a task of its own; only feature counts and centroids come to the driver.
     """
     usable = labelled.filter("text is not null and lang is not null")
     most = min(per_language, 1000)
-    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("part", F.pmod("hash", F.lit(PARTS)))
-    for group in (["lang", "part"], ["lang"]):
-        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("hash", "doc_id"))).filter(F.col("n") <= most)
+    # About twice the wanted texts of each language pass by their hash; only they are ranked.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    drawn = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(F.broadcast(sizes), "lang").filter(
+        F.pmod("hash", F.lit(2**20)) * F.col("texts") < 2 * most * 2**20)
+    by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = drawn.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= most)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
