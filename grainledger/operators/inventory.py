@@ -180,6 +180,29 @@ def projected_stock_by_round(current: DataFrame, production: DataFrame, forecast
     return rows.select(*keys, "sim_round", "opening", "receipts", "demand", "closing", shortfall.alias("shortfall"))
 
 
+
+def production_plan(projected: DataFrame, production: DataFrame, profitability: DataFrame) -> DataFrame:
+    """What each company makes of its coming shortfalls, the most profitable products first, within its capacity.
+
+    Capacity is the most that the company has confirmed in one round; free of it is what orders ending in the round don't still take.
+    """
+    open_quantity = F.greatest(F.coalesce(F.col("target_quantity"), F.lit(0)) - F.coalesce(F.col("confirmed_quantity"), F.lit(0)), F.lit(0))
+    rounds = production.dropDuplicates(["production_order"]).groupBy("company_code", "end_round").agg(
+        F.sum(F.coalesce("confirmed_quantity", F.lit(0))).alias("_made"), F.sum(open_quantity).alias("_open"))
+    companies = rounds.groupBy("company_code").agg(
+        F.max("_made").alias("_capacity"), F.map_from_entries(F.collect_list(F.when(
+            F.col("end_round").isNotNull(), F.struct("end_round", "_open")))).alias("_opens"))
+    free = F.col("_capacity") - F.coalesce(F.try_element_at("_opens", F.col("sim_round")), F.lit(0))
+    first = Window.partitionBy("company_code", "sim_round").orderBy(F.col("unit_profit").desc_nulls_last(), "material_number")
+    wanted_before = F.coalesce(F.sum("shortfall").over(first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    planned = F.least(F.col("shortfall"), F.greatest(F.col("free_capacity") - wanted_before, F.lit(0))).cast("bigint")
+    return (projected.where(F.col("shortfall") > 0).join(companies, "company_code", "left")
+            .join(profitability.select("company_code", "material_number", "unit_profit"), ["company_code", "material_number"], "left")
+            .withColumn("free_capacity", F.greatest(F.coalesce(free, F.lit(0)), F.lit(0)).cast("bigint"))
+            .select("company_code", "sim_round", "material_number", "shortfall", "unit_profit", F.row_number().over(first).alias("priority"),
+                    "free_capacity", planned.alias("planned"), (F.col("shortfall") - planned).alias("unmet")))
+
+
 # Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 CURRENT_INVENTORY_SQL = """
@@ -318,3 +341,26 @@ FROM j
 
 
 FORECAST_ACCURACY_SQL = _forecast_accuracy_sql()
+
+
+def _production_plan_sql() -> str:
+    from grainledger.operators.sales import PRODUCT_PROFITABILITY_SQL
+    return f"""
+WITH s AS (SELECT * FROM ({PROJECTED_STOCK_BY_ROUND_SQL}) WHERE shortfall > 0),
+o AS (SELECT DISTINCT * FROM production_orders),
+m AS (SELECT company_code, end_round AS sim_round, sum(coalesce(confirmed_quantity, 0)) AS made,
+        sum(greatest(coalesce(target_quantity, 0) - coalesce(confirmed_quantity, 0), 0)) AS waiting FROM o GROUP BY ALL),
+c AS (SELECT company_code, max(made) AS capacity FROM m GROUP BY ALL),
+f AS (SELECT s.company_code, s.sim_round, s.material_number, s.shortfall, u.unit_profit,
+        greatest(coalesce(c.capacity, 0) - coalesce(m.waiting, 0), 0) AS free_capacity
+      FROM s LEFT JOIN c USING (company_code) LEFT JOIN m USING (company_code, sim_round)
+      LEFT JOIN ({PRODUCT_PROFITABILITY_SQL}) u USING (company_code, material_number)),
+r AS (SELECT *, row_number() OVER w AS priority, sum(shortfall) OVER w AS upto FROM f
+      WINDOW w AS (PARTITION BY company_code, sim_round ORDER BY unit_profit DESC NULLS LAST, material_number ROWS UNBOUNDED PRECEDING))
+SELECT *, greatest(least(shortfall, free_capacity - upto + shortfall), 0) AS planned,
+  shortfall - greatest(least(shortfall, free_capacity - upto + shortfall), 0) AS unmet
+FROM r
+"""
+
+
+PRODUCTION_PLAN_SQL = _production_plan_sql()

@@ -175,6 +175,33 @@ def zone_potential(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> Data
     return both.select("company_code", "material_number", "area", potential.alias("potential"))
 
 
+
+def reconcile_market_report(rows: DataFrame, prices: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the market report says each company sold beside the company's own books, per round, product, channel and area.
+
+    Both sides are summed together, so nothing is lost where only one has rows (status REPORT_ONLY or BOOKS_ONLY). Otherwise they are EQUAL when
+    quantity and value agree and DIFFERENT when not. Descriptions that no price condition knows, and lines without material or area, count under ''.
+    """
+    keys = ["game_id", "company_code", "sim_round", "material_number", "distribution_channel", "area"]
+    unnamed = [F.coalesce(c, F.lit("")).alias(c) for c in ("material_number", "area")]
+    reported = (rows.where(F.col("sales_organization") != WHOLE_MARKET)
+                .join(description_lookup(prices), ["game_id", "material_description"], "left")
+                .select("game_id", F.col("sales_organization").alias("company_code"), F.col("sim_period").alias("sim_round"),
+                        "distribution_channel", *unnamed, F.lit("reported").alias("side"), "quantity", "net_value"))
+    booked = lines.select("game_id", "company_code", "sim_round", "distribution_channel", *unnamed, F.lit("booked").alias("side"), "quantity", "net_value")
+
+    def total(side: str, measure: str, dtype: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(measure))), F.lit(0)).cast(dtype).alias(f"{side}_{measure.removeprefix('net_')}")
+
+    sums = reported.unionByName(booked).groupBy(*keys).agg(
+        *[total(side, "quantity", "bigint") for side in ("reported", "booked")], *[total(side, "net_value", MONEY) for side in ("reported", "booked")],
+        F.min("side").alias("_low"), F.max("side").alias("_high"))
+    equal = (F.col("reported_quantity") == F.col("booked_quantity")) & (F.col("reported_value") == F.col("booked_value"))
+    status = (F.when(F.col("_low") == "reported", "REPORT_ONLY").when(F.col("_high") == "booked", "BOOKS_ONLY")
+              .when(equal, "EQUAL").otherwise("DIFFERENT"))
+    return sums.withColumn("status", status).drop("_low", "_high")
+
+
 # Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 MARKET_ROWS_SQL = "SELECT DISTINCT * FROM market_figures"
@@ -289,3 +316,17 @@ s AS (SELECT *, CASE WHEN market_qty > 0 THEN CAST(own_qty AS DOUBLE) / market_q
 SELECT company_code, material_number, area, CAST(round_even((1.0 - share) * market_qty, 0) AS BIGINT) AS potential
 FROM s
 """)
+
+RECONCILE_MARKET_REPORT_SQL = _with_lines(f"""
+r AS (SELECT game_id, sales_organization AS company_code, sim_period AS sim_round, coalesce(material_number, '') AS material_number,
+        distribution_channel, area, CAST(sum(quantity) AS BIGINT) AS q, CAST(coalesce(sum(net_value), 0) AS DECIMAL(28,2)) AS v
+      FROM ({MARKET_ROWS_SQL}) LEFT JOIN ({DESCRIPTION_LOOKUP_SQL}) USING (game_id, material_description)
+      WHERE sales_organization <> 'Market' GROUP BY ALL),
+b AS (SELECT game_id, company_code, sim_round, coalesce(material_number, '') AS material_number, distribution_channel, coalesce(area, '') AS area,
+        CAST(sum(quantity) AS BIGINT) AS q, CAST(coalesce(sum(net_value), 0) AS DECIMAL(28,2)) AS v
+      FROM lines GROUP BY ALL)
+SELECT game_id, company_code, sim_round, material_number, distribution_channel, area, coalesce(r.q, 0) AS reported_quantity,
+  coalesce(b.q, 0) AS booked_quantity, coalesce(r.v, 0) AS reported_value, coalesce(b.v, 0) AS booked_value,
+  CASE WHEN b.q IS NULL THEN 'REPORT_ONLY' WHEN r.q IS NULL THEN 'BOOKS_ONLY' WHEN r.q = b.q AND r.v = b.v THEN 'EQUAL' ELSE 'DIFFERENT' END AS status
+FROM r FULL JOIN b USING (game_id, company_code, sim_round, material_number, distribution_channel, area)
+""")

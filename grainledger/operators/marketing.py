@@ -109,6 +109,29 @@ def marketing_plan(active: DataFrame, lines: DataFrame, stock: DataFrame) -> Dat
                          F.coalesce(F.col("rival_north"), F.col("north")).alias("north"), "south", "west", "rival")
 
 
+
+def marketing_budget(by_round: DataFrame, returns: DataFrame, stock: DataFrame) -> DataFrame:
+    """Spread each company's next marketing budget over products and areas so that it earns the most extra profit.
+
+    The budget is what the company spent in its latest round with marketing. Money goes to the highest return first, for each product and area up to the
+    most it got in a round before, since nothing is known about more. What earned nothing, or is out of stock, gets none.
+    ``by_round`` is the spend per company, material, area and round, ``returns`` the extra profit per euro (roi) of each.
+    """
+    company = Window.partitionBy("company_code")
+    spent = by_round.where(F.col("_spend") > 0).withColumn("_last", F.max("sim_round").over(company))
+    places = (spent.groupBy("company_code", "material_number", "area").agg(
+        F.max("_spend").cast("double").alias("most_spent"), F.sum(F.when(F.col("sim_round") == F.col("_last"), F.col("_spend"))).alias("_now"))
+        .withColumn("budget", F.sum("_now").over(company).cast("double")))
+    keys = ["company_code", "material_number"]
+    rows = places.join(returns.select(*keys, "area", "roi"), [*keys, "area"], "left").join(stock, keys, "left").withColumn(
+        "_takes", F.when((F.col("roi") > 0) & (F.col("stock") > 0), F.col("most_spent")).otherwise(F.lit(0.0)))
+    best_first = company.orderBy(F.desc_nulls_last("roi"), "material_number", "area").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.greatest(F.col("budget") - F.coalesce(F.sum("_takes").over(best_first), F.lit(0.0)), F.lit(0.0))
+    return rows.withColumn("spend", F.least("_takes", left)).select(
+        *keys, "area", "budget", "roi", "most_spent", F.coalesce(F.col("stock"), F.lit(0)).alias("stock"), "spend",
+        F.coalesce(F.col("spend") * F.col("roi"), F.lit(0.0)).alias("expected_profit"))
+
+
 # Expected-result SQL (DuckDB) over the source tables registered as views under their names.
 
 MARKETING_SPEND_SQL = """

@@ -268,6 +268,30 @@ def channel_labels(sales: DataFrame) -> DataFrame:
     return codes.select("distribution_channel", channel_label(F.col("distribution_channel")).alias("label"))
 
 
+
+def order_fulfilment(sales: DataFrame) -> DataFrame:
+    """Per company and product: how completely and how fast order lines are delivered, and what is still owed.
+
+    A line's postings are compared by time; a posting is complete when it delivers its whole quantity. Lines count under the product and quantity
+    of their last posting. short_lines didn't start complete, completed_lines were completed later, after mean_hours on average.
+    """
+    delivered = F.coalesce(F.col("quantity_delivered"), F.lit(0))
+    complete = delivered >= F.col("quantity")
+    moment = F.struct("posted_at", "row_id")
+    lines = sales.groupBy(*LINE_KEY).agg(
+        F.max_by(F.struct("material_number", "quantity", delivered.alias("delivered")), moment).alias("last"),
+        F.min_by(complete, moment).alias("_at_once"), F.min(F.unix_micros("posted_at")).alias("_first"),
+        F.min(F.when(complete, F.unix_micros("posted_at"))).alias("_complete"))
+    completed = ~F.col("_at_once") & F.col("_complete").isNotNull()
+    total = lambda value: F.sum(value).cast("bigint")
+    waited = total(F.when(completed, F.col("_complete") - F.col("_first")))
+    return lines.where("last.material_number is not null and last.quantity > 0").groupBy("company_code", "last.material_number").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_at_once")).alias("short_lines"), F.count_if(completed).alias("completed_lines"),
+        total(F.col("last.quantity")).alias("ordered"), total(F.col("last.delivered")).alias("delivered"),
+        total(F.greatest(F.col("last.quantity") - F.col("last.delivered"), F.lit(0))).alias("backlog"),
+        (ratio(waited, F.count_if(completed)) / 3.6e9).alias("mean_hours"))
+
+
 # Expected-result SQL (DuckDB) over the source tables registered as views under their names; each states what
 # the operator above returns and serves as its test.
 
@@ -467,3 +491,15 @@ SALES_BY_PRODUCT_FIGURES_SQL = f"""
 SELECT company_code, material_number, quantity, net_value, cost, profit, average_price, margin_pct
 FROM ({SALES_BY_PRODUCT_SQL})
 """
+
+ORDER_FULFILMENT_SQL = """
+WITH p AS (SELECT DISTINCT *, coalesce(quantity_delivered, 0) AS d FROM sales_records),
+l AS (SELECT company_code, sales_order_number, line_item, arg_max(coalesce(material_number, ''), (posted_at, row_id)) AS material_number,
+        arg_max(quantity, (posted_at, row_id)) AS q, arg_max(d, (posted_at, row_id)) AS d, arg_min(d >= quantity, (posted_at, row_id)) AS at_once,
+        min(posted_at) AS first, min(posted_at) FILTER (d >= quantity) AS complete
+      FROM p GROUP BY ALL)
+SELECT company_code, material_number, count(*) AS lines, count(*) FILTER (NOT at_once) AS short_lines,
+  count(*) FILTER (NOT at_once AND complete IS NOT NULL) AS completed_lines, sum(q) AS ordered, sum(d) AS delivered,
+  sum(greatest(q - d, 0)) AS backlog, avg(date_diff('microsecond', first, complete) / 3.6e9) FILTER (NOT at_once AND complete IS NOT NULL) AS mean_hours
+FROM l WHERE material_number <> '' AND q > 0 GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from grainledger.operators import finance, marketing, pricing
 from grainledger.operators.inventory import stock_by_material
 from grainledger.plans.inventory import current_inventory_rows
 from grainledger.plans.sales import sales_lines
+from grainledger.session import checkpointed
 from grainledger.sources.tables import read_table
 
 
@@ -54,3 +55,7 @@ def marketing_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def marketing_cannibalization(spark: SparkSession, root: str) -> DataFrame:
     return marketing.marketing_cannibalization(marketing.marketing_levels(*_plan_inputs(spark, root)))
+
+
+def final_valuation_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return finance.final_valuation_forecast(checkpointed(finance.closing_valuations(read_table(spark, root, "company_valuations"))))

@@ -72,3 +72,9 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
     return procurement.vendor_concentration(read_table(spark, root, "purchase_orders"))
+
+
+def production_plan(spark: SparkSession, root: str) -> DataFrame:
+    production = read_table(spark, root, "production_orders")
+    projected = inventory.projected_stock_by_round(current_inventory_rows(spark, root), production, read_table(spark, root, "demand_forecasts"))
+    return inventory.production_plan(projected, production, sales.product_profitability(sales_lines(spark, root)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainledger.operators import market, pricing, sales
+from grainledger.operators import market, price_model, pricing, sales
 from grainledger.operators.inventory import stock_by_material
 from grainledger.plans.inventory import current_inventory_rows
 from grainledger.plans.sales import sales_lines
@@ -61,3 +61,10 @@ def revenue_scenarios_fitted(spark: SparkSession, root: str) -> DataFrame:
     current = current_prices(spark, root).join(fitted, ["company_code", "material_number"], "left")
     elasticity = F.coalesce(F.col("elasticity"), F.lit(pricing.DEFAULT_ELASTICITY))
     return pricing.revenue_scenarios(current, elasticity)
+
+
+def optimize_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The sales extract is read once, into a stored table of sums per game day."""
+    keys = [*pricing.PRICE_KEY, "sim_round", "sim_step"]
+    days = checkpointed(sales_lines(spark, root).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("quantity", "net_value", "cost")]))
+    return price_model.optimize_prices(checkpointed(price_model.price_histories(days)), current_prices(spark, root), sales.product_profitability(days))

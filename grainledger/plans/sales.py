@@ -88,3 +88,7 @@ def filter_products(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines of each company's priced products (its active products)."""
     products = pricing.active_products(read_table(spark, root, "price_conditions"))
     return sales.filter_products(sales_lines(spark, root), products)
+
+
+def order_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    return sales.order_fulfilment(read_table(spark, root, "sales_records"))
