@@ -1,14 +1,16 @@
-"""Removal of repeated passages: suffixes ranked by growing prefixes.
+"""Removal of repeated passages by distributed prefix doubling.
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts at another place. Ranking every position of a large corpus
 by prefixes of doubled length would move it many times over, so the positions are thinned out first: each window of
 ``LENGTH`` bytes is assigned to its anchor, the 32-byte string in it with the least hash, and equal windows have equal anchors at
-equal places. Consecutive windows with one anchor form a run. Runs are then ranked by longer and longer strings around their anchors:
+equal places. Consecutive windows with one anchor form a run. A run whose anchor is unique is done, none of its windows repeats; where all runs with
+an anchor agree in all their bytes, all their windows repeat.
 
-1. by the anchor itself: a run whose anchor is unique is done, none of its windows repeats;
-2. by all bytes of the run: where all runs with an anchor agree, all their windows repeat;
-3. by blocks of ``BLOCK`` neighbouring windows, first the bytes they share and then all their bytes, with the same two ends;
-4. what is still open, near the ends of a repeated passage, by single windows of the full length.
+What is left open is ranked by doubling. The bytes that ``BLOCK`` neighbouring windows share have a rank by their first 32 bytes; the rank of 64 bytes is
+that of the pair of ranks at offsets 0 and 32, the rank of 128 bytes that of the pair of such ranks 64 apart, and two of these, overlapping, give the
+rank of the whole. After each doubling, blocks with a unique rank are done. Equal strings must have equal ranks wherever they
+are, so ranks are hashes of the pairs. Blocks that still disagree in their outer bytes, near the ends of a repeated passage, are
+ranked window by window.
 
 Each step sorts fewer rows than the one before. Counts are aggregated before they are joined back, so a passage that
 very many documents share gathers in no task.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainledger.llm.common import Workspace, stored
@@ -30,6 +32,8 @@ from grainledger.llm.common import Workspace, stored
 LENGTH = 200
 ANCHOR = 32
 BLOCK = 13
+SHARED = LENGTH + 1 - BLOCK  # bytes that all windows of a block have in common
+DOUBLED = {"rank_64": 64, "rank_128": 128}
 OFFSETS = LENGTH - ANCHOR + 1  # places of an anchor in a window; a whole number of blocks
 SEGMENT = 1 << 20  # windows looked at together, to bound the memory for very long texts
 
@@ -114,6 +118,24 @@ def repeated_groups(rows: DataFrame, key: str, whole: str) -> DataFrame:
         "n > 1").drop("n")
 
 
+def rank_of(data: Column, start: Column, length: int) -> Column:
+    """The rank of ``length`` bytes from ``start`` (counted from 1): the pair of ranks of its two halves, which overlap where ``length`` is no doubled one."""
+    if length <= ANCHOR:
+        return F.xxhash64(F.substring(data, start, F.lit(length)))
+    half = ANCHOR
+    while 2 * half < length:
+        half *= 2
+    return F.xxhash64(rank_of(data, start, half), rank_of(data, start + (length - half), half))
+
+
+def with_equals(work: Workspace, blocks: DataFrame) -> DataFrame:
+    """``blocks`` whose common bytes occur at least twice, after ranking them by prefixes of doubled length."""
+    for rank in DOUBLED:
+        again = blocks.groupBy(rank).count().filter("count > 1").select(rank)
+        blocks = work.table(blocks.join(again, rank, "left_semi").drop(rank), f"blocks_{rank}")
+    return blocks
+
+
 def open_contexts(work: Workspace, texts: DataFrame, mixed: DataFrame) -> DataFrame:
     """The first and last repeated window (from, to) of each distinct run whose anchor also occurs in other surroundings."""
     contexts = mixed.groupBy("anchor", "whole").agg(
@@ -134,12 +156,13 @@ def open_contexts(work: Workspace, texts: DataFrame, mixed: DataFrame) -> DataFr
         block_of(F.col("place") - F.col("windows") + 1), block_of(F.col("place"))))).withColumn(
         "last", F.col("place") - BLOCK * F.col("block"))
     complete = (F.col("last") - BLOCK + 1 >= 0) & (F.col("last") < F.col("windows"))
-    blocks = work.table(blocks.select(
+    start = F.col("last") + 1
+    blocks = with_equals(work, blocks.select(
         "whole", "anchor", "times", F.greatest(F.lit(0), F.col("last") - BLOCK + 1).alias("from"),
         F.least(F.col("windows") - 1, F.col("last")).alias("to"),
-        F.xxhash64("anchor", "block", F.substring("data", F.col("last") + 1, F.lit(LENGTH + 1 - BLOCK))).alias("shared"),
+        *[F.xxhash64("anchor", "block", rank_of(F.col("data"), start, length)).alias(rank) for rank, length in (*DOUBLED.items(), ("shared", SHARED))],
         F.when(complete, F.xxhash64(F.substring("data", F.col("last") - BLOCK + 2, F.lit(LENGTH - 1 + BLOCK)))).otherwise(
-            F.xxhash64("whole", "block")).alias("all")), "blocks")
+            F.xxhash64("whole", "block")).alias("all")))
     blocks_found = blocks.join(work.table(repeated_groups(blocks, "shared", "all"), "block_groups"), "shared")
 
     still_open = blocks_found.filter("not alike").groupBy("anchor", "whole").agg(
