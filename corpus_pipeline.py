@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grainledger.llm import language, mixing, near_duplicates, packing, repeats
-from grainledger.session import run_dir
+from grainledger.llm.common import Workspace
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,10 +47,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the table of documents in ``root``."""
+    """Apply all stages to the table of documents in ``root``. A stage's output is deleted once the next one is written; the last stays."""
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
-    folder = run_dir(spark, "corpus_pipeline")
+    work = Workspace(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = work.table(stage(spark, docs, root), str(number))
+        if number:
+            work.drop(str(number - 1))
     return docs
