@@ -1,6 +1,6 @@
 """Session settings and the shared work folder.
 
-Jobs that write tables (keyed tables, reports, stream sinks and checkpoints) put them under the folder that
+Jobs that write tables (landed tables, reports, stream sinks and checkpoints) put them under the folder that
 the cluster names in ``spark.checkpoint.dir``, which must be on storage every executor can reach.
 """
 

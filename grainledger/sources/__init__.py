@@ -1,2 +1,2 @@
-"""Reading the ERP views: tables in a folder, raw OData response pages, the live OData service, and the
-versioned keyed tables that jobs merge into."""
+"""Where the data comes from and goes to: the tables, the ERP service and its response pages, tables that arriving files are landed in, and the report
+writer."""
