@@ -64,7 +64,7 @@ def optimize_prices(histories: DataFrame, current: DataFrame, profitability: Dat
     forecasts = []
     for known, held_out in (("before", True), ("ever", False)):
         rounds = F.slice("quantities", F.lit(1), F.size("quantities") - 1) if held_out else F.col("quantities")
-        rows = priced.join(F.broadcast(elasticities(histories, known)), "material_number", "left").withColumns({
+        rows = priced.join(elasticities(histories, known), "material_number", "left").withColumns({
             "sim_round": F.col("last_round") + (0 if held_out else 1), "_usual": expected_quantity(rounds, fit_last_round_weight(histories, held_out)),
             "actual": F.element_at("quantities", -1).cast("bigint") if held_out else F.lit(None).cast("bigint")})
         forecasts.append(rows if held_out else rows.where(F.col("last_round") < LAST_ROUND))

@@ -110,7 +110,7 @@ def typed_records(rows: DataFrame) -> DataFrame:
 
 
 def write_views(records: DataFrame, target: str) -> DataFrame:
-    """Write one typed table per view to a new folder ``target/tables-*/<view>`` and return :func:`learned_columns`, which names the folder's tables.
+    """Write one typed table per view to ``views/<view>`` of a new folder ``target/tables-*``, and return :func:`learned_columns`, which names the folder's tables.
 
     ``records`` (view_name, company_code, page_id, row_pos, reason, ``_fields``) is a stored table, partitioned by view. Pages without a row array
     are listed in ``quarantined_pages`` of that folder, values that a numeric column can't take in ``unreadable_values``.
