@@ -9,6 +9,9 @@ miss one at 85 % similarity once in some million times, and one at 80 % once in
 Equal sets are joined first and go through the trees as one. Within small nodes the minwise tokens tell which documents may be similar;
 these form clusters, and every link in a cluster is confirmed on the full sets. Very large clusters are compared in chunks
 that share some pivots; what these leave apart then meets the whole cluster, chunk by chunk.
+
+Tables that grow with the corpus are joined by sorting and merging, as the hints say. Their files are small for the rows they hold, and by that size
+Spark would take them for small tables and broadcast them, which all have to fit in the driver's memory.
 """
 
 from __future__ import annotations
@@ -134,7 +137,7 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, words_each: int, percen
         found = pd.DataFrame({"a": root, "b": root[first]})
         return found[found["a"] != found["b"]].drop_duplicates()
 
-    return groups.join(texts, "vertex").groupBy("group").applyInPandas(compare, "a long, b long")
+    return groups.join(texts.hint("merge"), "vertex").groupBy("group").applyInPandas(compare, "a long, b long")
 
 
 def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
@@ -145,14 +148,15 @@ def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
     turn = 0
     # Finished when no vertex is tied to two others, or to one that is itself tied.
     while not (edges.groupBy("a").count().filter("count > 1").isEmpty()
-               and edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()):
+               and edges.join(edges.select(F.col("a").alias("b")).hint("merge"), "b", "left_semi").isEmpty()):
         turn += 1
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = work.table(both.join(least, "a").filter("b > a").select(
+        # Written first, so that the joins can split a vertex with very many neighbours.
+        least = work.table(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), f"{name}_{turn}_least")
+        large = work.table(both.join(least.hint("merge"), "a").filter("b > a").select(
             F.col("b").alias("a"), F.col("m").alias("b")), f"{name}_{turn}_large")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = work.table(large.join(least, "a").select(F.explode(F.array(
+        least = work.table(large.groupBy("a").agg(F.min("b").alias("m")), f"{name}_{turn}_least_large")
+        edges = work.table(large.join(least.hint("merge"), "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select(
             "e.*").filter("a <> b").distinct(), f"{name}_{turn}")
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
@@ -181,7 +185,7 @@ def likely_links(leaves: DataFrame, vertices: DataFrame, percent: int) -> DataFr
             apart = first != np.arange(len(first))
             yield pa.RecordBatch.from_arrays([pa.array(vertex[apart]), pa.array(vertex[first[apart]])], ["a", "b"])
 
-    return leaves.join(vertices, "vertex").groupBy("node").agg(
+    return leaves.join(vertices.hint("merge"), "vertex").groupBy("node").agg(
         F.collect_list(F.struct("vertex", "tokens")).alias("members")).select("members").mapInArrow(compare, "a long, b long")
 
 
@@ -195,19 +199,19 @@ def candidate_links(work: Workspace, vertices: DataFrame, percent: int) -> DataF
     leaves = []
     for more in range(MORE_LEVELS + 1):
         level = work.table(level, f"level_{more}")
-        counts = work.table(level.groupBy("node").count().filter("count > 1"), f"counts_{more}")
-        level = level.join(counts, "node")
+        counts = work.table(level.groupBy("node").agg(
+            F.count("*").alias("count"), F.min("vertex").alias("head")).filter("count > 1"), f"counts_{more}")
+        level = level.join(counts.hint("merge"), "node")
         leaves.append(likely_links(level.filter(F.col("count") <= SMALL).select("node", "vertex"), vertices, percent))
         level = level.filter(F.col("count") > SMALL)
         if more == MORE_LEVELS:
-            heads = level.groupBy("node").agg(F.min("vertex").alias("head"))
-            leaves.append(level.join(heads, "node").select("vertex", "head"))
+            leaves.append(level.select("vertex", "head"))
         elif level.isEmpty():
             break
         # Two branches each: a similar pair that parts in one usually stays together in the other.
         next_token = lambda branch: F.element_at("tokens", F.pmod(
             F.col("tree") * DEPTH + DEPTH + 2 * more + branch, F.lit(trees * DEPTH)).cast("int") + 1)
-        level = level.join(vertices, "vertex").select(
+        level = level.join(vertices.hint("merge"), "vertex").select(
             "vertex", "tree", F.explode(F.array(*[F.xxhash64("node", F.lit(b), next_token(b)) for b in range(2)])).alias("node"))
     found = leaves[0]
     for leaf in leaves[1:]:
@@ -233,7 +237,7 @@ def chunks_of(members: DataFrame, group: str, size: str) -> DataFrame:
 def left_apart(clusters: DataFrame, roots: DataFrame) -> DataFrame:
     """Comparisons (group, vertex, root) still due in ``clusters`` (vertex, cluster), given each vertex's group so far in ``roots``: every document
     outside the cluster's largest group meets all documents of the cluster, in pairs of chunks."""
-    labelled = clusters.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
+    labelled = clusters.join(roots.hint("merge"), "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
     largest = labelled.groupBy("cluster", "root").count().groupBy("cluster").agg(
         F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size")).filter("main.count < size")
     chunks = lambda count: F.ceil(count / REST_CHUNK).cast("int")
@@ -260,10 +264,10 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
         vertices = work.table(signed.filter("n_shingles > 0").groupBy("vertex").agg(
             F.min(F.struct("doc_id", "text_key")).alias("at"), F.first("tokens").alias("tokens")), "vertices")
         clusters = components(work, candidate_links(work, vertices.select("vertex", "tokens"), percent), "candidates")
-        sizes = clusters.groupBy("root").agg(F.count("*").alias("size"))
-        clusters = work.table(clusters.join(sizes, "root"), "clusters")
-        wanted = vertices.join(clusters, "vertex", "left_semi").select("vertex", "at.doc_id", "at.text_key")
-        bodies = work.table(joined_by_text(texts, wanted).select("vertex", "text").dropDuplicates(["vertex"]), "bodies")
+        sizes = work.table(clusters.groupBy("root").agg(F.count("*").alias("size")), "sizes")
+        clusters = work.table(clusters.join(sizes.hint("merge"), "root"), "clusters")
+        wanted = vertices.join(clusters.hint("merge"), "vertex", "left_semi").select("vertex", "at.doc_id", "at.text_key")
+        bodies = work.table(joined_by_text(texts, wanted.hint("merge")).select("vertex", "text").dropDuplicates(["vertex"]), "bodies")
         large = clusters.filter(F.col("size") > SMALL)
         groups = clusters.filter(F.col("size") <= SMALL).select("vertex", F.col("root").alias("group")).union(
             chunks_of(large, "root", "size")).withColumn("root", F.col("vertex"))
@@ -273,11 +277,11 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
             due = left_apart(large.select("vertex", F.col("root").alias("cluster")), roots)
             links = links.union(work.table(confirmed_links(due, bodies, words_each, percent), "more_links"))
         roots = components(work, links, "final")
-        named = vertices.select("vertex", "at.doc_id").join(roots, "vertex", "left").withColumn(
+        named = vertices.select("vertex", "at.doc_id").join(roots.hint("merge"), "vertex", "left").withColumn(
             "root", F.coalesce("root", "vertex"))
-        ids = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        members = work.table(named.select("vertex", "root").join(ids, "root").select("vertex", "component_id"), "members")
-        found = signed.join(members, "vertex", "left").select("doc_id", "n_shingles", F.when(
+        ids = work.table(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "ids")
+        members = work.table(named.select("vertex", "root").join(ids.hint("merge"), "root").select("vertex", "component_id"), "members")
+        found = signed.join(members.hint("merge"), "vertex", "left").select("doc_id", "n_shingles", F.when(
             F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
         return stored(found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

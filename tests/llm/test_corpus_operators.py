@@ -210,6 +210,14 @@ def test_repeated_queries_get_full_lists(spark):
         (q, n + 1, 99 - n): 3 for q in (3, 50) for n in range(5)}
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    members = spark.createDataFrame([(1, 7, 7)], "group long, vertex long, root long")
+    texts = spark.createDataFrame([(7, "a b c", [1])], "vertex long, text string, tokens array<int>")
+    for found in (near_duplicates.confirmed_links(members, texts, 3, 85),
+                  near_duplicates.likely_links(members.selectExpr("group AS node", "vertex"), texts.select("vertex", "tokens"), 85)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups_match_brute_force(documents):
     sets = {d[0]: {tuple(w) for w in zip(*[(d[1] or "").encode().lower().split()[i:] for i in range(3)])} or (
         {tuple((d[1] or "").encode().lower().split())} - {()}) for d in DOCUMENTS}
