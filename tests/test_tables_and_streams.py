@@ -111,6 +111,19 @@ def test_stream_of_distinct_rows_survives_restart(spark, tables_root):
     assert out.count() == out.select("row_id").distinct().count() == expected.count()
 
 
+def _batches(rows):
+    """The micro-batches that a stream takes for the files that are waiting."""
+    work = tempfile.mkdtemp(prefix="backlog-")
+    streams.start_appending(rows, f"{work}/rows", f"{work}/ck").awaitTermination()
+    return [name for name in os.listdir(f"{work}/ck/commits") if name.isdigit()]
+
+
+def test_reorder_alerts_take_waiting_files_in_one_batch(spark, tables_root):
+    sums = streams.company_sums(streams.sales_stream(spark, _landing(spark, tables_root, 5)))
+    snapshots = read_table(spark, os.path.join(tables_root, "odd"), "inventory_snapshots")
+    assert _batches(streams.company_alerts(sums, snapshots)) == ["0"]
+
+
 def _product_figures(spark, landing, work):
     sums = streams.company_sums(streams.sales_stream(spark, landing))
     streams.start_appending(sums, f"{work}/sums", f"{work}/ck").awaitTermination()
