@@ -128,6 +128,10 @@ def test_distinct_rows_take_waiting_files_in_one_batch(spark, tables_root):
     assert _batches(streams.distinct_rows(streams.sales_stream(spark, _landing(spark, tables_root, 5)))) == ["0"]
 
 
+def test_product_figures_take_waiting_files_in_one_batch(spark, tables_root):
+    assert _batches(streams.company_sums(streams.sales_stream(spark, _landing(spark, tables_root, 5)))) == ["0"]
+
+
 def _product_figures(spark, landing, work):
     sums = streams.company_sums(streams.sales_stream(spark, landing))
     streams.start_appending(sums, f"{work}/sums", f"{work}/ck").awaitTermination()
