@@ -10,19 +10,20 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainledger.llm.common import stored
+from grainledger.llm.common import Workspace
 
 BUCKETS = 65_536
-TRUSTED_DOCUMENTS = 4_000  # the trusted distribution is learned from at most this many documents
-CALIBRATION_DOCUMENTS = 1_000  # and the threshold from at most this many others
-LOW_SHARE = 0.05  # of the calibration documents, which may be labelled wrongly without moving the threshold far
+SMOOTHING = 0.02  # the weight of the corpus in the trusted distribution
+LOW_SHARE = 0.05  # of the trusted documents, which may be labelled wrongly without moving the threshold far
 LEAST_WORDS = 50
+JOIN_PARTS = 4
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -67,6 +68,11 @@ def base_counts(text: str | None) -> tuple[list[bytes], tuple[int, int, int, int
                    len(lines) - len(set(lines)), repeated_words(words))
 
 
+def base_fails(counts: tuple[int, int, int, int, int]) -> bool:
+    """Whether a text is too short, or over half of its words are in repeated windows."""
+    return counts[0] < LEAST_WORDS or 100 * counts[4] > 50 * counts[0]
+
+
 @dataclass
 class QualityModel:
     """The log ratio of each n-gram bucket and the least score of a document that is kept."""
@@ -79,52 +85,71 @@ class QualityModel:
         return float(self.log_ratio[ngram_buckets(words)].mean()) if words else 0.0
 
 
-def fit(documents: DataFrame, trusted_ids: DataFrame, trusted_documents: int = TRUSTED_DOCUMENTS,
-        calibration_documents: int = CALIBRATION_DOCUMENTS) -> QualityModel:
-    """Learn both distributions from ``documents`` (doc_id, text): the corpus's from every row, the trusted one from up to
-    ``trusted_documents`` of the rows whose doc_id is in ``trusted_ids``, chosen by hash.
-
-    The threshold comes from the scores of up to ``calibration_documents`` other trusted rows: it lies twice as far below their
-    5 % quantile as that is below their median, so that single junk texts among them do not pull it down. Without trusted rows all ratios and the threshold are 0.
-    """
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = trusted_ids.filter("doc_id is not null").select("doc_id").distinct().orderBy(*by_hash).limit(
-        trusted_documents + calibration_documents)
-    calibrates = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(1)), F.lit(trusted_documents + calibration_documents)) < calibration_documents
-    roles = stored(chosen.select("doc_id", F.when(calibrates, 2).otherwise(1).alias("role")))
-    flagged = documents.select("doc_id", "text").join(F.broadcast(roles), "doc_id", "left").select(
-        "text", (F.coalesce("role", F.lit(0)) == 1).alias("trusted"))
+def ngram_counts(documents: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in the texts of ``documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).drop_null():
+                totals += np.bincount(ngram_buckets(text.as_py().encode("utf-8", "surrogatepass").split()), minlength=BUCKETS)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "times"])
+
+    counts = np.zeros(BUCKETS)
+    for row in documents.select("text").mapInArrow(count, "bucket long, times long").groupBy("bucket").agg(
+            F.sum("times").alias("times")).collect():  # at most BUCKETS rows
+        counts[row["bucket"]] = row["times"]
+    return counts
+
+
+def scores_without_own(documents: DataFrame, trusted: np.ndarray, corpus: np.ndarray) -> DataFrame:
+    """The score of each trusted document that passes the base rules, judged by all other trusted documents: by the ``trusted`` counts less its own.
+    ``corpus`` has the probabilities of the whole corpus."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, trusted in zip(batch.column(0), batch.column(1).to_pylist()):
-                counts = np.bincount(ngram_buckets((text.as_py() or "").encode("utf-8", "surrogatepass").split()),
-                                     minlength=BUCKETS) if text.is_valid else 0
-                totals[0] += counts
-                if trusted:
-                    totals[1] += counts
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
-                                         ["bucket", "corpus", "trusted"])
-
-    sums = flagged.mapInArrow(count, "bucket long, corpus long, trusted long").groupBy("bucket").agg(
-        F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).collect()  # at most BUCKETS rows
-    counts = np.zeros((2, BUCKETS))
-    for row in sums:
-        counts[:, row["bucket"]] = row["corpus"], row["trusted"]
-    if not counts[1].any():
-        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    # The corpus distribution smooths the trusted one, so that unseen n-grams count by how common they are.
-    corpus = (counts[0] + 1) / (counts[0] + 1).sum()
-    weight = 0.02 * counts[1].sum()
-    trusted = (counts[1] + weight * corpus) / (counts[1].sum() + weight)
-    model = QualityModel(np.log(trusted / corpus).astype(np.float32), 0.0)
-    calibration = documents.select("doc_id", "text").join(F.broadcast(roles.filter("role = 2")), "doc_id", "left_semi")
-    low, median = apply_rules(calibration, model).filter("not base_failed").agg(
-        F.percentile("score", F.lit(LOW_SHARE)), F.median("score")).first()
-    model.least_score = low - 2 * (median - low) if low is not None else 0.0
-    return model
+            scores = []
+            for text in batch.column(0):
+                words, counts = base_counts(text.as_py())
+                if base_fails(counts):
+                    continue
+                buckets, own = np.unique(ngram_buckets(words), return_counts=True)
+                others = trusted.sum() - own.sum()
+                if others:
+                    share = smoothed(trusted[buckets] - own, others, corpus[buckets])
+                    scores.append(float(own @ np.log(share / corpus[buckets]) / own.sum()))
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], ["score"])
+
+    return documents.select("text").mapInArrow(judge, "score double")
+
+
+def smoothed(counts: np.ndarray, total: float, corpus: np.ndarray) -> np.ndarray:
+    """Probabilities from ``counts`` of ``total`` n-grams. The corpus's own smooth them, so that unseen n-grams count by how common they are."""
+    return (counts + SMOOTHING * total * corpus) / (total + SMOOTHING * total)
+
+
+def fit(documents: DataFrame, trusted_ids: DataFrame) -> QualityModel:
+    """Learn both distributions from ``documents`` (doc_id, text): the corpus's from every row, the trusted one from every row whose doc_id is in
+    ``trusted_ids``.
+
+    The threshold comes from the scores of all trusted rows, each judged by the others: it lies twice as far below their
+    5 % quantile as that is below their median, so that single junk texts among them do not pull it down. Without trusted rows all ratios and the threshold are 0.
+    """
+    with Workspace(documents.sparkSession, "quality") as work:
+        # Part by part, so that only one part of the texts lies on disk for its join at a time. The ids may be too many for a broadcast.
+        texts, ids = documents.select("doc_id", "text"), trusted_ids.select("doc_id").hint("merge")
+        chosen = reduce(DataFrame.union, [work.table(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(JOIN_PARTS)) == part).join(
+            ids, "doc_id", "left_semi"), f"trusted_{part}") for part in range(JOIN_PARTS)])
+        trusted = ngram_counts(chosen)
+        if not trusted.any():
+            return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+        corpus = ngram_counts(documents) + 1
+        corpus /= corpus.sum()
+        low, median = scores_without_own(chosen, trusted, corpus).agg(
+            F.percentile("score", F.lit(LOW_SHARE)), F.median("score")).first()
+    log_ratio = np.log(smoothed(trusted, trusted.sum(), corpus) / corpus).astype(np.float32)
+    return QualityModel(log_ratio, low - 2 * (median - low) if low is not None else 0.0)
 
 
 def apply_rules(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -140,7 +165,7 @@ def apply_rules(documents: DataFrame, model: QualityModel) -> DataFrame:
             rows = []
             for text in batch.column(1):
                 words, counts = base_counts(text.as_py())
-                failed = counts[0] < LEAST_WORDS or 100 * counts[4] > 50 * counts[0]
+                failed = base_fails(counts)
                 score = model.score(words)
                 rows.append((*counts, failed, not failed and score >= model.least_score, score))
             columns = list(zip(*rows)) or [[]] * 8

@@ -107,7 +107,7 @@ def test_quality_separates_symbols_from_prose(spark):
     good = [(i, prose(120), "g") for i in range(150)]
     bad = [(1000 + i, " ".join(w + "%%#" for w in prose(120).split()), "b") for i in range(15)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, kind string")
-    model = quality.fit(rows, rows.filter("kind = 'g'"), trusted_documents=80, calibration_documents=40)
+    model = quality.fit(rows, rows.filter("kind = 'g'"))
     kept = {r.doc_id for r in quality.apply_rules(rows, model).filter("kept").collect()}
     assert not kept & {b[0] for b in bad} and len(kept) >= 145
 
@@ -117,11 +117,35 @@ def test_wrong_labels_do_not_lower_the_quality_threshold(spark):
     good = [(i, prose(120), "g") for i in range(300)]
     bad = [(1000 + i, " ".join(w + "%%#" for w in prose(120).split()), "b") for i in range(60)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, kind string")
-    model = quality.fit(rows, rows.filter("kind = 'g' or doc_id < 1003"), trusted_documents=150, calibration_documents=150)
+    model = quality.fit(rows, rows.filter("kind = 'g' or doc_id < 1003"))
     kept = {r.doc_id for r in quality.apply_rules(rows, model).filter("kept").collect()}
     assert not kept & {b[0] for b in bad[3:]} and len(kept) >= 295
 
 
+def _ngram_shares(texts, smoothed_by=None):
+    counts = sum(np.bincount(quality.ngram_buckets(t.encode().split()), minlength=quality.BUCKETS) for t in texts)
+    return (counts + 1) / (counts + 1).sum() if smoothed_by is None else (counts / counts.sum() + 0.02 * smoothed_by) / 1.02
+
+
+def test_every_trusted_document_counts_for_the_quality_model(spark):
+    texts = [prose(12) for _ in range(5200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus = _ngram_shares(texts)
+    found = quality.fit(rows, rows.filter("doc_id >= 100")).log_ratio
+    assert np.allclose(found, np.log(_ngram_shares(texts[100:], corpus) / corpus), atol=1e-5)
+
+
+def test_quality_threshold_judges_each_trusted_document_by_the_others(spark):
+    texts = [prose(60 + i) for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus, scores = _ngram_shares(texts), []
+    for i in range(30):
+        ratio = np.log(_ngram_shares(texts[:i] + texts[i + 1:30], corpus) / corpus)
+        scores.append(ratio[quality.ngram_buckets(texts[i].encode().split())].mean())
+    low, median = np.quantile(scores, [0.05, 0.5])
+    assert quality.fit(rows, rows.filter("doc_id < 30")).least_score == pytest.approx(low - 2 * (median - low))
+
+
 def test_license_notices_are_found():
     index = license_scan.NoticeIndex()
     assert index.scan("Some words here.\nlicensed under the APACHE license -- version 2.0\nmore") == {"Apache-2.0": (1.0, 1)}
