@@ -51,18 +51,18 @@ def view_rows(pages: DataFrame, view: str) -> DataFrame:
 
     Values that don't fit their column are NULL. A game's market is the same for all of its companies and comes once.
     """
-    records = page_decoding.page_elements(pages.where(F.col("view_name") == view)).select(
-        *READ_FROM, F.from_json("record", "map<string,string>").alias("sent"), F.xxhash64(*READ_FROM, "record").alias("hash")).where(
-        "sent is not null").select(*READ_FROM, "hash", F.transform_keys("sent", lambda name, _: F.lower(F.trim(name))).alias("sent"))
+    records = pages.where(F.col("view_name") == view).select(
+        *READ_FROM, F.explode(page_decoding.sent_fields(F.col("body"))).alias("sent")).where("sent is not null").select(
+        *READ_FROM, F.transform_keys("sent", lambda name, _: F.lower(F.trim(name))).alias("sent"))
 
     def column(field: T.StructField):
         if field.name in READ_FROM:
             return F.col(field.name)
         value = F.try_element_at("sent", F.lit(field.name))
         if isinstance(field.dataType, T.LongType):
-            value = whole_number(value.try_cast("decimal(38,10)"))
+            value = F.coalesce(value.try_cast("bigint"), whole_number(value.try_cast("decimal(38,10)")))
         if field.name in ("sim_round", "sim_step") or field.name.endswith("_id"):
-            value = F.coalesce(value, F.col("hash") if field.name.endswith("_id") else F.lit(0))
+            value = F.coalesce(value, F.xxhash64(*READ_FROM, F.map_entries("sent")) if field.name.endswith("_id") else F.lit(0))
         return value.try_cast(field.dataType).alias(field.name)
 
     rows = records.select(*[column(f) for f in table_fields(view)])

@@ -6,10 +6,12 @@ import json
 import tempfile
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from grainledger.operators import inventory, market, pricing, sales
 from grainledger.plans.decisions import decision_board
 from grainledger.sources import odata
+from grainledger.sources.pages import page_elements, sent_fields
 from grainledger.sources.service import VIEW_TABLES, as_table, land_views, view_rows
 
 PRODUCTS = [f"P{i}" for i in range(1, 10)]
@@ -52,6 +54,22 @@ def test_pages_become_typed_rows(spark):
     assert sorted((r.company_code, r.game_id, r.material_number or "", r.quantity) for r in rows) == [("K1", 3, "", None), ("K1", 3, "F01", 7)]
 
 
+def test_pages_are_parsed_once(spark):
+    pages = spark.createDataFrame([("Sales", "K1", 3, "{}")], "view_name string, company_code string, game_id long, body string")
+    for rows in (view_rows(pages, "Sales"), page_elements(pages)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_pages_of_other_shapes_give_the_same_fields(spark):
+    # Made-up pages: plain objects, a value among them, the other two places for rows, and one that is cut off.
+    bodies = ['{"d": {"results": [{"A": 1.50}, {"A": null}]}}', '{"d": {"results": [{"A": 2}, 5]}}', '{"d": {"EntitySets": [{"A": "3"}]}}',
+              '{"value": [{"A": {"B": 4}}]}', '{"d": {"results": [{"A": 6}']
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id int, body string")
+    found = {r.page_id: r.sent for r in pages.select("page_id", sent_fields(F.col("body")).alias("sent")).collect()}
+    assert found == {0: [{"A": "1.5"}, {"A": None}], 1: [{"A": "2"}, None], 2: [{"A": "3"}], 3: [{"A": '{"B":4}'}], 4: None}
+
+
 def test_landed_pages_lead_to_decisions(spark):
     pages = [(view, "K1", 1, json.dumps({"d": {"results": rows[i:i + 4]}})) for view, rows in ANSWERS.items() for i in range(0, len(rows), 4)]
     # A made-up view without a table of its own comes along.
